@@ -237,3 +237,15 @@ class PublisherDaily(LiveTable):
             measures.append(F.count_if(on_device & has_sale_id()).alias(f"trans_{device}"))
             measures += [total(F.when(on_device, F.col(name))).alias(f"{name}_{device}") for name in ("igmb", "irev")]
         return stack(events).dropna(subset="trans_dt").groupBy(GRAIN).agg(*measures)
+
+
+LIVE_TABLES: dict[str, type[LiveTable]] = {
+    "click_counts": ClickCounts,
+    "unique_clicks": UniqueClicks,
+    "business_sales": BusinessSales,
+    "sliding_spend": SlidingSpend,
+    "quarter_leaders": QuarterLeaders,
+    "activity_spells": ActivitySpells,
+    "sales_click_match": SalesClickMatch,
+    "publisher_daily": PublisherDaily,
+}

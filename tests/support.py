@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from clickledger.queries.definitions import expand
 from clickledger.rules import Period
 from clickledger.schemas import INPUTS
 
@@ -103,6 +104,11 @@ def write_warehouse(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUTS:
@@ -110,6 +116,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    return duck(data_dir).execute(expand(statement)).fetchall()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return _in_order((df.select(*columns) if columns else df).collect())
@@ -124,7 +134,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    cursor = duck(data_dir).execute(statement)
+    cursor = duck(data_dir).execute(expand(statement))
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(result.collect(), cursor.fetchall())
 
