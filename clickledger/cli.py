@@ -75,8 +75,8 @@ def intake(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict
 
 def stream(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """Keep a live table current from the files delivered to a landing area."""
-    job = LIVE_TABLES[args.table]
-    live = job(Feeds(warehouse.spark, args.landing), warehouse, f"{args.output}/live_{args.table}", rules)
+    feeds = Feeds(warehouse.spark, args.landing, args.batch_bytes)
+    live = LIVE_TABLES[args.table](feeds, warehouse, f"{args.output}/live_{args.table}", rules)
     live.start(args.every).awaitTermination()
     return {"last_batch": live.table.version().progress}
 
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[stream].add_argument("table", choices=LIVE_TABLES)
     commands[stream].add_argument("--landing", required=True, help="the folder with one subfolder per feed")
     commands[stream].add_argument("--every", help="keep polling, as in '5 minutes'; default: stop when caught up")
+    commands[stream].add_argument("--batch-bytes", type=int, help="the most to take from a feed in one batch")
     commands[query].add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
     return parser
 

@@ -21,6 +21,11 @@ def during_any(column: str, periods: Iterable[Period]) -> Column:
     return reduce(or_, (during(column, period) for period in periods), F.lit(False))
 
 
+def touches_any(periods: Iterable[Period], first: str = "beg_dt", last: str = "end_dt") -> Column:
+    """The row's own period, from ``first`` to ``last``, shares a day with one of ``periods``."""
+    return reduce(or_, ((F.col(first) <= end) & (F.col(last) >= start) for start, end in periods), F.lit(False))
+
+
 def within_lookback(column: str, as_of: date, days: int) -> Column:
     """True from ``days`` before ``as_of`` onwards; dates after ``as_of`` pass too."""
     return F.col(column) >= as_of - timedelta(days)

@@ -19,10 +19,8 @@ def tally(count: str | Column) -> Column:
 
 def feed_igmb(condition: Column | None = None) -> Column:
     """Merchandise value over both devices of the performance rows that meet ``condition``, nulls as 0."""
-    desktop, mobile = F.col("igmb_desktop"), F.col("igmb_mobile")
-    if condition is not None:
-        desktop, mobile = F.when(condition, desktop), F.when(condition, mobile)
-    return (total(desktop, GRAND_TOTAL) + total(mobile, GRAND_TOTAL)).cast(GRAND_TOTAL)
+    both = F.zeroifnull("igmb_desktop") + F.zeroifnull("igmb_mobile")
+    return total(both if condition is None else F.when(condition, both), GRAND_TOTAL)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -4,10 +4,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from clickledger.functions.dates import during
 from clickledger.jobs.steps import StepListener, log_step
 from clickledger.operators.joins import stack
-from clickledger.plans.daily import publisher_daily
+from clickledger.plans.daily import publisher_daily_during
 from clickledger.plans.gates import GATED_SOURCES
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import FACT_DATES
@@ -31,12 +30,7 @@ def backfill_publisher_daily(
     for start in range(0, len(pending), dates_per_step):
         dates = pending[start : start + dates_per_step]
         period = Period(dates[0], dates[-1])
-        rows = publisher_daily(
-            warehouse.sales.where(during("trans_dt", period)),
-            warehouse.earnings.where(during("trans_dt", period)),
-            warehouse.clicks.where(during("click_dt", period)),
-            rules,
-        )
+        rows = publisher_daily_during([period], warehouse.sales, warehouse.earnings, warehouse.clicks, rules)
         table.replace_dates(rows, dates, progress=period.last.isoformat())
         on_step("publisher_daily")
 

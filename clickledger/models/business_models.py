@@ -24,9 +24,8 @@ def classify_business_models(
     A multinomial logistic regression learns from publishers last labelled before ``test_from`` (``role`` 'train').
     Those labelled later ('test') serve only to measure it; the 'unlabelled' ones are what it is for.
     """
-    role = (
-        F.when(F.col("load_dt") < test_from, "train").when(F.col("load_dt") >= test_from, "test").otherwise("unlabelled")
-    )
+    entered = F.col("load_dt")
+    role = F.when(entered.isNull(), "unlabelled").when(entered < test_from, "train").otherwise("test")
     publishers = materialize(
         behaviour(sales, earnings, clicks, rules)
         .where(F.col("sale_rows") > 0)

@@ -38,7 +38,7 @@ def score_publisher_weeks(
         with_calendar(rows, calendar, WEEK, on=day)
         for rows, day in ((sales, "trans_dt"), (earnings, "trans_dt"), (clicks, "click_dt"))
     ]
-    weeks = materialize(behaviour(*dated, rules, WEEK).drop("log_baskets", "log_payouts"))
+    weeks = materialize(behaviour(*dated, rules, WEEK).drop("log_baskets", "log_payouts", "igmb", "irev"))
     counts = {name: (F.col(events), sum(map(F.col, among))) for name, (events, among) in SIGNS.items()}
     usual = weeks.groupBy(WEEK).agg(
         *[ratio(F.sum(events), F.sum(among)).alias(f"usual_{name}") for name, (events, among) in counts.items()]

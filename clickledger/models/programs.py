@@ -9,7 +9,7 @@ from clickledger.functions.codes import is_affiliate_sale, is_attributed, is_val
 from clickledger.functions.measures import ratio, total
 from clickledger.operators.joins import stack
 from clickledger.plans.dimensions import with_calendar
-from clickledger.rules import LEGACY, Rules
+from clickledger.rules import LEGACY, Period, Rules
 
 BASELINE_DAYS = 28
 HISTORY_WEEKS = 52
@@ -27,45 +27,51 @@ def forecast_program_clicks(
     clicks. Small programs borrow that pattern from the others. ``baseline``, the mean of the last four weeks, and
     ``actual_clicks`` are there for comparison; nothing after ``trained_through`` reaches the forecast.
     """
-    first_day = trained_through - timedelta(7 * HISTORY_WEEKS - 1)
-    last_day = trained_through + timedelta(horizon_days)
-    # The map has one entry per day, and lets days without clicks be filled in without a second scan.
-    days = (
-        clicks.where(is_valid_click(rules) & F.col("program_id").isNotNull() & (F.col("click_dt") <= last_day))
-        .groupBy("program_id", "click_dt")
-        .count()
-        .groupBy("program_id")
-        .agg(
-            F.min("click_dt").alias("launched"),
-            F.map_from_entries(F.collect_list(F.struct("click_dt", "count"))).alias("by_day"),
-        )
-        .where(F.col("launched") <= trained_through)
-        .withColumn("click_dt", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .withColumn("actual_clicks", F.zeroifnull(F.try_element_at("by_day", "click_dt")))
-        .drop("by_day")
-    )
+    shown = Period(trained_through - timedelta(7 * HISTORY_WEEKS - 1), trained_through + timedelta(horizon_days))
+    days = _program_days(clicks, shown, rules).where(F.col("launched") <= trained_through)
 
     age = F.datediff(F.lit(trained_through), "click_dt")
+    past = F.when(age >= 0, F.col("actual_clicks"))
+    program = Window.partitionBy("program_id")
+    baseline = F.sum(F.when(age < BASELINE_DAYS, past)).over(program) / BASELINE_DAYS
+
     weeks_ago = F.floor(age / 7)
     running = weeks_ago.between(0, F.datediff(F.lit(trained_through), "launched") / 7)
     weight = F.when(running, F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS))
-    past = F.when(age >= 0, F.col("actual_clicks"))
+    weekly_level = 7 * F.sum(weight * past).over(program) / F.sum(weight).over(program)
 
-    program, weekday = Window.partitionBy("program_id"), Window.partitionBy("weekday")
-    pooled_share = F.coalesce(ratio(F.col("pooled"), 7 * F.avg(F.when(age >= 0, F.col("pooled"))).over(program)), F.lit(0))
+    # Any one week holds each weekday's pooled clicks once, so its sum is the total of all programs.
+    pooled = F.col("pooled_clicks")
+    pooled_share = F.zeroifnull(ratio(pooled, F.sum(F.when(weeks_ago == 0, pooled)).over(program)))
     own = F.sum(past).over(Window.partitionBy("program_id", "weekday"))
     share = (own + PATTERN_PRIOR_CLICKS * pooled_share) / (F.sum(past).over(program) + PATTERN_PRIOR_CLICKS)
-    weekly_level = 7 * F.sum(weight * past).over(program) / F.sum(weight).over(program)
-    baseline = F.sum(F.when(age < BASELINE_DAYS, past)).over(program) / BASELINE_DAYS
     return (
         days.withColumn("weekday", F.dayofweek("click_dt"))
-        .withColumn("pooled", F.sum(past).over(weekday))
+        .withColumn("pooled_clicks", F.sum(past).over(Window.partitionBy("weekday")))
         .withColumns({"baseline": baseline, "forecast": weekly_level * share})
         .where(F.col("click_dt") > trained_through)
         .select("program_id", "click_dt", "actual_clicks", "baseline", "forecast")
     )
 
 
+def _program_days(clicks: DataFrame, period: Period, rules: Rules) -> DataFrame:
+    """Each program's valid clicks on every day of ``period``, and the day of its very first, ``launched``."""
+    # The map has one entry per day, and lets days without clicks be filled in without a second scan.
+    return (
+        clicks.where(is_valid_click(rules) & F.col("program_id").isNotNull() & (F.col("click_dt") <= period.last))
+        .groupBy("program_id", "click_dt")
+        .count()
+        .groupBy("program_id")
+        .agg(
+            F.min("click_dt").alias("launched"),
+            F.map_from_entries(F.collect_list(F.struct("click_dt", "count"))).alias("by_day"),
+        )
+        .withColumn("click_dt", F.explode(F.sequence(F.lit(period.first), F.lit(period.last))))
+        .withColumn("actual_clicks", F.zeroifnull(F.try_element_at("by_day", "click_dt")))
+        .drop("by_day")
+    )
+
+
 def fit_spend_response(sales: DataFrame, earnings: DataFrame, calendar: DataFrame, rules: Rules = LEGACY) -> DataFrame:
     """Per program, the least-squares line of log merchandise value on log spend over its publishers' quarters.
 

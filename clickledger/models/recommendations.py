@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import expand_range, hot_keys, salted_join, stack
+from clickledger.operators.joins import SkewedKey, expand_range, salted_join, stack
 from clickledger.operators.ranking import running_totals, top_within
 from clickledger.plans.sellers import referred_sales
 from clickledger.rules import LEGACY, Rules
@@ -38,7 +38,8 @@ def recommend_sellers(
     best = top_within(unseen, ["publisher_id"], [F.desc("score"), "seller_id"], n)
 
     later = referred.where(F.col("trans_dt") >= test_from).groupBy(pair).count()
-    return best.join(later, pair, "left").select("publisher_id", "rk", "seller_id", F.col("count").isNotNull().alias("hit"))
+    hit = F.col("count").isNotNull()
+    return best.join(later, pair, "left").select("publisher_id", "rk", "seller_id", hit.alias("hit"))
 
 
 class _Links:
@@ -46,12 +47,12 @@ class _Links:
 
     def __init__(self, links: DataFrame):
         links = materialize(links)
-        self._hot = {key: hot_keys(links, key) for key in ("publisher_id", "seller_id")}
+        self._keys = {key: SkewedKey(links, key) for key in ("publisher_id", "seller_id")}
         self._link_count = max(links.count(), 1)
         counted = links
         for key, name in (("publisher_id", "sellers"), ("seller_id", "publishers")):
-            counted = salted_join(counted, links.groupBy(key).agg(F.count("*").alias(name)), key, hot=self._hot[key])
-        self.links = materialize(counted)
+            counted = self._keys[key].join(counted, links.groupBy(key).agg(F.count("*").alias(name)))
+        self.links = materialize(counted.select(*links.columns, "sellers", "publishers"))
 
     def find_niches(self, iterations: int) -> DataFrame:
         """Label propagation. A publisher starts in the niche of its most telling seller: shared, but not by all.
@@ -84,7 +85,7 @@ class _Links:
         return stack([in_niche.drop("publishers"), overall])
 
     def _join(self, lookup: DataFrame, key: str) -> DataFrame:
-        return salted_join(self.links, lookup, key, hot=self._hot[key])
+        return self._keys[key].join(self.links, lookup)
 
 
 def _exact_sum(value: Column) -> Column:
@@ -110,7 +111,8 @@ def _candidates(niches: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     """
     numbered = running_totals(lists, [], ["niche", F.desc("score"), "seller_id"], {"entries": F.lit(1)})
     entries = materialize(numbered.select("niche", "seller_id", "score", F.col("entries_so_far").alias("entry")))
-    extents = entries.groupBy("niche").agg(F.struct(F.min("entry").alias("first"), F.max("entry").alias("last")).alias("own"))
+    extent = F.struct(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    extents = entries.groupBy("niche").agg(extent.alias("own"))
     overall = extents.where(F.col("niche").isNull()).select("own").scalar()
 
     heads = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import hot_keys, salted_join, stack, with_group_min
+from clickledger.operators.joins import SkewedKey, broadcast_if_small, salted_join, stack
 from clickledger.session import materialize
 
 ITERATIONS_PER_CHECKPOINT = 10
@@ -19,32 +19,31 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
     links = materialize(links.distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        links = materialize(_small_star(_large_star(links), SkewedKey(links, "high")).distinct())
+    return links.toDF("node", "component")
 
 
-def _both_directions(links: DataFrame) -> DataFrame:
-    directions = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("high", "low"), ("low", "high"))]
-    return links.select(F.inline(F.array(*directions)))
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest node that it knows, which may be itself."""
-    around = with_group_min(_both_directions(links), ["node"], "other", "smallest")
-    return around.where("other > node").select(F.col("other").alias("high"), F.least("node", "smallest").alias("low"))
+    handed = salted_join(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
+    return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, high: SkewedKey) -> DataFrame:
     """Every node keeps only its smallest neighbour and hands it the other smaller ones."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    below = with_group_min(links, ["high"], "low", "smallest")
-    return below.select(moved.alias("high"), F.col("smallest").alias("low"))
+    return high.join(links, _smallest_neighbours(links)).select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """No node that has a smaller neighbour has any other."""
-    nodes = _both_directions(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("smallest"))
-    return nodes.where("smallest < node AND degree > 1").isEmpty()
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.sum("is_high").alias("smaller_neighbours"))
+    return nodes.where("smaller_neighbours > 0 AND degree > 1").isEmpty()
 
 
 def bipartite_page_rank(
@@ -56,17 +55,18 @@ def bipartite_page_rank(
     result holds a frame per side, with the id, the node's total ``weight`` and its ``score``.
 
     Each side joins the edges in the same way in every iteration, so Spark shuffles them once per side and from
-    then on moves only scores.
+    then on moves only scores. Hashing the scores spares it from sorting the edges again each time.
     """
     edges = materialize(edges.select(*sides, "weight"))
-    hot = {side: hot_keys(edges, side) for side in sides}
+    joined_edges = broadcast_if_small(edges)
+    keys = {side: SkewedKey(edges, side) for side in sides}
     nodes = {side: edges.groupBy(side).agg(F.sum("weight").alias("weight")) for side in sides}
     even_share = 1 / max(stack(nodes.values()).count(), 1)
 
     def spread(senders: DataFrame, sender: str, receiver: str) -> DataFrame:
         offers = senders.select(sender, (F.col("score") / F.col("weight")).alias("offer"))
         score = (1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))
-        received = salted_join(edges, offers, sender, hot=hot[sender]).groupBy(receiver)
+        received = keys[sender].join(joined_edges, offers.hint("shuffle_hash")).groupBy(receiver)
         return received.agg(F.sum("weight").alias("weight"), score.alias("score"))
 
     scores = {side: nodes[side].withColumn("score", F.lit(even_share)) for side in sides}

@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _boundaries(intervals: DataFrame, key: str) -> DataFrame:
+def _boundaries(intervals: DataFrame, *keys: str) -> DataFrame:
     """Per key and day: how many intervals open, and the net change in the number that are in force."""
     opens = F.struct(F.col("beg_dt").alias("day"), F.lit(1).alias("step"))
     closes = F.struct(F.date_add("end_dt", 1).alias("day"), F.lit(-1).alias("step"))
     return (
-        intervals.where(F.col(key).isNotNull() & (F.col("beg_dt") <= F.col("end_dt")))
-        .select(key, F.inline(F.array(opens, closes)))
-        .groupBy(key, "day")
+        intervals.dropna(subset=keys)
+        .where(F.col("beg_dt") <= F.col("end_dt"))
+        .select(*keys, F.inline(F.array(opens, closes)))
+        .groupBy(*keys, "day")
         .agg(F.count_if(F.col("step") > 0).alias("opened"), F.sum("step").alias("change"))
     )
 
 
-def depth_runs(intervals: DataFrame, key: str) -> DataFrame:
+def depth_runs(intervals: DataFrame, *keys: str) -> DataFrame:
     """Disjoint maximal runs (``from_dt``, ``to_dt``) on which the same number of intervals, ``depth``, overlap."""
-    by_day = Window.partitionBy(key).orderBy("day")
+    by_day = Window.partitionBy(*keys).orderBy("day")
     return (
-        _boundaries(intervals, key)
+        _boundaries(intervals, *keys)
         .where(F.col("change") != 0)
         .select(
-            key,
+            *keys,
             F.col("day").alias("from_dt"),
             F.date_sub(F.lead("day").over(by_day), 1).alias("to_dt"),
             F.sum("change").over(by_day).alias("depth"),
@@ -36,15 +37,15 @@ def depth_runs(intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
+def merge_intervals(intervals: DataFrame, *keys: str) -> DataFrame:
     """Maximal runs of covered days (``beg_dt``, ``end_dt``), with the number of intervals ``merged`` into each."""
-    by_day = Window.partitionBy(key).orderBy("day")
+    by_day = Window.partitionBy(*keys).orderBy("day")
     uncovered_before = F.col("depth") == F.col("change")
     return (
-        _boundaries(intervals, key)
+        _boundaries(intervals, *keys)
         .withColumn("depth", F.sum("change").over(by_day))
         .withColumn("run", F.count_if(uncovered_before).over(by_day))
-        .groupBy(key, "run")
+        .groupBy(*keys, "run")
         .agg(F.min("day").alias("beg_dt"), F.date_sub(F.max("day"), 1).alias("end_dt"), F.sum("opened").alias("merged"))
         .drop("run")
     )

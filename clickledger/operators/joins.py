@@ -1,15 +1,15 @@
 """Ways to combine frames that hold up under skew."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.session import shuffle_partitions
+from clickledger.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-BROADCAST_ROWS = 200_000
 HOT_KEYS = 32
 PROBE_FRACTION = 0.01
 
@@ -22,63 +22,86 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if its size allows it; otherwise the join shuffles as usual.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if the files behind it are small enough; otherwise the join shuffles as usual.
 
-    The size of stored data is known without running anything. Rows are counted only when that figure is too high,
-    as it usually is for the small result of a large computation.
+    The small result of a large computation has to be materialized to pass.
     """
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= max_bytes or df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _estimated_bytes(df) <= max_bytes else df
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The heaviest non-null values of ``key``, judged from a sample. They steer a join and never alter its rows."""
-    counts = df.select(key).sample(PROBE_FRACTION, seed=1).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count"), key).take(HOT_KEYS)]
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    condition: Column | None = None,
-    hot: Sequence | None = None,
-) -> DataFrame:
-    """An inner or left join on ``key`` that spreads the rows of hot and null keys over all tasks.
+def _will_be_broadcast(df: DataFrame) -> bool:
+    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+class SkewedKey:
+    """A join key of which a few values, or null, may hold most of the rows of ``probed``.
 
-    Each such fact row gets a salt, and the lookup rows of the hot keys are repeated once per salt; all other
-    rows move as in a plain join. The salt depends only on the row and its input split, so a retried task
-    deals its rows the same way. ``hot`` saves the probe of ``facts`` when the caller already knows the keys.
+    Rows with such a value get a salt that spreads them over all tasks, and their lookup rows are repeated once per
+    salt; all other rows move as in a plain join. The heavy values are found once, from a sample, and only if some
+    join is too large for a broadcast. They steer where rows go and never alter the result.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(key).isin(list(hot_keys(facts, key) if hot is None else hot))
 
-    spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
-    left = facts.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    right = lookup.withColumn("_copy", F.explode(copies)).withColumnRenamed(key, "_key")
+    def __init__(self, probed: DataFrame, name: str):
+        self.name = name
+        self.salt = f"_{name}_salt"
+        self._probed = probed
+        self._salts = shuffle_partitions(probed.sparkSession)
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner", on: Column | None = None) -> DataFrame:
+        """An inner or left join on the key and on the further condition ``on``.
+
+        The result may carry the ``salt`` column, which lets the next join on this key go without another shuffle.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+        conditions = [F.col(self.name) == F.col("_key")] + ([] if on is None else [on])
+        if not (_will_be_broadcast(lookup) or (how == "inner" and _will_be_broadcast(facts))):
+            facts, lookup = self._salted(facts, lookup)
+            conditions.append(F.col(self.salt) == F.col("_copy"))
+        return facts.join(lookup.withColumnRenamed(self.name, "_key"), conditions, how).drop("_key", "_copy")
+
+    def _salted(self, facts: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+        key = F.col(self.name)
+        is_hot = key.isin(self._hot_values)
+        if self.salt not in facts.columns:
+            # Made of the row and its input split: exact copies still scatter, and a retried task deals alike.
+            spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self._salts))
+            facts = facts.withColumn(self.salt, F.when(is_hot | key.isNull(), spread).otherwise(0))
+        copies = F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))
+        return facts, lookup.withColumn("_copy", F.explode(copies))
+
+    @cached_property
+    def _hot_values(self) -> list:
+        """The heaviest values, but none with fewer rows than there are salts: its copies would outnumber them."""
+        counts = self._probed.select(self.name).sample(PROBE_FRACTION, seed=1).dropna().groupBy(self.name).count()
+        heavy = counts.where(F.col("count") >= self._salts * PROBE_FRACTION)
+        return [row[0] for row in heavy.orderBy(F.desc("count"), self.name).take(HOT_KEYS)]
 
-    on = [F.col(key) == F.col("_key"), F.col("_salt") == F.col("_copy")]
-    if condition is not None:
-        on.append(condition)
-    return left.join(right, on, how).drop("_salt", "_copy", "_key")
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", on: Column | None = None
+) -> DataFrame:
+    """A single join on a ``SkewedKey``."""
+    skewed = SkewedKey(facts, key)
+    return skewed.join(facts, lookup, how, on).drop(skewed.salt)
 
 
-def with_group_min(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the least ``value`` among the rows that share the non-null ``keys``, without gathering any group.
+def rows_in_mixed_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows of the groups that hold more than one ``value``, each with its group's smallest as ``least``.
 
-    A group is cut into salted pieces; only the pieces' minima meet, and each goes back to its own piece.
+    Such groups are found by a narrow aggregate. If they are as rare as usual, the full rows are never shuffled.
+    Rows with a null key belong to no group.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(value), F.lit(shuffle_partitions(rows.sparkSession))))
-    pieces = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
-    minima = pieces.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
-    return salted.join(minima, [*keys, "_salt"]).select(*rows.columns, name)
+    first, *others = keys
+    groups = rows.dropna(subset=list(keys)).groupBy(first, *[F.col(key).alias(f"_{key}") for key in others])
+    mixed = groups.agg(F.min(value).alias("least"), F.max(value).alias("most")).where(F.col("least") < F.col("most"))
+    same_group = reduce(and_, (F.col(key) == F.col(f"_{key}") for key in others), F.lit(True))
+    return salted_join(rows, materialize(mixed.drop("most")), first, on=same_group).select(*rows.columns, "least")
 
 
 def expand_range(rows: DataFrame, first: str, last: str, name: str, block: int = 4096) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.session import materialize
+from clickledger.session import materialize, shuffle_partitions
 
 Ordering = Sequence[str | Column]
 
@@ -23,16 +23,18 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Ordering, measur
     ranges = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     ranges = ranges.withColumn("_group", F.struct(F.lit(0), *groups))
 
-    in_range = Window.partitionBy("_range", *groups)
-    up_to_row = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    piece = Window.partitionBy("_range", *groups).orderBy(*order)
+    up_to_row = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = []
     for name, measure in measures.items():
         columns.append((F.sum(measure).over(up_to_row) + F.zeroifnull(f"_{name}_before")).alias(f"{name}_so_far"))
-        columns.append((F.sum(measure).over(in_range) + F.zeroifnull(f"_{name}_outside")).alias(f"{name}_in_group"))
+        columns.append((F.sum(measure).over(whole) + F.zeroifnull(f"_{name}_outside")).alias(f"{name}_in_group"))
 
     # Only the first and last group of a range reach into another: at most two rows per shuffle partition.
     carried = F.broadcast(_carried_between_ranges(ranges, measures))
-    return ranges.join(carried, ["_range", "_group"], "left").select(*df.columns, *columns)
+    one_per_task = ranges.repartitionById(shuffle_partitions(df.sparkSession), "_range")
+    return one_per_task.join(carried, ["_range", "_group"], "left").select(*df.columns, *columns)
 
 
 def _carried_between_ranges(ranges: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import hot_keys, salted_join
+from clickledger.operators.joins import salted_join
 from clickledger.operators.ranking import running_totals
 from clickledger.session import materialize
 
@@ -20,7 +20,7 @@ def similar_sets(
     an item near the front of both, so popular items count towards a pair but do not bring pairs together. Sets
     stay one row per item throughout and are never gathered into arrays.
     """
-    members = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna().distinct())
+    members = materialize(memberships.select(owner, item).toDF("owner", "item").dropna().distinct())
     popularity = members.groupBy("item").agg(F.count("*").alias("owners"))
     ordered = running_totals(salted_join(members, popularity, "item"), ["owner"], ["owners", "item"], {"n": F.lit(1)})
     shareable = materialize(
@@ -59,7 +59,7 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("smaller_size") < size
     )
     within_reach = _suffices(F.least(remaining, "smaller_remaining"), sizes, threshold)
-    pairs = salted_join(larger, smaller, "item", condition=in_order & within_reach)
+    pairs = salted_join(larger, smaller, "item", on=in_order & within_reach)
     return pairs.select("larger", "smaller", sizes.alias("sizes")).distinct()
 
 

@@ -13,7 +13,7 @@ from clickledger.functions.codes import has_sale_id, is_accepted_click, is_affil
 from clickledger.functions.dates import during_any
 from clickledger.functions.measures import total
 from clickledger.operators.joins import stack
-from clickledger.rules import LEGACY, Rules
+from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import GRAIN, PUBLISHER_DAILY, SALE_ID, TOTAL, conform
 
 DEVICES = ("desktop", "mobile")
@@ -102,6 +102,15 @@ def publisher_daily(sales: DataFrame, earnings: DataFrame, clicks: DataFrame, ru
     return conform(merged, PUBLISHER_DAILY)
 
 
+def publisher_daily_during(
+    periods: Sequence[Period], sales: DataFrame, earnings: DataFrame, clicks: DataFrame, rules: Rules = LEGACY
+) -> DataFrame:
+    """``publisher_daily`` for some periods, reading only their rows."""
+    inside = during_any("trans_dt", periods)
+    clicks = clicks.where(during_any("click_dt", periods))
+    return publisher_daily(sales.where(inside), earnings.where(inside), clicks, rules)
+
+
 def legacy_revenue() -> dict[str, Column]:
     """The revenue columns as they have always been published: filled with merchandise value."""
     return {f"irev_{device}": F.col(f"igmb_{device}") for device in DEVICES}

@@ -13,6 +13,7 @@ from clickledger.plans.dimensions import per_market
 from clickledger.plans.reports import EARLIER_WEEKS
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import DATE, DOUBLE, GRAIN, GRAND_TOTAL, INT, LONG, TEXT, TOTAL, conform, schema
+from clickledger.session import materialize
 
 MARKET_REPORT = schema(
     market=TEXT,
@@ -59,7 +60,7 @@ def market_report(
     """
     key = ["program_id", "publisher_id"]
     listed = ranking.where(F.col("rk") <= rules.top_n).withColumnRenamed("igmb", "ranked_igmb").select(_LEADER)
-    leaders = first_within(listed, key, ["rk"])
+    leaders = materialize(first_within(listed, key, ["rk"]))
 
     figures = _figures(week)
     per_rank = (

@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.codes import has_sale_id, is_affiliate_sale, is_attributed
+from clickledger.functions.codes import is_affiliate_sale, is_attributed
 from clickledger.operators.graphs import bipartite_page_rank, connected_components
-from clickledger.operators.joins import salted_join, stack, with_group_min
+from clickledger.operators.joins import rows_in_mixed_groups, salted_join, stack
 from clickledger.operators.similarity import similar_sets
 from clickledger.plans.sellers import referred_sales
 from clickledger.rules import LEGACY, Rules
@@ -29,16 +29,15 @@ def publisher_families(publishers: DataFrame, sales: DataFrame, rules: Rules = L
     """
     listed = publishers.where(is_attributed(rules))
     credited = sales.where(is_affiliate_sale(rules) & is_attributed(rules))
-    name = F.regexp_replace(F.trim(F.lower("company_name")), " +", " ")
-    names = listed.select(name.alias("name"), "publisher_id").where(F.col("name") != "")
-    credits = credited.where(has_sale_id()).select(*SALE_ID, "publisher_id")
+    name = F.regexp_replace(F.lower(F.trim("company_name")), " {2,}", " ")
+    names = listed.where(F.trim("company_name") != "").withColumn("name", name)
 
     # Tying each account to the smallest one with the same name or sale connects them all without pairing them.
     links = stack(
-        with_group_min(rows, keys, "publisher_id", "linked_id").select("publisher_id", "linked_id")
-        for rows, keys in ((names, ["name"]), (credits, SALE_ID))
+        rows_in_mixed_groups(rows.select(*keys, "publisher_id"), keys, "publisher_id")
+        for rows, keys in ((names, ["name"]), (credited, SALE_ID))
     )
-    juniors = connected_components(links, "publisher_id", "linked_id").toDF("publisher_id", "family_id")
+    juniors = connected_components(links, "publisher_id", "least").toDF("publisher_id", "family_id")
     sizes = juniors.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
     accounts = [
         listed.select("publisher_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.codes import has_sale_id, is_affiliate_sale, is_attributed, sale_key
 from clickledger.functions.dates import to_iso
 from clickledger.functions.measures import feed_igmb, tally, total
-from clickledger.operators.joins import broadcast_if_small, hot_keys, salted_join, stack
+from clickledger.operators.joins import SkewedKey, broadcast_if_small, rows_in_mixed_groups, stack
 from clickledger.plans.dimensions import with_calendar
 from clickledger.rules import LEGACY, Rules
 from clickledger.schemas import FACT_DATES, GRAIN, GRAND_TOTAL, SALE_ID, TOTAL
@@ -33,7 +33,7 @@ def with_verdict(
 
     looked_up = sales.join(broadcast_if_small(days), "trans_dt", "left")
     for lookup, key in ((accounts, "publisher_id"), (sites, "seller_id")):
-        looked_up = salted_join(looked_up, lookup, key, "left", hot=hot_keys(sales, key))
+        looked_up = SkewedKey(sales, key).join(looked_up, lookup, "left")
 
     unattributed = F.col("publisher_id").eqNullSafe(rules.unattributed_publisher)
     verdict = (
@@ -108,8 +108,10 @@ def _publisher_activity(name: str, table: DataFrame) -> DataFrame:
 
 def double_credited_sales(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
     """Sales credited to several publishers, the one credited first, and the value booked on the others."""
+    credited = sales.where(is_affiliate_sale(rules) & is_attributed(rules))
+    credited = credited.select(*SALE_ID, "publisher_id", "igmb", "load_dt")
     credits = (
-        sales.where(is_affiliate_sale(rules) & has_sale_id() & is_attributed(rules))
+        rows_in_mixed_groups(credited, SALE_ID, "publisher_id")
         .groupBy(*SALE_ID, "publisher_id")
         .agg(F.count("*").alias("sale_rows"), total("igmb").alias("igmb"), F.min("load_dt").alias("load_dt"))
     )

@@ -1,6 +1,9 @@
 """Business sellers: who they are on a given day, and what they sell through affiliates."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.codes import (
@@ -11,44 +14,43 @@ from clickledger.functions.codes import (
     is_business_grade,
     is_main_scheme,
 )
+from clickledger.functions.dates import during_any, touches_any
 from clickledger.functions.measures import ratio, tally, total
 from clickledger.operators.intervals import depth_runs, merge_intervals
-from clickledger.operators.joins import salted_join, stack
+from clickledger.operators.joins import SkewedKey
 from clickledger.operators.ranking import top_within
 from clickledger.plans.dimensions import with_calendar
-from clickledger.rules import LEGACY, Rules
+from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import B2C_DAILY, GRAIN, SALE_ID, conform
 
 
-def business_periods(sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY) -> DataFrame:
-    """Disjoint periods (``from_dt``, ``to_dt``) in which a seller is a business, and on what ``basis``.
+class BusinessSellers(NamedTuple):
+    """What decides whether a sale is a business seller's.
 
-    ``matches`` is the number of business grades in force. A designated seller is a business at all times,
-    graded or not. Because the periods do not overlap, joining them to sales never multiplies a row.
+    ``accounts`` has the sellers that can qualify, with their ``site_id`` and ``basis``. ``graded`` has disjoint
+    periods with the number of business grades in force, so joining it to sales never multiplies a row.
     """
-    accounts = sellers.select(F.col("user_id").alias("seller_id"), "site_id", business_basis(rules).alias("basis"))
-    designated = F.col("basis") == BY_DESIGNATION
-    at_all_times = accounts.where(designated).select(
-        "seller_id", _far_off(-1).alias("beg_dt"), _far_off(1).alias("end_dt")
-    )
-    runs = depth_runs(stack([at_all_times, segments.where(is_business_grade(rules))]), "seller_id")
-    return runs.join(accounts.dropna(subset="basis"), "seller_id").select(
-        "seller_id", "from_dt", "to_dt", "site_id", "basis", (F.col("depth") - designated.cast("long")).alias("matches")
-    )
-
 
-def with_business_period(sales: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each sale to its seller's business period on that day. An inner join keeps only business sales.
+    accounts: DataFrame
+    graded: DataFrame
 
-    An undated sale is placed before all grades, where only a designation can make it a business sale.
-    """
-    in_force = F.coalesce("trans_dt", _far_off(-1)).between(F.col("from_dt"), F.col("to_dt"))
-    return salted_join(sales, periods, "seller_id", how, in_force).drop("from_dt", "to_dt")
+    @classmethod
+    def of(cls, sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY) -> Self:
+        accounts = sellers.select(F.col("user_id").alias("seller_id"), "site_id", business_basis(rules).alias("basis"))
+        return cls(accounts.dropna(subset="basis"), depth_runs(segments.where(is_business_grade(rules)), "seller_id"))
 
+    def judge(self, sales: DataFrame) -> DataFrame:
+        """Every sale with ``site_id``, ``basis``, the number of grades that it ``matches`` and ``is_business``."""
+        seller = SkewedKey(sales, "seller_id")
+        in_force = F.col("trans_dt").between(F.col("from_dt"), F.col("to_dt"))
+        joined = seller.join(seller.join(sales, self.accounts, "left"), self.graded, "left", in_force)
+        basis, matches = F.col("basis"), F.zeroifnull("depth")
+        qualifies = basis.isNotNull() & ((basis == BY_DESIGNATION) | (matches > 0))
+        return joined.select(*sales.columns, "site_id", basis, matches.alias("matches"), qualifies.alias("is_business"))
 
-def _far_off(direction: int) -> Column:
-    """A day before (-1) or after (1) every real date."""
-    return F.date_from_unix_date(F.lit(direction * 10_000_000))
+    def pick(self, sales: DataFrame) -> DataFrame:
+        """Only the business sales."""
+        return self.judge(sales).where("is_business").drop("is_business")
 
 
 def b2c_daily(sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY) -> DataFrame:
@@ -58,7 +60,7 @@ def b2c_daily(sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules:
     same under both rules.
     """
     affiliate = sales.where(is_affiliate_sale(rules)).select(*GRAIN, *SALE_ID, "seller_id", "igmb", "irev")
-    kept = with_business_period(affiliate, business_periods(sellers, segments, rules))
+    kept = BusinessSellers.of(sellers, segments, rules).pick(affiliate)
     if not rules.corrected:
         kept = kept.withColumns({name: F.col(name) * F.greatest("matches", F.lit(1)) for name in ("igmb", "irev")})
     totals = kept.groupBy(GRAIN).agg(
@@ -67,13 +69,20 @@ def b2c_daily(sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules:
     return conform(totals, B2C_DAILY)
 
 
+def b2c_daily_during(
+    periods: Sequence[Period], sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY
+) -> DataFrame:
+    """``b2c_daily`` for some periods, reading only their sales and the grades that touch them."""
+    return b2c_daily(sales.where(during_any("trans_dt", periods)), sellers, segments.where(touches_any(periods)), rules)
+
+
 def b2c_share(
     sales: DataFrame, sellers: DataFrame, segments: DataFrame, calendar: DataFrame, rules: Rules = LEGACY
 ) -> DataFrame:
     """Business sellers' share of each program's affiliate sales, per retail week."""
     affiliate = sales.where(is_affiliate_sale(rules)).select("trans_dt", "program_id", "seller_id", "igmb")
-    judged = with_business_period(affiliate, business_periods(sellers, segments, rules), "left")
-    business = F.col("basis").isNotNull()
+    judged = BusinessSellers.of(sellers, segments, rules).judge(affiliate)
+    business = F.col("is_business")
     return (
         with_calendar(judged, calendar, "retail_week_beg_dt")
         .groupBy("retail_week_beg_dt", "program_id")
@@ -122,11 +131,12 @@ def sales_by_seller_segment(
         F.col("seller_id") == F.col("graded_seller"),
         F.col("trans_dt").between(F.col("beg_dt"), F.col("end_dt")),
     ]
-    precedence = F.struct(-F.unix_date("beg_dt"), "segment_cd")
+    # One number rather than a struct, so that the choice is made by hashing and not by sorting all the rows.
+    precedence = F.unix_date("beg_dt") * F.lit(2**32) - F.col("segment_cd")
     graded = (
         daily.join(grades, in_force, "left")
         .groupBy(daily.columns)
-        .agg(F.min_by("segment_cd", precedence).alias("segment_cd"))
+        .agg(F.max_by("segment_cd", precedence).alias("segment_cd"))
     )
     return (
         with_calendar(graded, calendar, "qtr_id")

@@ -61,25 +61,23 @@ def click_spikes(
     clicks: DataFrame, min_rows: int = 20, factor: int = 5, prior_days: int = 28, rules: Rules = LEGACY
 ) -> DataFrame:
     """Days with at least ``min_rows`` clicks and over ``factor`` times the publisher's recent daily mean."""
-    rows, reason = F.col("count"), F.col("reason_cd")
-    commonest_first = F.when(reason != rules.valid_reason, F.struct(-rows, reason))
-    daily = (
-        clicks.where(is_attributed(rules) & F.col("click_dt").isNotNull())
-        .groupBy("publisher_id", "click_dt", "reason_cd")
-        .count()
-        .repartition("publisher_id")  # serves both the next grouping and the window
-        .groupBy("publisher_id", "click_dt")
-        .agg(
-            tally(rows).alias("click_rows"),
-            tally(F.when(is_rejected_click(rules), rows)).alias("rejected_rows"),
-            F.min_by(reason, commonest_first).alias("top_reason_cd"),
-        )
-    )
+    day = ["publisher_id", "click_dt"]
+    dated = clicks.where(is_attributed(rules) & F.col("click_dt").isNotNull())
     before = by_day("click_dt", "publisher_id").rangeBetween(-prior_days, -1)
-    return (
-        daily.withColumn("prior_rows", F.zeroifnull(F.sum("click_rows").over(before)))
+    spikes = (
+        dated.groupBy(day)
+        .agg(F.count("*").alias("click_rows"))
+        .withColumn("prior_rows", F.zeroifnull(F.sum("click_rows").over(before)))
         .where((F.col("click_rows") >= min_rows) & (F.col("click_rows") * prior_days > F.col("prior_rows") * factor))
-        .select("publisher_id", "click_dt", "click_rows", "prior_rows", "rejected_rows", "top_reason_cd")
+    )
+
+    # Reasons are counted apart, over the rejected clicks alone, and compared only for the few days that stand out.
+    reasons = dated.where(is_rejected_click(rules)).groupBy(*day, "reason_cd").count()
+    commonest_first = F.when(F.col("reason_cd").isNotNull(), F.struct(-F.col("count"), "reason_cd"))
+    return (
+        spikes.join(reasons, day, "left")
+        .groupBy(spikes.columns)
+        .agg(tally("count").alias("rejected_rows"), F.min_by("reason_cd", commonest_first).alias("top_reason_cd"))
     )
 
 

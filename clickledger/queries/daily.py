@@ -16,7 +16,7 @@ GATE_DAY = date(2025, 3, 17)
 def b2c_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, rules: Rules = LEGACY) -> DataFrame:
     """Business sellers' affiliate sales per program, publisher and restated day."""
     tables = Warehouse(spark, data_dir)
-    return sellers.b2c_daily(restated(tables.sales, as_of, rules), tables.sellers, tables.segments, rules)
+    return sellers.b2c_daily_during(rules.restated_periods(as_of), tables.sales, tables.sellers, tables.segments, rules)
 
 
 def b2c_daily_corrected(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -46,13 +46,8 @@ def device_sales_daily_corrected(spark: SparkSession, data_dir: str, *, as_of: d
 
 def publisher_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, rules: Rules = LEGACY) -> DataFrame:
     """Clicks, spend and sales side by side per program, publisher and restated day."""
-    tables = Warehouse(spark, data_dir)
-    return daily.publisher_daily(
-        restated(tables.sales, as_of, rules),
-        restated(tables.earnings, as_of, rules),
-        restated(tables.clicks, as_of, rules, on="click_dt"),
-        rules,
-    )
+    tables, periods = Warehouse(spark, data_dir), rules.restated_periods(as_of)
+    return daily.publisher_daily_during(periods, tables.sales, tables.earnings, tables.clicks, rules)
 
 
 def publisher_daily_corrected(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -58,7 +58,7 @@ def previous_quarter(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def ranking_is_stale(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, ranked: Period = QUARTER_BEFORE_LAST
 ) -> DataFrame:
-    """Whether a ranking of the period ``ranked`` would have to be rebuilt."""
+    """Whether the ranking of an earlier period would have to be rebuilt."""
     tables = Warehouse(spark, data_dir)
     quarter_end = gates.previous_quarter(tables.calendar, _latest(tables, as_of)).select("qtr_end_dt").scalar()
     totals = ranking.publisher_totals(ranking.ranked_rows(tables.performance, ranked))

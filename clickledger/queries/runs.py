@@ -20,7 +20,7 @@ from clickledger.plans.ranking import publisher_ranking
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER, PREVIOUS_RUN
 from clickledger.rules import CORRECTED, Period
 from clickledger.schemas import DAILY_PERFORMANCE, GRAIN, GRAND_TOTAL
-from clickledger.session import new_workspace
+from clickledger.session import new_workspace, side_by_side
 from clickledger.sources.tables import StoredTable
 from clickledger.sources.warehouse import Warehouse
 
@@ -88,7 +88,8 @@ def b2c_restatement(spark: SparkSession, data_dir: str, *, runs: Sequence[date]
     """The stored business-seller table after successive weekly restatements."""
     job = _weekly_job(spark, data_dir)
     for as_of in runs:
-        job.restate_b2c_daily(as_of)
+        commit = job.prepare_b2c_daily(as_of)
+        commit()
     return job.b2c_daily.read()
 
 
@@ -145,7 +146,6 @@ def ranking_from_sales(spark: SparkSession, data_dir: str, *, quarter: Period =
 def market_report_pack(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The report that each market's managers receive, after both refresh jobs have run under the corrected rules."""
     pack = ReportPack(Warehouse(spark, data_dir), new_workspace(spark, "report-pack"), CORRECTED)
-    pack.weekly.run(as_of)
-    pack.ranking.run(as_of)
+    side_by_side(spark, lambda: pack.weekly.run(as_of), lambda: pack.ranking.run(as_of))
     pack.publish(as_of)
     return pack.files.read()

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import codes
 from clickledger.functions.dates import during, to_iso, within_lookback
+from clickledger.operators.intervals import depth_runs
 from clickledger.operators.joins import salted_join
 from clickledger.plans.daily import restated
-from clickledger.plans.sellers import business_periods, with_business_period
+from clickledger.plans.ranking import label_counts
+from clickledger.plans.sellers import BusinessSellers
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER
 from clickledger.rules import LEGACY, Period
 from clickledger.schemas import GRAIN, SALE_ID
@@ -69,27 +71,29 @@ def sales_with_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_with_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale once per business grade in force on its day, or once with nulls: what multiplies legacy amounts."""
-    in_force = F.col("trans_dt").between(F.col("beg_dt"), F.col("end_dt"))
-    return salted_join(input_rows(spark, data_dir), business_grades(spark, data_dir), "seller_id", "left", in_force)
+    """Every sale with each business grade in force on its day, if any, and how many segment rows give it."""
+    grades = depth_runs(business_grades(spark, data_dir), "seller_id", "segment_cd")
+    in_force = F.col("trans_dt").between(F.col("from_dt"), F.col("to_dt"))
+    graded = salted_join(Warehouse(spark, data_dir).sales, grades, "seller_id", "left", in_force)
+    return graded.drop("from_dt", "to_dt").withColumnRenamed("depth", "segment_rows")
 
 
 def graded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``sales_with_grades`` that found a grade."""
+    """The sales that have a business grade in force on their day, once per grade."""
     return sales_with_grades(spark, data_dir).where(F.col("segment_cd").isNotNull())
 
 
 def business_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business sellers' sales of any channel, each once, with the basis and the number of grades in force."""
     tables = Warehouse(spark, data_dir)
-    return with_business_period(tables.sales, business_periods(tables.sellers, tables.segments))
+    return BusinessSellers.of(tables.sellers, tables.segments).pick(tables.sales)
 
 
 def performance_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every performance row with its company name, once per label row: what multiplies ranked values."""
+    """Every performance row with its company name and each of its labels, and how many label rows give that."""
     tables = Warehouse(spark, data_dir)
     # One lookup made of both dimensions lets the facts move once.
-    lookup = tables.publishers.join(tables.labels.drop("load_dt"), "publisher_id", "full")
+    lookup = tables.publishers.join(label_counts(tables.labels), "publisher_id", "full")
     return salted_join(tables.performance, lookup, "publisher_id", "left")
 
 

@@ -63,7 +63,7 @@ def b2c_program_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
 
 
 def staged_spend(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, view: str = "staged_spend") -> DataFrame:
-    """The restated daily spend, left under the name ``view`` for SQL in the same session."""
+    """The restated daily spend, left as a temporary view for SQL in the same session."""
     spend_daily(spark, data_dir, as_of=as_of).createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -79,7 +79,7 @@ def lifetime_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifetime_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those values ranked within each program, unattributed rows included."""
+    """All-time merchandise value ranked within each program, unattributed rows included."""
     return rank_within(lifetime_values(spark, data_dir), ["program_id"], ranking.best_first())
 
 
@@ -90,13 +90,13 @@ def clicks_beside_spend(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 
 
 def sales_beside_spend(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Restated device sales and spend matched likewise, with merchandise value in the revenue columns."""
+    """Restated device sales, with legacy revenue, and spend, matched on the keys that have no null part."""
     sales = device_sales_daily(spark, data_dir, as_of=as_of).withColumns(daily.legacy_revenue())
     return _side_by_side(sales, spend_daily(spark, data_dir, as_of=as_of))
 
 
 def publisher_daily_by_joins(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The legacy daily publisher table put together from those two, as a cross-check of ``publisher_daily``."""
+    """The legacy daily publisher table put together by outer joins, as a cross-check of the usual plan."""
     sales = sales_beside_spend(spark, data_dir, as_of=as_of).withColumnRenamed("spend", "spend_beside_sales")
     joined = clicks_beside_spend(spark, data_dir, as_of=as_of).join(sales, GRAIN, "full")
     spend_once = joined.withColumn("spend", F.coalesce("spend", "spend_beside_sales"))

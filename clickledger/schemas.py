@@ -5,7 +5,6 @@ incremental merchandise value, ``irev`` is incremental revenue, and *spend* is w
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -33,7 +32,7 @@ def schema(*bases: StructType, **columns: DataType) -> StructType:
 
 def conform(df: DataFrame, target: StructType) -> DataFrame:
     """Pick the columns of ``target`` by name, in its order and with its types."""
-    return df.select([F.col(field.name).cast(field.dataType) for field in target])
+    return df.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in target])
 
 
 SALE_TRANSACTIONS = schema(

@@ -1,19 +1,20 @@
 """Delimited text extracts, as other systems deliver fact rows: one line per row, no header, nulls left empty."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from clickledger.functions.dates import from_iso
+from clickledger.functions.dates import ISO_DATE, from_iso
 from clickledger.schemas import DATE
 
 DELIMITER = "|"
 
 
 def write_extract(rows: DataFrame, path: str, delimiter: str = DELIMITER) -> None:
-    """Write ids, codes, amounts and ISO dates to a new folder. Fields are not quoted."""
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
-    rows.select(F.concat_ws(delimiter, *fields)).write.text(path)
+    """Write ids, codes, amounts and ISO dates to a new folder."""
+    rows.write.csv(path, sep=delimiter, dateFormat=ISO_DATE)
 
 
 def read_extract(spark: SparkSession, path: str, columns: StructType, delimiter: str = DELIMITER) -> DataFrame:
@@ -22,7 +23,7 @@ def read_extract(spark: SparkSession, path: str, columns: StructType, delimiter:
     Such a line has an unreadable field or the wrong number of fields. It keeps the fields that could be read;
     the others are null, so an impossible date never turns into a nearby one.
     """
-    lines = spark.read.text(path).withColumn("fields", F.split("value", rf"\Q{delimiter}\E"))
+    lines = spark.read.text(path).withColumn("fields", F.split("value", re.escape(delimiter)))
     texts = {field.name: F.nullif(F.get("fields", index), F.lit("")) for index, field in enumerate(columns)}
     typed = lines.withColumns({field.name: _parse(texts[field.name], field.dataType) for field in columns})
 

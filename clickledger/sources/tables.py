@@ -8,8 +8,9 @@ deleted: ``superseded_folders`` tells the storage's housekeeping what may expire
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from clickledger.session import shuffle_partitions
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import PARQUET, FileFormat
 
+Commit = Callable[[], None]
+
 
 class Version(NamedTuple):
     """The state of a table. ``progress`` is its writer's note of how far it has come, saved with the rows."""
@@ -80,7 +83,8 @@ class StoredTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return conform(self.spark.range(0).select([F.lit(None).alias(n) for n in self.columns.names]), self.columns)
+            nothing = self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns.names]).limit(0)
+            return conform(nothing, self.columns)
         reader = self.spark.read.schema(self.columns).option("basePath", f"{self.path}/data")
         return self.file_format.load(reader, self._paths(folders)).select(self.columns.names)
 
@@ -118,12 +122,16 @@ class DatedTable(StoredTable):
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date | None], progress: str | None = None) -> None:
         """Make ``dates`` hold just what ``rows`` has for them, even nothing. Rows of other dates are ignored."""
-        day = F.col(self.partition_by)
-        wanted = day.isin([value for value in dates if value is not None])
+        self.prepare_dates(rows, dates, progress)()
+
+    def prepare_dates(self, rows: DataFrame, dates: Collection[date | None], progress: str | None = None) -> Commit:
+        """Write the files for ``replace_dates``. The table changes only when the returned function is called."""
+        listed = ", ".join(f"DATE '{day}'" for day in dates if day) or "NULL"
+        wanted = F.expr(f"{self.partition_by} IN ({listed})")
         if None in dates:
-            wanted |= day.isNull()
+            wanted |= F.col(self.partition_by).isNull()
         base = self.version()
-        self._publish(base, self._split(base, dates)[1] + self._write(rows.where(wanted)), progress)
+        return partial(self._publish, base, self._split(base, dates)[1] + self._write(rows.where(wanted)), progress)
 
     def _split(self, version: Version, dates: Collection[date | None]) -> tuple[list[str], list[str]]:
         """The folders of ``dates``, and all the others."""
@@ -140,15 +148,23 @@ class DatedTable(StoredTable):
 class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
-    An upsert writes only the changed rows and readers take each key's newest one. Once ``max_revisions`` upserts
-    have piled up, the next one folds them together.
+    An upsert overwrites a known key's values or, in an ``additive`` table, adds to them. It writes only the changed
+    keys, and readers merge each key's revisions. Once ``max_revisions`` upserts have piled up, the next one folds
+    them together.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str], max_revisions: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        keys: Sequence[str],
+        additive: bool = False,
+        max_revisions: int = 16,
     ):
         self.columns = columns
         self.keys = list(keys)
+        self.additive = additive
         self.max_revisions = max_revisions
         self.revisions = StoredTable(spark, path, schema(columns, revision=LONG))
 
@@ -156,17 +172,18 @@ class KeyedTable:
         return self.revisions.version()
 
     def read(self) -> DataFrame:
-        return self._newest(self.revisions.read()).select(self.columns.names)
+        return conform(self._merged(self.revisions.read()), self.columns)
 
     def upsert(self, rows: DataFrame, progress: str | None = None) -> None:
-        """Insert or overwrite the given rows, of which there must be one per key."""
+        """Insert or update the given rows, of which there must be one per key."""
         base = self.version()
         changes = conform(rows, self.columns).withColumn("revision", F.lit(base.number + 1))
         if len(base.folders) < self.max_revisions:
             self.revisions.append(changes, progress)
         else:
-            self.revisions.replace(self._newest(changes.unionByName(self.revisions.read())), progress)
+            self.revisions.replace(self._merged(changes.unionByName(self.revisions.read())), progress)
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
-        values = [name for name in revisions.columns if name not in self.keys]
-        return revisions.groupBy(self.keys).agg(*[F.max_by(name, "revision").alias(name) for name in values])
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        values = [name for name in self.columns.names if name not in self.keys]
+        merged = [(F.sum(name) if self.additive else F.max_by(name, "revision")).alias(name) for name in values]
+        return revisions.groupBy(self.keys).agg(F.max("revision").alias("revision"), *merged)

@@ -36,7 +36,8 @@ class Warehouse:
         return {name: self.table(name) for name in names or FACT_DATES}
 
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUTS[name]).parquet(f"{self.location}/{name}.parquet")
+        columns = INPUTS[name]
+        return self.spark.read.schema(columns).parquet(f"{self.location}/{name}.parquet").selectExpr(columns.names)
 
     @property
     def sales(self) -> DataFrame:

@@ -1,5 +1,5 @@
 """Tables that follow live feeds instead of waiting for the weekly run.
 
-Rows can be over a year late and must still count, so no job sets a watermark. State is kept per result key
-rather than per row wherever the result allows it, and lives in RocksDB on the executors' disks.
+Rows can be over a year late and must still count, so no job sets a watermark. To keep state from growing with the
+history, plain sums are added straight to the stored table. What has to be remembered lives in RocksDB.
 """

@@ -19,7 +19,7 @@ from clickledger.functions.measures import total
 from clickledger.operators.joins import stack
 from clickledger.operators.ranking import top_within
 from clickledger.plans.ranking import best_first, quarterly_totals
-from clickledger.plans.sellers import business_periods, with_business_period
+from clickledger.plans.sellers import BusinessSellers
 from clickledger.plans.trends import by_day
 from clickledger.schemas import (
     AMOUNT,
@@ -35,16 +35,26 @@ from clickledger.schemas import (
     schema,
 )
 from clickledger.session import materialize
-from clickledger.streaming.live_table import LiveTable
+from clickledger.streaming.live_table import Effect, LiveTable
 
 SECONDS_PER_DAY = 86_400
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The query must run in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them before the
+    shuffle. The current time is that of the batch, also when it is replayed, so a row is new if it has just one.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+
+
 class ClickCounts(LiveTable):
     """Valid, rejected and id-less clicks per day and program, and the valid ones that no publisher is paid for."""
 
     sources = ("affiliate_clicks",)
-    mode = "update"
+    effect = Effect.OVERWRITE_KEYS
     keys = ("click_dt", "program_id")
     columns = schema(
         click_dt=DATE, program_id=INT, click_all=LONG, rejected_rows=LONG, no_id_rows=LONG, unattributed=LONG
@@ -68,19 +78,19 @@ class UniqueClicks(LiveTable):
     """Each valid click once, however much later a copy is delivered. The state holds one key per click."""
 
     sources = ("affiliate_clicks",)
-    mode = "append"
+    effect = Effect.APPEND
     columns = schema(click_dt=DATE, program_id=INT, publisher_id=LONG, click_id=LONG)
 
     def plan(self, clicks: DataFrame) -> DataFrame:
         valid = clicks.where(is_valid_click(self.rules) & F.col("click_dt").isNotNull())
-        return valid.select(self.columns.names).dropDuplicates()
+        return first_sightings(valid.select(self.columns.names))
 
 
 class BusinessSales(LiveTable):
     """Business sellers' affiliate sales. The seller tables are read once each time the job starts."""
 
     sources = ("sale_transactions",)
-    mode = "append"
+    effect = Effect.APPEND
     columns = schema(
         trans_dt=DATE,
         program_id=INT,
@@ -100,36 +110,45 @@ class BusinessSales(LiveTable):
 
     def finish_batch(self, batch: DataFrame) -> DataFrame:
         # Joining here rather than in the stream lets every batch spread its own busiest sellers.
-        return with_business_period(batch, self._periods)
+        return self._sellers.pick(batch)
 
     @cached_property
-    def _periods(self) -> DataFrame:
-        return materialize(business_periods(self.warehouse.sellers, self.warehouse.segments, self.rules))
+    def _sellers(self) -> BusinessSellers:
+        sellers = BusinessSellers.of(self.warehouse.sellers, self.warehouse.segments, self.rules)
+        return BusinessSellers(*map(materialize, sellers))
 
 
 class SlidingSpend(LiveTable):
     """Each publisher's spend in four-week windows, of which one begins every Sunday."""
 
     sources = ("earnings",)
-    mode = "update"
-    keys = ("publisher_id", "window_beg_dt")
+    effect = Effect.ADD_TO_KEYS
+    keys = ("publisher_id", "window_beg_dt", "window_end_dt")
     columns = schema(
         publisher_id=LONG, window_beg_dt=DATE, window_end_dt=DATE, spend=TOTAL, reversals=TOTAL, earning_rows=LONG
     )
     weeks = 4
 
     def plan(self, earnings: DataFrame) -> DataFrame:
-        # Date arithmetic, unlike Spark's time windows, is the same in every time zone.
-        sundays = F.array(*[F.date_sub(week_start("trans_dt"), 7 * back) for back in range(self.weeks)])
+        dated = earnings.where(is_attributed(self.rules) & F.col("trans_dt").isNotNull())
+        return dated.select("publisher_id", week_start("trans_dt").alias("week"), "earning_usd")
+
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         amount = F.col("earning_usd")
+        weekly = batch.groupBy("publisher_id", "week").agg(
+            F.sum(amount).alias("spend"),
+            F.sum(F.when(amount < 0, amount)).alias("reversals"),
+            F.count("*").alias("earning_rows"),
+        )
+        # Date arithmetic, unlike Spark's time windows, is the same in every time zone.
+        sundays = F.array(*[F.date_sub("week", 7 * back) for back in range(self.weeks)])
         return (
-            earnings.where(is_attributed(self.rules) & F.col("trans_dt").isNotNull())
-            .withColumn("window_beg_dt", F.explode(sundays))
-            .groupBy(*self.keys)
+            weekly.withColumn("window_beg_dt", F.explode(sundays))
+            .groupBy("publisher_id", "window_beg_dt")
             .agg(
-                total(amount).alias("spend"),
-                total(F.when(amount < 0, amount)).alias("reversals"),
-                F.count("*").alias("earning_rows"),
+                total("spend").alias("spend"),
+                total("reversals").alias("reversals"),
+                F.sum("earning_rows").alias("earning_rows"),
             )
             .withColumn("window_end_dt", F.date_add("window_beg_dt", 7 * self.weeks - 1))
         )
@@ -139,7 +158,7 @@ class QuarterLeaders(LiveTable):
     """Each program's leaders per quarter. All publishers' totals are kept, since refunds can let anyone back in."""
 
     sources = ("performance",)
-    mode = "complete"
+    effect = Effect.REPLACE
     columns = schema(qtr_id=INT, program_id=INT, rk=INT, publisher_id=LONG, igmb=GRAND_TOTAL, end_dt=DATE)
 
     def plan(self, performance: DataFrame) -> DataFrame:
@@ -153,7 +172,7 @@ class ActivitySpells(LiveTable):
     """Each publisher's spells of valid clicks, which a pause of over a week ends. A late click can join two."""
 
     sources = ("affiliate_clicks",)
-    mode = "complete"
+    effect = Effect.REPLACE
     columns = schema(publisher_id=LONG, first_dt=DATE, last_dt=DATE, click_all=LONG)
     max_pause_days = 7
 
@@ -179,7 +198,7 @@ class SalesClickMatch(LiveTable):
     """
 
     sources = ("sale_transactions", "affiliate_clicks")
-    mode = "update"
+    effect = Effect.ADD_TO_KEYS
     keys = tuple(GRAIN)
     columns = schema(trans_dt=DATE, program_id=INT, publisher_id=LONG, sale_rows=LONG, igmb=TOTAL, clicks=LONG)
     backing_days = 7
@@ -189,16 +208,13 @@ class SalesClickMatch(LiveTable):
             sales.where(is_affiliate_sale(self.rules)),
             clicks.where(is_valid_click(self.rules)).withColumnRenamed("click_dt", "trans_dt"),
         ]
-        return (
-            stack(events)
-            .dropna(subset=GRAIN)
-            .where(is_attributed(self.rules))
-            .groupBy(GRAIN)
-            .agg(
-                F.count("channel_id").alias("sale_rows"),
-                total("igmb").alias("igmb"),
-                F.count("click_id").alias("clicks"),
-            )
+        matchable = stack(events).dropna(subset=GRAIN).where(is_attributed(self.rules))
+        return matchable.select(*GRAIN, "igmb", F.col("click_id").isNull().alias("is_sale"))
+
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
+        is_sale = F.col("is_sale")
+        return batch.groupBy(GRAIN).agg(
+            F.count_if(is_sale).alias("sale_rows"), total("igmb").alias("igmb"), F.count_if(~is_sale).alias("clicks")
         )
 
     def read(self) -> DataFrame:
@@ -219,24 +235,28 @@ class PublisherDaily(LiveTable):
     """
 
     sources = ("sale_transactions", "earnings", "affiliate_clicks")
-    mode = "update"
+    effect = Effect.ADD_TO_KEYS
     keys = tuple(GRAIN)
     columns = PUBLISHER_DAILY
 
     def plan(self, sales: DataFrame, earnings: DataFrame, clicks: DataFrame) -> DataFrame:
         affiliate = sales.where(is_affiliate_sale(self.rules)).withColumn("mobile", is_mobile(self.rules))
-        first_sightings = affiliate.where(has_sale_id()).select(*GRAIN, *SALE_ID, "mobile").dropDuplicates()
+        new_sales = first_sightings(affiliate.where(has_sale_id()).select(*GRAIN, *SALE_ID, "mobile"))
+        accepted = clicks.where(is_accepted_click(self.rules)).withColumnRenamed("click_dt", "trans_dt")
         events = [
-            first_sightings,
+            new_sales.select(*GRAIN, "mobile", F.lit(True).alias("is_new_sale")),
             affiliate.select(*GRAIN, "mobile", "igmb", "irev"),
             earnings.select(*GRAIN, "earning_usd"),
-            clicks.where(is_accepted_click(self.rules)).withColumnRenamed("click_dt", "trans_dt"),
+            accepted.select(*GRAIN, "click_id"),
         ]
+        return stack(events).dropna(subset="trans_dt")
+
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         measures = [total("earning_usd").alias("spend"), F.count("click_id").alias("click_all")]
         for device, on_device in {"desktop": ~F.col("mobile"), "mobile": F.col("mobile")}.items():
-            measures.append(F.count_if(on_device & has_sale_id()).alias(f"trans_{device}"))
+            measures.append(F.count_if(on_device & F.col("is_new_sale")).alias(f"trans_{device}"))
             measures += [total(F.when(on_device, F.col(name))).alias(f"{name}_{device}") for name in ("igmb", "irev")]
-        return stack(events).dropna(subset="trans_dt").groupBy(GRAIN).agg(*measures)
+        return batch.groupBy(GRAIN).agg(*measures)
 
 
 LIVE_TABLES: dict[str, type[LiveTable]] = {

@@ -3,8 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from enum import Enum, auto
 from threading import Lock
-from typing import ClassVar, Literal
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,16 +26,29 @@ _STATE_ON_DISK = {
 _STARTING = Lock()
 
 
+class Effect(Enum):
+    """What a batch of results does to the stored table."""
+
+    APPEND = auto()
+    OVERWRITE_KEYS = auto()
+    ADD_TO_KEYS = auto()
+    REPLACE = auto()
+
+    @property
+    def output_mode(self) -> str:
+        return "complete" if self is Effect.REPLACE else "update"
+
+
 class LiveTable(ABC):
     """Takes facts from ``feeds`` and dimensions from ``warehouse``; keeps its rows and its progress under ``path``.
 
-    A subclass names its ``sources``, the stored ``columns`` and the output ``mode``, which decides what a batch
-    does to the table: 'append' adds its rows, 'update' upserts them by ``keys`` and 'complete' replaces them all.
+    A subclass names its ``sources``, the stored ``columns``, a batch's ``effect`` and, where that needs them, the
+    ``keys``. The number of a batch is stored in the same step as its rows, so a replayed batch is recognised.
     """
 
     sources: ClassVar[tuple[str, ...]]
     columns: ClassVar[StructType]
-    mode: ClassVar[Literal["append", "update", "complete"]]
+    effect: ClassVar[Effect]
     keys: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, feeds: Feeds, warehouse: Warehouse, path: str, rules: Rules = LEGACY):
@@ -42,19 +56,20 @@ class LiveTable(ABC):
         self.warehouse = warehouse
         self.path = path
         self.rules = rules
-        if self.mode == "update":
-            self.table = KeyedTable(feeds.spark, f"{path}/table", self.columns, self.keys)
+        if self.keys:
+            additive = self.effect is Effect.ADD_TO_KEYS
+            self.table = KeyedTable(feeds.spark, f"{path}/table", self.columns, self.keys, additive)
             self._store = self.table.upsert
         else:
             self.table = StoredTable(feeds.spark, f"{path}/table", self.columns)
-            self._store = self.table.append if self.mode == "append" else self.table.replace
+            self._store = self.table.append if self.effect is Effect.APPEND else self.table.replace
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming query over one stream per source."""
 
     def finish_batch(self, batch: DataFrame) -> DataFrame:
-        """Work on each batch of results that a streaming query cannot express."""
+        """The rest of the work on each batch: whatever needs no state, or cannot be said in a streaming query."""
         return batch
 
     def read(self) -> DataFrame:
@@ -65,7 +80,7 @@ class LiveTable(ABC):
         """Resume from the saved progress. Poll ``every`` so often or, without it, stop when nothing is left."""
         stream = self.plan(*map(self.feeds.stream, self.sources))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(self.mode).foreachBatch(self._apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode(self.effect.output_mode).foreachBatch(self._apply).trigger(**trigger)
         with _defaults(self.feeds.spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.path}/progress")
 

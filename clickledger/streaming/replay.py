@@ -1,11 +1,14 @@
 """Feed a live table from stored history, to start it off or to check it against the batch figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.dates import during
 from clickledger.operators.joins import stack
 from clickledger.rules import LEGACY, Period, Rules
+from clickledger.session import side_by_side
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.feeds import Feeds
 from clickledger.streaming.live_table import LiveTable
@@ -22,8 +25,8 @@ def replay(
     live = job(feeds, warehouse, path, rules)
     sources = warehouse.facts(*job.sources)
     for period in _load_periods(list(sources.values()), deliveries):
-        for name, rows in sources.items():
-            feeds.deliver(name, rows.where(during("load_dt", period)))
+        loaded = during("load_dt", period)
+        side_by_side(feeds.spark, *[partial(feeds.deliver, name, rows.where(loaded)) for name, rows in sources.items()])
         live.catch_up()
     return live
 

@@ -7,7 +7,7 @@ from clickledger.jobs.steps import Stopped
 from clickledger.session import build_session
 from clickledger.sources.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, write_warehouse
+from tests.support import CLUSTER_SETTINGS, sample_dir, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -58,8 +58,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Plans small inputs the way large ones are planned: nothing is broadcast unasked and no partitions merge."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(CLUSTER_SETTINGS)
 
 
 @pytest.fixture

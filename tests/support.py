@@ -19,6 +19,12 @@ from clickledger.schemas import INPUTS
 
 DAY = date(2025, 5, 10)
 
+# Small inputs get the plans of large ones: nothing is broadcast unasked and no partitions merge.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

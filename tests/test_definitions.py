@@ -1,12 +1,13 @@
-"""Every query that has a SQL definition returns exactly its rows."""
+"""Every query that has a SQL definition returns exactly its rows, with no cross join and no Python in its plan."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clickledger.queries.catalog import QUERIES
 from clickledger.queries.definitions import definition, has_definition
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql, final_plan, sample_dir
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
@@ -16,8 +17,14 @@ def comparisons(request, spark, awkward_dir, empty_dir):
     """The selected comparisons, started side by side: on so few rows a single query leaves most cores idle."""
     folders = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
+    like_a_cluster = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        like_a_cluster.conf.set(key, value)
+
     def compare(name, data):
-        assert_matches_sql(QUERIES[name](spark, folders[data]), definition(name), folders[data])
+        result = QUERIES[name](like_a_cluster if data == "awkward" else spark, folders[data])
+        assert_matches_sql(result, definition(name), folders[data])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", final_plan(result))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.graphs import bipartite_page_rank, connected_components
 from clickledger.operators.intervals import depth_runs, merge_intervals
-from clickledger.operators.joins import broadcast_if_small, expand_range, salted_join, with_group_min
+from clickledger.operators.joins import SkewedKey, broadcast_if_small, expand_range, rows_in_mixed_groups, salted_join
 from clickledger.operators.ranking import rank_within, running_totals, top_within
 from clickledger.operators.similarity import similar_sets
 from tests import brute_force
@@ -58,12 +58,13 @@ def test_top_rows_are_the_head_of_the_ranking(lopsided, n):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot", [None, [], [0, 99]])
-def test_salting_does_not_change_a_join(spark, lopsided, how, hot):
+@pytest.mark.parametrize("broadcast_limit", ["-1", str(2**63 - 1)])
+def test_salting_does_not_change_a_join(spark, lopsided, settings, how, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     lookup = spark.createDataFrame([(0, -1), (0, 2), (0, 2), (3, 0), (None, 0), (99, 0)], "group long, floor long")
     condition = F.col("value") >= F.col("floor")
     plain = lopsided.join(lookup, (lopsided.group == lookup.group) & condition, how).drop(lookup.group)
-    assert rows_of(salted_join(lopsided, lookup, "group", how, condition, hot)) == rows_of(plain)
+    assert rows_of(salted_join(lopsided, lookup, "group", how, condition)) == rows_of(plain)
 
 
 @pytest.mark.parametrize("heavy", [5, None])
@@ -82,14 +83,20 @@ def test_salted_joins_that_would_repeat_lookup_rows_are_refused(lopsided):
 def test_only_small_frames_are_broadcast(spark):
     facts, lookup = spark.range(100), spark.range(1000)
     assert "BroadcastHashJoin" in final_plan(facts.join(broadcast_if_small(lookup), "id"))
-    assert "BroadcastHashJoin" in final_plan(facts.join(broadcast_if_small(lookup, max_bytes=1), "id"))
-    assert "Broadcast" not in final_plan(facts.join(broadcast_if_small(lookup, max_bytes=1, max_rows=999), "id"))
+    assert "Broadcast" not in final_plan(facts.join(broadcast_if_small(lookup, max_bytes=7999), "id"))
 
 
-def test_group_minimum_reaches_every_row_without_gathering_the_group(lopsided):
-    rows = lopsided.dropna()
-    result = with_group_min(rows, ["group"], "id", "least")
-    assert rows_of(result) == rows_of(rows.withColumn("least", F.min("id").over(Window.partitionBy("group"))))
+def test_joins_on_one_skewed_key_shuffle_the_facts_once(spark, lopsided):
+    key = SkewedKey(lopsided, "group")
+    first, second = (spark.range(size).toDF("group") for size in (30, 20))
+    assert final_plan(key.join(key.join(lopsided, first, "left"), second)).count("Exchange hashpartitioning") == 3
+
+
+def test_mixed_groups_are_found_without_gathering_them(lopsided):
+    group = Window.partitionBy("group", "value")
+    with_least = lopsided.dropna().withColumns({"least": F.min("id").over(group), "size": F.count("*").over(group)})
+    result = rows_in_mixed_groups(lopsided, ["group", "value"], "id")
+    assert rows_of(result) == rows_of(with_least.where("size > 1").drop("size"))
     assert largest_task_share(result) < 0.4
 
 

@@ -108,6 +108,14 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, output, notes):
         assert len(table.version().folders) <= 2
 
 
+def test_additive_upserts_add_up_across_compactions(spark, output):
+    columns = schema(publisher_id=LONG, clicks=LONG)
+    table = KeyedTable(spark, output, columns, ["publisher_id"], additive=True, max_revisions=2)
+    for number in range(1, 5):
+        table.upsert(spark.createDataFrame([(None, number), (number, 1)], columns))
+    assert rows_of(table.read()) == [(None, 10), (1, 1), (2, 1), (3, 1), (4, 1)]
+
+
 def test_csv_extracts_keep_every_character(spark, warehouse, output):
     columns = schema(program_id=INT, publisher_id=LONG, company_name=TEXT, trans_dt=DATE)
     rows = [(4, number, name, DAY if number % 2 else None) for number, name in enumerate(AWKWARD_NAMES)]
