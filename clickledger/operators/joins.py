@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,19 @@ def _will_be_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A hash that spreads even exact copies, and that a retried task computes alike whatever its rows' order.
+
+    Copies are told apart by their place in the Parquet file if they come straight from one, else by partition.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        place = F.spark_partition_id()
+    return F.hash(*rows.columns, place)
+
+
 class SkewedKey:
     """A join key of which a few values, or null, may hold most of the rows of ``probed``.
 
@@ -69,8 +83,7 @@ class SkewedKey:
         key = F.col(self.name)
         is_hot = key.isin(self._hot_values)
         if self.salt not in facts.columns:
-            # Made of the row and its input split: exact copies still scatter, and a retried task deals alike.
-            spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self._salts))
+            spread = F.pmod(scatter(facts), F.lit(self._salts))
             facts = facts.withColumn(self.salt, F.when(is_hot | key.isNull(), spread).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))
         return facts, lookup.withColumn("_copy", F.explode(copies))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.codes import has_sale_id, is_affiliate_sale, is_attributed, sale_key
 from clickledger.functions.dates import to_iso
 from clickledger.functions.measures import feed_igmb, tally, total
-from clickledger.operators.joins import SkewedKey, broadcast_if_small, rows_in_mixed_groups, stack
+from clickledger.operators.joins import SkewedKey, broadcast_if_small, rows_in_mixed_groups, scatter, stack
 from clickledger.plans.dimensions import with_calendar
 from clickledger.rules import LEGACY, Rules
 from clickledger.schemas import FACT_DATES, GRAIN, GRAND_TOTAL, SALE_ID, TOTAL
@@ -31,7 +31,8 @@ def with_verdict(
     accounts = publishers.select("publisher_id", F.lit(True).alias("known_publisher"))
     sites = sellers.select(F.col("user_id").alias("seller_id"), "site_id")
 
-    looked_up = sales.join(broadcast_if_small(days), "trans_dt", "left")
+    # Taken before the first join, while exact copies can still be told apart, for both salted joins to draw on.
+    looked_up = sales.withColumn("_scatter", scatter(sales)).join(broadcast_if_small(days), "trans_dt", "left")
     for lookup, key in ((accounts, "publisher_id"), (sites, "seller_id")):
         looked_up = SkewedKey(sales, key).join(looked_up, lookup, "left")
 

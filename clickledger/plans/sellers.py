@@ -39,7 +39,7 @@ class BusinessSellers(NamedTuple):
         accounts = sellers.select(F.col("user_id").alias("seller_id"), "site_id", business_basis(rules).alias("basis"))
         return cls(accounts.dropna(subset="basis"), depth_runs(segments.where(is_business_grade(rules)), "seller_id"))
 
-    def judge(self, sales: DataFrame) -> DataFrame:
+    def classify(self, sales: DataFrame) -> DataFrame:
         """Every sale with ``site_id``, ``basis``, the number of grades that it ``matches`` and ``is_business``."""
         seller = SkewedKey(sales, "seller_id")
         in_force = F.col("trans_dt").between(F.col("from_dt"), F.col("to_dt"))
@@ -50,7 +50,7 @@ class BusinessSellers(NamedTuple):
 
     def pick(self, sales: DataFrame) -> DataFrame:
         """Only the business sales."""
-        return self.judge(sales).where("is_business").drop("is_business")
+        return self.classify(sales).where("is_business").drop("is_business")
 
 
 def b2c_daily(sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY) -> DataFrame:
@@ -81,10 +81,10 @@ def b2c_share(
 ) -> DataFrame:
     """Business sellers' share of each program's affiliate sales, per retail week."""
     affiliate = sales.where(is_affiliate_sale(rules)).select("trans_dt", "program_id", "seller_id", "igmb")
-    judged = BusinessSellers.of(sellers, segments, rules).judge(affiliate)
+    classified = BusinessSellers.of(sellers, segments, rules).classify(affiliate)
     business = F.col("is_business")
     return (
-        with_calendar(judged, calendar, "retail_week_beg_dt")
+        with_calendar(classified, calendar, "retail_week_beg_dt")
         .groupBy("retail_week_beg_dt", "program_id")
         .agg(
             F.count("*").alias("sale_rows"),
@@ -123,21 +123,16 @@ def sales_by_seller_segment(
     """
     grades = (
         segments.where(is_main_scheme(rules) & F.col("segment_cd").isNotNull())
-        .groupBy(F.col("seller_id").alias("graded_seller"), "beg_dt", "segment_cd")
+        .groupBy("seller_id", "beg_dt", "segment_cd")
         .agg(F.max("end_dt").alias("end_dt"))
     )
-    daily = _seller_days(sales, rules, "program_id")
-    in_force = [
-        F.col("seller_id") == F.col("graded_seller"),
-        F.col("trans_dt").between(F.col("beg_dt"), F.col("end_dt")),
-    ]
+    in_force = F.col("trans_dt").between(F.col("beg_dt"), F.col("end_dt"))
+    candidates = SkewedKey(sales, "seller_id").join(_seller_days(sales, rules, "program_id"), grades, "left", in_force)
+
     # One number rather than a struct, so that the choice is made by hashing and not by sorting all the rows.
     precedence = F.unix_date("beg_dt") * F.lit(2**32) - F.col("segment_cd")
-    graded = (
-        daily.join(grades, in_force, "left")
-        .groupBy(daily.columns)
-        .agg(F.max_by("segment_cd", precedence).alias("segment_cd"))
-    )
+    seller_day = candidates.drop("beg_dt", "end_dt", "segment_cd").columns
+    graded = candidates.groupBy(seller_day).agg(F.max_by("segment_cd", precedence).alias("segment_cd"))
     return (
         with_calendar(graded, calendar, "qtr_id")
         .groupBy("qtr_id", "program_id", "segment_cd")

@@ -62,7 +62,7 @@ def readiness_history(spark: SparkSession, data_dir: str, *, runs: Period = REPL
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long rows take to reach each fact table, to judge whether the restatement windows are wide enough."""
+    """How long rows take to reach each fact table, to see whether the restatement windows are wide enough."""
     return lateness.late_arrival_profile(Warehouse(spark, data_dir).facts())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.operators.joins import scatter
 from clickledger.schemas import LONG, conform, schema
 from clickledger.session import shuffle_partitions
 from clickledger.sources.folders import Folder
@@ -142,7 +143,7 @@ class DatedTable(StoredTable):
     def _write(self, rows: DataFrame) -> list[str]:
         # Equal ranges give a quiet date a single file and share a busy date among many tasks.
         tasks = shuffle_partitions(self.spark)
-        return super()._write(rows.repartitionByRange(tasks, self.partition_by, F.spark_partition_id()))
+        return super()._write(rows.repartitionByRange(tasks, self.partition_by, scatter(rows)))
 
 
 class KeyedTable:

@@ -16,7 +16,7 @@ from clickledger.functions.codes import (
 )
 from clickledger.functions.dates import week_start
 from clickledger.functions.measures import total
-from clickledger.operators.joins import stack
+from clickledger.operators.joins import scatter, stack
 from clickledger.operators.ranking import top_within
 from clickledger.plans.ranking import best_first, quarterly_totals
 from clickledger.plans.sellers import BusinessSellers
@@ -106,7 +106,8 @@ class BusinessSales(LiveTable):
 
     def plan(self, sales: DataFrame) -> DataFrame:
         affiliate = sales.where(is_affiliate_sale(self.rules) & F.col("trans_dt").isNotNull())
-        return affiliate.select(*GRAIN, *SALE_ID, "seller_id", "igmb", "irev")
+        kept = affiliate.select(*GRAIN, *SALE_ID, "seller_id", "igmb", "irev")
+        return kept.withColumn("_scatter", scatter(kept))
 
     def finish_batch(self, batch: DataFrame) -> DataFrame:
         # Joining here rather than in the stream lets every batch spread its own busiest sellers.

@@ -15,6 +15,7 @@ from clickledger.operators.intervals import depth_runs, merge_intervals
 from clickledger.operators.joins import SkewedKey, broadcast_if_small, expand_range, rows_in_mixed_groups, salted_join
 from clickledger.operators.ranking import rank_within, running_totals, top_within
 from clickledger.operators.similarity import similar_sets
+from clickledger.session import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -75,6 +76,12 @@ def test_salting_spreads_a_hot_or_null_key(spark, heavy):
     assert largest_task_share(facts.join(lookup, "key", "left")) > 0.5
 
 
+def test_salting_spreads_exact_copies_that_lie_in_one_file(spark):
+    copies = materialize(spark.range(0, 20_000, numPartitions=1).select(F.lit(5).alias("key")))
+    lookup = spark.range(9).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    assert largest_task_share(salted_join(copies.where("key > 0").select("key"), lookup, "key")) < 0.4
+
+
 def test_salted_joins_that_would_repeat_lookup_rows_are_refused(lopsided):
     with pytest.raises(ValueError, match="full"):
         salted_join(lopsided, lopsided, "group", "full")
