@@ -18,7 +18,7 @@ from clickledger.jobs.ranking import RankingRefresh, RankingStatus
 from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.queries.catalog import QUERIES
-from clickledger.rules import Rules
+from clickledger.rules import CORRECTED, LEGACY, Rules
 from clickledger.session import build_session
 from clickledger.sources.warehouse import CatalogWarehouse, Warehouse
 from clickledger.streaming.feeds import Feeds
@@ -43,8 +43,7 @@ def ranking(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dic
 def report_pack(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """Write each market's report from the tables that the weekly and ranking jobs have stored."""
     pack = ReportPack(warehouse, args.output, rules)
-    pack.publish(args.as_of)
-    return {"reports": pack.files.folders()}
+    return {"status": pack.publish(args.as_of), "reports": pack.files.folders()}
 
 
 def backfill(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
@@ -82,8 +81,9 @@ def stream(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict
 
 
 def query(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
-    """Run one query with its default arguments and write its result to a new Parquet folder."""
-    QUERIES[args.name](warehouse.spark, warehouse.location).write.parquet(args.output)
+    """Run one query and write its result to a new Parquet folder."""
+    overrides = {"as_of": args.as_of} if args.as_of else {}
+    QUERIES[args.name](warehouse.spark, warehouse.location, **overrides).write.parquet(args.output)
     return {"result": args.output}
 
 
@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--catalog", action="store_true", help="take --input as a catalog database")
     for job in (weekly, ranking, report_pack, absorb):
         commands[job].add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    for job in (weekly, backfill):
+    for job in (weekly, backfill, report_pack):
         commands[job].add_argument("--corrected", action="store_true", help="count without the legacy faults")
     commands[intake].add_argument("--extract", help="a folder of delimited sales")
     commands[stream].add_argument("table", choices=LIVE_TABLES)
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[stream].add_argument("--every", help="keep polling, as in '5 minutes'; default: stop when caught up")
     commands[stream].add_argument("--batch-bytes", type=int, help="the most to take from a feed in one batch")
     commands[query].add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
+    commands[query].add_argument("--as-of", type=date.fromisoformat, help="for the queries that take a run date")
     return parser
 
 
@@ -124,6 +125,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)
     warehouse = (CatalogWarehouse if args.catalog else Warehouse)(build_session(), args.input)
-    outcome = args.job(args, warehouse, Rules(corrected=args.corrected))
+    outcome = args.job(args, warehouse, CORRECTED if args.corrected else LEGACY)
     print(json.dumps(outcome, default=str))
     return _EXIT_CODES.get(outcome.get("status"), 0)

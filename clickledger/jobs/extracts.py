@@ -17,6 +17,8 @@ class MarketExtracts(StoredTable):
     def __init__(self, spark: SparkSession, path: str, columns: StructType, file_format: FileFormat = CSV):
         super().__init__(spark, path, schema(schema(market=TEXT), columns), "market", file_format)
 
-    def publish(self, rows: DataFrame, markets: DataFrame, only: Collection[str] | None = None) -> None:
+    def publish(
+        self, rows: DataFrame, markets: DataFrame, only: Collection[str] | None = None, progress: str | None = None
+    ) -> None:
         """Hand each market the rows of its programs. All earlier extracts are withdrawn in the same step."""
-        self.replace(per_market(rows, markets, only))
+        self.replace(per_market(rows, markets, only), progress)

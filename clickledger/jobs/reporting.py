@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from clickledger.jobs.ranking import RankingRefresh
-from clickledger.jobs.weekly import WeeklyRefresh
+from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.plans.market_report import MARKET_REPORT, market_report
 from clickledger.plans.reports import last_full_week
 from clickledger.plans.sketches import active_publishers, daily_publisher_sketches
@@ -18,20 +18,23 @@ from clickledger.sources.warehouse import Warehouse
 
 
 class ReportPack:
-    """Keeps ``report_pack``, a CSV file per market, beside the two refresh jobs' tables under ``output_dir``.
-
-    Its revenue and sale counts are only as true as the rules that the daily table was stored under.
-    """
+    """Keeps ``report_pack``, a CSV file per market, beside the two refresh jobs' tables under ``output_dir``."""
 
     def __init__(self, warehouse: Warehouse, output_dir: str, rules: Rules = LEGACY):
         self.warehouse = warehouse
         self.rules = rules
         self.weekly = WeeklyRefresh(warehouse, output_dir, rules)
         self.ranking = RankingRefresh(warehouse, output_dir, rules)
-        self.files = StoredTable(warehouse.spark, f"{output_dir}/report_pack", MARKET_REPORT, "market", CSV)
+        path = f"{output_dir}/{rules.table_name('report_pack')}"
+        self.files = StoredTable(warehouse.spark, path, MARKET_REPORT, "market", CSV)
+
+    def publish(self, as_of: date) -> WeeklyStatus:
+        """Replace the files with the report on the last full week before ``as_of``.
 
-    def publish(self, as_of: date) -> None:
-        """Replace the files with the report on the last full week before ``as_of``."""
+        They stay as they are unless the weekly run of that day has passed its gate and there is a ranking.
+        """
+        if not (self.weekly.has_published(as_of) and self.ranking.ranking.folders()):
+            return WeeklyStatus.NOT_READY
         report = market_report(
             self.weekly.publisher_daily.read(),
             self.weekly.b2c_daily.read(),
@@ -42,6 +45,7 @@ class ReportPack:
         )
         # A market's report has a few hundred lines, and its readers want them in one file and in order.
         self.files.replace(report.repartition("market").sortWithinPartitions("market", "line", "program_id", "rk"))
+        return WeeklyStatus.PUBLISHED
 
 
 class ActivePublishers:

@@ -57,6 +57,8 @@ def market_report(
     A market gets a 'leader' line for each leading publisher of its programs, idle ones too, an 'others' line per
     program for all remaining traffic, and a 'total' line that they add up to. A publisher that the ranking lists
     under several labels appears once, at its best rank.
+
+    Legacy tables hold neither true revenue nor true sale counts, so from them these and their rates stay empty.
     """
     key = ["program_id", "publisher_id"]
     listed = ranking.where(F.col("rk") <= rules.top_n).withColumnRenamed("igmb", "ranked_igmb").select(_LEADER)
@@ -76,6 +78,8 @@ def market_report(
         .groupingSets([["market", *_LEADER], ["market"]], "market", *_LEADER)
         .agg(line.alias("line"), *[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
     )
+    if not rules.corrected:
+        lines = lines.withColumns(dict.fromkeys(("trans", "irev"), F.lit(None)))
     return conform(lines.withColumns({"week_beg_dt": F.lit(week.first), **_rates()}), MARKET_REPORT)
 
 

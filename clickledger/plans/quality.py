@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.codes import has_sale_id, is_affiliate_sale, is_attributed, sale_key
 from clickledger.functions.dates import to_iso
-from clickledger.functions.measures import feed_igmb, tally, total
+from clickledger.functions.measures import feed_igmb, growth, tally, total
 from clickledger.operators.joins import SkewedKey, broadcast_if_small, rows_in_mixed_groups, scatter, stack
+from clickledger.plans.daily import DEVICES, device_totals
 from clickledger.plans.dimensions import with_calendar
+from clickledger.plans.sellers import BusinessSellers
 from clickledger.rules import LEGACY, Rules
 from clickledger.schemas import FACT_DATES, GRAIN, GRAND_TOTAL, SALE_ID, TOTAL
 
@@ -152,6 +154,31 @@ def pair_key_collisions(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
     )
 
 
+def legacy_rule_impact(sales: DataFrame, sellers: DataFrame, segments: DataFrame, rules: Rules = LEGACY) -> DataFrame:
+    """Per program and figure: its total under the legacy and the corrected rules, and the relative overstatement."""
+    affiliate = sales.where(is_affiliate_sale(rules))
+    days = device_totals(affiliate, GRAIN, rules)
+    values = affiliate.select("trans_dt", "program_id", "seller_id", "igmb")
+    business = BusinessSellers.of(sellers, segments, rules).pick(values)
+
+    def both_devices(name: str) -> Column:
+        return sum(F.zeroifnull(F.col(f"{name}_{device}").cast(TOTAL)) for device in DEVICES)
+
+    def figure(name: str, legacy: Column, corrected: Column) -> Column:
+        totals = total(legacy, GRAND_TOTAL).alias("legacy"), total(corrected, GRAND_TOTAL).alias("corrected")
+        return F.struct(F.lit(name).alias("figure"), *totals)
+
+    counts = figure("trans", both_devices("trans") + both_devices("any"), both_devices("trans"))
+    revenue = figure("irev", both_devices("igmb"), both_devices("irev"))
+    b2c_value = figure("b2c_igmb", F.col("igmb") * F.greatest("matches", F.lit(1)), F.col("igmb"))
+    per_program = [
+        days.groupBy("program_id").agg(F.array(counts, revenue).alias("figures")),
+        business.groupBy("program_id").agg(F.array(b2c_value).alias("figures")),
+    ]
+    compared = stack(per_program).select("program_id", F.inline("figures"))
+    return compared.withColumn("overstatement", growth(F.col("legacy"), F.col("corrected")))
+
+
 def performance_reconciliation(
     performance: DataFrame, sales: DataFrame, calendar: DataFrame, rules: Rules = LEGACY
 ) -> DataFrame:

@@ -39,6 +39,12 @@ def performance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.performance_reconciliation(tables.performance, tables.sales, tables.calendar)
 
 
+def legacy_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the legacy rules overstate each program's sales, revenue and business sales over the whole history."""
+    tables = Warehouse(spark, data_dir)
+    return quality.legacy_rule_impact(tables.sales, tables.sellers, tables.segments)
+
+
 def segment_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a seller has several business grades at once, and the sales that they multiply."""
     tables = Warehouse(spark, data_dir)

@@ -18,7 +18,7 @@ from clickledger.operators.joins import stack
 from clickledger.plans.daily import device_amounts_daily
 from clickledger.plans.ranking import publisher_ranking
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER, PREVIOUS_RUN
-from clickledger.rules import CORRECTED, Period
+from clickledger.rules import Period, Rules
 from clickledger.schemas import DAILY_PERFORMANCE, GRAIN, GRAND_TOTAL
 from clickledger.session import new_workspace, side_by_side
 from clickledger.sources.tables import StoredTable
@@ -144,8 +144,8 @@ def ranking_from_sales(spark: SparkSession, data_dir: str, *, quarter: Period =
 
 
 def market_report_pack(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The report that each market's managers receive, after both refresh jobs have run under the corrected rules."""
-    pack = ReportPack(Warehouse(spark, data_dir), new_workspace(spark, "report-pack"), CORRECTED)
+    """The report that each market's managers receive, after both refresh jobs have stored corrected figures."""
+    pack = ReportPack(Warehouse(spark, data_dir), new_workspace(spark, "report-pack"), Rules(corrected=True))
     side_by_side(spark, lambda: pack.weekly.run(as_of), lambda: pack.ranking.run(as_of))
     pack.publish(as_of)
     return pack.files.read()

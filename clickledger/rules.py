@@ -35,8 +35,9 @@ class Rules:
     * the daily publisher table carries merchandise value in its revenue columns;
     * a device's sale count is one too high whenever the other device class has a row;
     * overlapping segment rows multiply business sellers' amounts;
-    * a day with a null program or publisher gets one row per source instead of one row;
-    * a single fresh source is enough to release the weekly reports.
+    * a day with a null program or publisher gets one row per source instead of one row.
+
+    A single fresh source releases the weekly reports, unless ``strict_gate`` asks for all of them.
     """
 
     # Ages, in days before the run and inclusive, of the dates that a weekly run restates.
@@ -62,6 +63,11 @@ class Rules:
     ranking_markets: tuple[str, ...] | None = ("ES", "FR")
 
     corrected: bool = False
+    strict_gate: bool = False
+
+    def table_name(self, name: str) -> str:
+        """Corrected figures are stored apart from legacy ones, so that no table ever mixes the two."""
+        return f"{name}_corrected" if self.corrected else name
 
     def restated_periods(self, as_of: date) -> list[Period]:
         """The periods that the run of ``as_of`` rebuilds."""
@@ -72,4 +78,4 @@ class Rules:
 
 
 LEGACY = Rules()
-CORRECTED = Rules(corrected=True)
+CORRECTED = Rules(corrected=True, strict_gate=True)

@@ -21,7 +21,27 @@ _SETTINGS = {
 
 def build_session(name: str = "clickledger", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_SETTINGS | (settings or {})).getOrCreate()
+    apply_defaults(spark, single_machine_defaults(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core: on one machine Spark's 200 are mostly overhead, above all for streams."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
+
+
+def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those settings that the session leaves open, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return context.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickledger.rules import LEGACY, Rules
+from clickledger.session import apply_defaults, single_machine_defaults
 from clickledger.sources.tables import KeyedTable, StoredTable
 from clickledger.sources.warehouse import Warehouse
 from clickledger.streaming.feeds import Feeds
@@ -81,7 +82,7 @@ class LiveTable(ABC):
         stream = self.plan(*map(self.feeds.stream, self.sources))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(self.effect.output_mode).foreachBatch(self._apply).trigger(**trigger)
-        with _defaults(self.feeds.spark, _STATE_ON_DISK):
+        with _stream_defaults(self.feeds.spark):
             return writer.start(checkpointLocation=f"{self.path}/progress")
 
     def catch_up(self) -> None:
@@ -97,12 +98,10 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those settings that the session leaves open. A query copies them when it starts."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for the moment, settings that the session leaves open. A query copies them when it starts."""
     with _STARTING:
-        added = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in added:
-            spark.conf.set(key, settings[key])
+        added = apply_defaults(spark, _STATE_ON_DISK | single_machine_defaults(spark))
         try:
             yield
         finally:

@@ -32,6 +32,7 @@ def markets_of(folders):
 
 
 def test_a_week_from_backfill_to_report(run):
+    assert run("report-pack", "--as-of", "2025-05-12") == (WAITING, {"status": "not_ready", "reports": []})
     assert run("backfill") == (0, {"loaded_through": "2025-05-10"})
     code, weekly = run("weekly", "--as-of", "2025-05-12")
     assert (code, weekly["status"], markets_of(weekly["extracts"])) == (0, "published", ["ES", "FRITES"])

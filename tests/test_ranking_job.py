@@ -10,6 +10,7 @@ from clickledger import Rules
 from clickledger.jobs.ranking import RankingRefresh, RankingStatus
 from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.steps import Stopped
+from clickledger.jobs.weekly import WeeklyStatus
 from clickledger.queries.runs import market_report_pack, ranking_refresh_schedule
 from clickledger.rules import Period
 from tests.support import (
@@ -153,6 +154,20 @@ def test_the_report_lists_leaders_the_rest_and_their_total(warehouse, output):
     assert [line["rk"] for line in csv.DictReader(file.read_text().splitlines())] == ["1", "3", "", ""]
 
 
+def test_the_report_waits_for_both_jobs_and_shows_no_faulty_legacy_figures(warehouse, output):
+    pack = ReportPack(warehouse(performance=FEED, sale_transactions=[sale(trans_dt=SATURDAY)]), output)
+    pack.weekly.run(MONDAY)
+    assert pack.publish(MONDAY) is WeeklyStatus.NOT_READY
+    pack.ranking.run(MONDAY)
+    assert pack.publish(MONDAY) is WeeklyStatus.PUBLISHED
+
+    stalled = date(2025, 4, 14)
+    pack.weekly.run(stalled)
+    assert pack.publish(stalled) is WeeklyStatus.NOT_READY
+    total = pack.files.read().where("market = 'ES' AND line = 'total'")
+    assert rows_of(total, "week_beg_dt", "igmb", "irev", "trans") == [(date(2025, 3, 30), 10, None, None)]
+
+
 def test_report_totals_agree_with_the_raw_facts(spark, data_dir):
     totals = market_report_pack(spark, data_dir).where("line = 'total'")
     statement = """
