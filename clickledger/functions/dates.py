@@ -13,8 +13,13 @@ from clickledger.rules import Period
 ISO_DATE = "yyyy-MM-dd"
 
 
+def date_literal(day: date | None) -> Column:
+    """Unlike ``F.lit``, also right for placeholder dates before the year 1000, and a date even when null."""
+    return F.expr(f"DATE '{day}'" if day else "CAST(NULL AS DATE)")
+
+
 def during(column: str, period: Period) -> Column:
-    return F.col(column).between(period.first, period.last)
+    return F.col(column).between(date_literal(period.first), date_literal(period.last))
 
 
 def during_any(column: str, periods: Iterable[Period]) -> Column:

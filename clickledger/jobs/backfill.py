@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from clickledger.functions.dates import date_literal
 from clickledger.jobs.steps import StepListener, log_step
 from clickledger.operators.joins import stack
 from clickledger.plans.daily import publisher_daily_during
@@ -40,5 +41,5 @@ def _dates_after(warehouse: Warehouse, loaded_through: str | None) -> list[date]
     facts = warehouse.facts(*GATED_SOURCES)
     days = stack(rows.select(F.col(FACT_DATES[name]).alias("day")) for name, rows in facts.items()).dropna()
     if loaded_through:
-        days = days.where(F.col("day") > date.fromisoformat(loaded_through))
+        days = days.where(F.col("day") > date_literal(date.fromisoformat(loaded_through)))
     return sorted(row.day for row in days.distinct().collect())

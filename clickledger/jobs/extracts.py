@@ -15,7 +15,13 @@ class MarketExtracts(StoredTable):
     """One folder of files per market. All tasks write at once, so a large market is not left to one of them."""
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, file_format: FileFormat = CSV):
-        super().__init__(spark, path, schema(schema(market=TEXT), columns), "market", file_format)
+        if "market" not in columns.names:
+            columns = schema(schema(market=TEXT), columns)
+        super().__init__(spark, path, columns, "market", file_format)
+
+    def read(self) -> DataFrame:
+        # Folder names do not tell an empty name from null, and no market is null.
+        return super().read().fillna({"market": ""})
 
     def publish(
         self, rows: DataFrame, markets: DataFrame, only: Collection[str] | None = None, progress: str | None = None

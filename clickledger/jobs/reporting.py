@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
+from clickledger.jobs.extracts import MarketExtracts
 from clickledger.jobs.ranking import RankingRefresh
 from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.plans.market_report import MARKET_REPORT, market_report
@@ -12,7 +13,6 @@ from clickledger.plans.reports import last_full_week
 from clickledger.plans.sketches import active_publishers, daily_publisher_sketches
 from clickledger.rules import LEGACY, Rules
 from clickledger.schemas import DATE, INT, LONG, schema
-from clickledger.sources.formats import CSV
 from clickledger.sources.tables import StoredTable
 from clickledger.sources.warehouse import Warehouse
 
@@ -25,8 +25,7 @@ class ReportPack:
         self.rules = rules
         self.weekly = WeeklyRefresh(warehouse, output_dir, rules)
         self.ranking = RankingRefresh(warehouse, output_dir, rules)
-        path = f"{output_dir}/{rules.table_name('report_pack')}"
-        self.files = StoredTable(warehouse.spark, path, MARKET_REPORT, "market", CSV)
+        self.files = MarketExtracts(warehouse.spark, f"{output_dir}/{rules.table_name('report_pack')}", MARKET_REPORT)
 
     def publish(self, as_of: date) -> WeeklyStatus:
         """Replace the files with the report on the last full week before ``as_of``.

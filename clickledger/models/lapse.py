@@ -32,11 +32,10 @@ def predict_lapses(
     known by the end of ``active``. Later rows only fill in ``lapsed``, against which the risks are scored by the
     area under the ROC curve.
     """
-    known = [
-        rows.where(F.col("trans_dt") <= active.last)
-        for rows in (sales, earnings, clicks.withColumnRenamed("click_dt", "trans_dt"))
-    ]
     rehearsal_day = active.last - timedelta(horizon_days)
+    recent = during("trans_dt", Period(active.first - timedelta(horizon_days), active.last))
+    past_clicks = clicks.where(F.col("click_dt") <= active.last).withColumnRenamed("click_dt", "trans_dt")
+    known = [sales.where(recent), earnings.where(recent), past_clicks]
     snapshots = materialize(
         _snapshots(behaviour(*known, rules, "trans_dt"), [rehearsal_day, active.last], len(active.days()))
     )

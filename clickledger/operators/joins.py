@@ -28,15 +28,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 
     The small result of a large computation has to be materialized to pass.
     """
-    return F.broadcast(df) if _estimated_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's figure, which starts from the sizes of the input files and assumes that filters keep all rows."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _will_be_broadcast(df: DataFrame) -> bool:
-    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -57,7 +58,7 @@ class SkewedKey:
 
     Rows with such a value get a salt that spreads them over all tasks, and their lookup rows are repeated once per
     salt; all other rows move as in a plain join. The heavy values are found once, from a sample, and only if some
-    join is too large for a broadcast. They steer where rows go and never alter the result.
+    lookup is too large to broadcast. They steer where rows go and never alter the result.
     """
 
     def __init__(self, probed: DataFrame, name: str):
@@ -74,7 +75,7 @@ class SkewedKey:
         if how not in ("inner", "left"):
             raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
         conditions = [F.col(self.name) == F.col("_key")] + ([] if on is None else [on])
-        if not (_will_be_broadcast(lookup) or (how == "inner" and _will_be_broadcast(facts))):
+        if not _will_be_broadcast(lookup):
             facts, lookup = self._salted(facts, lookup)
             conditions.append(F.col(self.salt) == F.col("_copy"))
         return facts.join(lookup.withColumnRenamed(self.name, "_key"), conditions, how).drop("_key", "_copy")

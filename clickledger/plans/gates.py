@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.dates import within_lookback
+from clickledger.functions.dates import date_literal, within_lookback
 from clickledger.operators.joins import stack
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import FACT_DATES
@@ -73,7 +73,7 @@ def _is_fresh(lag: Column, rules: Rules) -> Column:
 
 def checkpoint_gate(latest: DataFrame, due_dt: date | None) -> DataFrame:
     """Add ``due``: the data has reached the checkpoint. Without a checkpoint any recent data is due."""
-    checkpoint = F.lit(due_dt).cast("date")
+    checkpoint = date_literal(due_dt)
     reached = F.col("max_dt") >= F.coalesce(checkpoint, "max_dt")
     return latest.withColumns({"due_dt": checkpoint, "due": F.coalesce(reached, F.lit(False))})
 

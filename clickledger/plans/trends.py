@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.codes import is_affiliate_sale, is_attributed, is_rejected_click, is_valid_click
 from clickledger.functions.measures import feed_igmb, tally, total
-from clickledger.operators.joins import stack
+from clickledger.operators.joins import salted_join, stack
 from clickledger.plans.dimensions import with_calendar
 from clickledger.rules import LEGACY, Rules
 from clickledger.schemas import GRAIN
@@ -60,24 +60,30 @@ def spend_without_sales(
 def click_spikes(
     clicks: DataFrame, min_rows: int = 20, factor: int = 5, prior_days: int = 28, rules: Rules = LEGACY
 ) -> DataFrame:
-    """Days with at least ``min_rows`` clicks and over ``factor`` times the publisher's recent daily mean."""
+    """Days with at least ``min_rows`` clicks and over ``factor`` times the publisher's recent daily mean.
+
+    Few publishers ever have such a busy day. A plain count finds them, and only theirs are looked at closely.
+    """
     day = ["publisher_id", "click_dt"]
-    dated = clicks.where(is_attributed(rules) & F.col("click_dt").isNotNull())
+    rows, reason = F.col("count"), F.col("reason_cd")
+    dated = clicks.where(is_attributed(rules) & F.col("click_dt").isNotNull()).select(*day, "reason_cd")
+    ever_busy = materialize(dated.groupBy(day).count().where(rows >= min_rows).select("publisher_id").distinct())
+
+    commonest_first = F.when(reason != rules.valid_reason, F.struct(-rows, reason))
     before = by_day("click_dt", "publisher_id").rangeBetween(-prior_days, -1)
-    spikes = (
-        dated.groupBy(day)
-        .agg(F.count("*").alias("click_rows"))
+    return (
+        salted_join(dated, ever_busy, "publisher_id")
+        .groupBy(*day, reason)
+        .count()
+        .groupBy(day)
+        .agg(
+            tally(rows).alias("click_rows"),
+            tally(F.when(is_rejected_click(rules), rows)).alias("rejected_rows"),
+            F.min_by(reason, commonest_first).alias("top_reason_cd"),
+        )
         .withColumn("prior_rows", F.zeroifnull(F.sum("click_rows").over(before)))
         .where((F.col("click_rows") >= min_rows) & (F.col("click_rows") * prior_days > F.col("prior_rows") * factor))
-    )
-
-    # Reasons are counted apart, over the rejected clicks alone, and compared only for the few days that stand out.
-    reasons = dated.where(is_rejected_click(rules)).groupBy(*day, "reason_cd").count()
-    commonest_first = F.when(F.col("reason_cd").isNotNull(), F.struct(-F.col("count"), "reason_cd"))
-    return (
-        spikes.join(reasons, day, "left")
-        .groupBy(spikes.columns)
-        .agg(tally("count").alias("rejected_rows"), F.min_by("reason_cd", commonest_first).alias("top_reason_cd"))
+        .select(*day, "click_rows", "prior_rows", "rejected_rows", "top_reason_cd")
     )
 
 

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.dates import during
+from clickledger.functions.dates import date_literal, during
 from clickledger.functions.measures import feed_igmb, tally, total
 from clickledger.jobs.backfill import backfill_publisher_daily
 from clickledger.jobs.ranking import RankingRefresh, RankingStatus
@@ -38,10 +38,6 @@ def _headline_figures(daily: DataFrame, *keys: str) -> DataFrame:
     return daily.groupBy(*keys).agg(*amounts, tally("click_all").alias("click_all"))
 
 
-def _day(value: date | None) -> Column:
-    return F.lit(value).cast("date")
-
-
 def weekly_refresh(spark: SparkSession, data_dir: str, *, runs: Sequence[date] = TWO_WEEKS) -> DataFrame:
     """The market extracts that successive runs of the weekly job leave behind, totalled per key."""
     job = _weekly_job(spark, data_dir)
@@ -59,7 +55,7 @@ def weekly_refresh_not_ready(
     for as_of in runs:
         ready = job.run(as_of).status is WeeklyStatus.PUBLISHED
         places = {"stored": job.publisher_daily.read(), "extract": job.extracts.read()}
-        columns = [_day(as_of).alias("as_of"), F.lit(ready).alias("ready")]
+        columns = [date_literal(as_of).alias("as_of"), F.lit(ready).alias("ready")]
         for place in places:
             here = F.col("place") == place
             columns += [
@@ -109,7 +105,7 @@ def ranking_refresh(
     job = RankingRefresh(Warehouse(spark, data_dir), new_workspace(spark, "ranking"))
     job.set_due_date(due_dt)
     job.run(as_of)
-    return job.extracts.read().withColumn("due_dt", _day(job.due_date()))
+    return job.extracts.read().withColumn("due_dt", date_literal(job.due_date()))
 
 
 def ranking_refresh_schedule(
@@ -124,10 +120,10 @@ def ranking_refresh_schedule(
         outcome = result.status if result.published else RankingStatus.NOT_DUE
         reports.append(
             job.ranking.read().agg(
-                _day(as_of).alias("as_of"),
-                _day(result.latest_dt).alias("latest_dt"),
+                date_literal(as_of).alias("as_of"),
+                date_literal(result.latest_dt).alias("latest_dt"),
                 F.lit(outcome.value).alias("outcome"),
-                _day(result.due_dt).alias("due_dt"),
+                date_literal(result.due_dt).alias("due_dt"),
                 F.max("end_dt").alias("end_dt"),
                 F.count_distinct("publisher_id").alias("publishers"),
             )

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.operators.joins import scatter
+from clickledger.operators.joins import estimated_bytes, scatter
 from clickledger.schemas import LONG, conform, schema
 from clickledger.session import shuffle_partitions
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import PARQUET, FileFormat
 
+SMALL_WRITE_BYTES = 16 * 1024 * 1024
+
 Commit = Callable[[], None]
 
 
@@ -141,9 +143,11 @@ class DatedTable(StoredTable):
         return chosen, sorted(set(version.folders) - set(chosen))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        # Equal ranges give a quiet date a single file and share a busy date among many tasks.
-        tasks = shuffle_partitions(self.spark)
-        return super()._write(rows.repartitionByRange(tasks, self.partition_by, scatter(rows)))
+        # Either way a quiet date gets one file and a busy one is shared among tasks. Rebalancing needs no sampling
+        # pass, but would leave all the files of a small write to a single task.
+        if estimated_bytes(rows) > SMALL_WRITE_BYTES:
+            return super()._write(rows.hint("rebalance", self.partition_by))
+        return super()._write(rows.repartitionByRange(shuffle_partitions(self.spark), self.partition_by, scatter(rows)))
 
 
 class KeyedTable:

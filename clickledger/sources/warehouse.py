@@ -1,6 +1,7 @@
 """The input tables, read with their declared schemas."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
 
@@ -8,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.schemas import FACT_DATES, INPUTS, conform
+from clickledger.sources.database import Database
+
+# How the tables that have no ``load_dt`` are cut into slices when they are read from a database.
+_SLICED_BY = {
+    "sellers": "user_id",
+    "seller_segments": "seller_id",
+    "publishers": "publisher_id",
+    "retail_calendar": "cal_dt",
+    "markets": "program_id",
+}
 
 
 @dataclass(frozen=True)
@@ -85,3 +96,20 @@ class CatalogWarehouse(Warehouse):
 
     def _scan(self, name: str) -> DataFrame:
         return conform(self.spark.table(f"{self.location}.{name}"), INPUTS[name])
+
+
+@dataclass(frozen=True, kw_only=True)
+class DatabaseWarehouse(Warehouse):
+    """The same tables in the schema ``location`` of a SQL database, each read in up to ``slices`` parts at once.
+
+    Where the database uses other names, ``relations`` gives a table's view or aliased subquery.
+    """
+
+    database: Database
+    relations: Mapping[str, str] = field(default_factory=dict)
+    slices: int = 8
+
+    def _scan(self, name: str) -> DataFrame:
+        relation = self.relations.get(name, f"{self.location}.{name}")
+        slice_by = _SLICED_BY.get(name, "load_dt")
+        return self.database.read(self.spark, relation, INPUTS[name], slice_by, self.slices)

@@ -12,11 +12,6 @@ from tests.support import earning, final_plan, rows_of
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-@pytest.fixture(autouse=True)
-def unabridged_plans(settings):
-    settings({"spark.sql.maxMetadataStringLength": "10000"})
-
-
 def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 

@@ -11,14 +11,16 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickledger.jobs.extracts import MarketExtracts
+from clickledger.plans.daily import publisher_daily_during
+from clickledger.rules import LEGACY
 from clickledger.schemas import DATE, EARNINGS, INT, LONG, TEXT, schema
 from clickledger.sources.database import Database
 from clickledger.sources.delimited import read_extract, write_extract
 from clickledger.sources.folders import Folder
 from clickledger.sources.tables import DatedTable, KeyedTable, StoredTable
-from clickledger.sources.warehouse import CatalogWarehouse, Warehouse
+from clickledger.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, Warehouse
 from tests.awkward import AWKWARD_NAMES
-from tests.support import DAY, earning, files_under, rows_of
+from tests.support import DAY, earning, files_under, final_plan, rows_of
 
 NOTES = schema(trans_dt=DATE, note=TEXT)
 MON, TUE, WED = (DAY + timedelta(n) for n in (2, 3, 4))
@@ -98,6 +100,15 @@ def test_a_busy_date_is_written_by_several_tasks(spark, output):
     assert len(table.read().inputFiles()) <= 21 + 8
 
 
+def test_a_large_write_shares_out_a_busy_date_too(spark, output, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    day = F.when(F.col("id") % 1000 == 0, TUE).otherwise(MON)
+    table = DatedTable(spark, output, NOTES)
+    table.replace(spark.range(2_000_000).select(day.alias("trans_dt"), F.col("id").cast("string").alias("note")))
+    assert len(table.read_dates([MON]).inputFiles()) >= 3
+    assert len(table.read_dates([TUE]).inputFiles()) == 1
+
+
 def test_upserts_keep_one_row_per_key_across_compactions(spark, output, notes):
     table = KeyedTable(spark, output, NOTES, ["trans_dt"], max_revisions=2)
     expected = {}
@@ -130,6 +141,14 @@ def test_csv_extracts_keep_every_character(spark, warehouse, output):
     assert [line[2:] for line in lines] == [[name or "", str(day or "")] for _, _, name, day in rows]
 
 
+def test_market_names_survive_being_folder_names(spark, warehouse, output):
+    names = ["", " FR", "007", "7", "_x", "a b/c=d%20", "null", "*[x]{y}"]
+    tables = warehouse(earnings=[earning()], markets=[{"market": name, "program_id": 1} for name in names])
+    extracts = MarketExtracts(spark, output, EARNINGS)
+    extracts.publish(tables.earnings, tables.markets)
+    assert rows_of(extracts.read(), "market") == [(name,) for name in sorted(names)]
+
+
 def test_publishing_withdraws_markets_that_have_no_rows_any_more(spark, warehouse, output):
     tables = warehouse(earnings=[earning(program_id=program) for program in (1, 4, 9, None)])
     extracts = MarketExtracts(spark, output, EARNINGS)
@@ -180,6 +199,23 @@ def test_database_slices_lose_and_double_nothing(spark, awkward_dir, database, s
     assert rows_of(rows) == rows_of(Warehouse(spark, awkward_dir).earnings)
 
 
+def test_reports_run_straight_off_a_database_that_has_its_own_names(spark, awkward_dir, database):
+    files = Warehouse(spark, awkward_dir)
+    files.clicks.toDF("CLICKED", "PRG", "PUB", "ID", "RSN", "LOADED").write.jdbc(database.url, "clk")
+    renamed = """(
+        SELECT clicked AS click_dt, prg AS program_id, pub AS publisher_id, id AS click_id, rsn AS reason_cd,
+               loaded AS load_dt
+        FROM clk
+    ) AS clicks"""
+    remote = DatabaseWarehouse(spark, "app", database=database, relations={"affiliate_clicks": renamed}).as_of(MON)
+
+    def report(tables):
+        return publisher_daily_during(LEGACY.restated_periods(MON), files.sales, tables.earnings, tables.clicks)
+
+    assert rows_of(report(remote)) == rows_of(report(files.as_of(MON)))
+    assert "*EqualTo(REASON_CD,0)" in final_plan(remote.clicks.where("reason_cd = 0"))
+
+
 def test_an_empty_database_table_can_be_read(spark, database):
     assert database.read(spark, "no_earnings", EARNINGS, "trans_dt").collect() == []
 
