@@ -5,6 +5,7 @@ not far enough along and it should be tried again later, and 1 if it failed.
 """
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -116,7 +117,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job is query and args.as_of and "as_of" not in inspect.signature(QUERIES[args.name]).parameters:
+        parser.error(f"{args.name} takes no --as-of")
     if args.job is None:
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")

@@ -20,6 +20,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -36,6 +36,10 @@ class Version(NamedTuple):
     progress: str | None
 
 
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"
+
+
 class StoredTable:
     """Rows under ``path``, optionally in one folder per value of ``partition_by``. It starts out empty."""
 
@@ -53,10 +57,14 @@ class StoredTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self._versions = Folder(spark, f"{path}/versions")
+        self._known: Version | None = None
 
     def version(self) -> Version:
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version(0, [], None)
+        # A stream adds a version with every batch, so they are listed only when someone else has added one.
+        if self._known is None or self._versions.has(_file_name(self._known.number + 1)):
+            names = self._versions.names()
+            self._known = Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version(0, [], None)
+        return self._known
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the files themselves."""
@@ -72,7 +80,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        return self._read(self.version().folders)
+        return self.read_folders(self.version().folders)
 
     def append(self, rows: DataFrame, progress: str | None = None) -> None:
         """Add rows, repeats included, without touching the stored ones."""
@@ -84,7 +92,8 @@ class StoredTable:
         base = self.version()
         self._publish(base, self._write(rows), progress)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the folders that a version names."""
         if not folders:
             nothing = self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns.names]).limit(0)
             return conform(nothing, self.columns)
@@ -106,7 +115,8 @@ class StoredTable:
 
     def _publish(self, base: Version, folders: list[str], progress: str | None) -> None:
         version = Version(base.number + 1, folders, base.progress if progress is None else progress)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(version._asdict()))
+        self._versions.create_text(_file_name(version.number), json.dumps(version._asdict()))
+        self._known = version
 
 
 class DatedTable(StoredTable):
@@ -117,7 +127,7 @@ class DatedTable(StoredTable):
 
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The rows of ``dates``; ``None`` stands for the undated rows."""
-        return self._read(self._split(self.version(), dates)[0])
+        return self.read_folders(self._split(self.version(), dates)[0])
 
     def delete_dates(self, dates: Collection[date | None]) -> None:
         base = self.version()
@@ -177,7 +187,9 @@ class KeyedTable:
         return self.revisions.version()
 
     def read(self) -> DataFrame:
-        return conform(self._merged(self.revisions.read()), self.columns)
+        folders = self.version().folders
+        rows = self.revisions.read_folders(folders)
+        return conform(self._merged(rows) if len(folders) > 1 else rows, self.columns)
 
     def upsert(self, rows: DataFrame, progress: str | None = None) -> None:
         """Insert or update the given rows, of which there must be one per key."""

@@ -139,16 +139,23 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Returns the number of rows that were compared."""
     cursor = duck(data_dir).execute(expand(statement))
     assert result.columns == [column[0] for column in cursor.description]
-    assert_same_rows(result.collect(), cursor.fetchall())
+    expected = cursor.fetchall()
+    assert_same_rows(result.collect(), expected)
+    return len(expected)
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(df: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(df).split("== Initial Plan ==")[0]
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -74,6 +74,13 @@ def test_a_query_writes_its_result(spark, run, output):
     assert rows_of(spark.read.parquet(output), "publisher_id", "spend") == [(7, 1)]
 
 
+def test_a_query_takes_a_run_date_only_if_it_has_a_use_for_one(spark, run, output):
+    with pytest.raises(SystemExit):
+        run("query", "source_profile", "--as-of", "2025-05-09")
+    run("query", "spend_daily", "--as-of", "2025-05-09")
+    assert spark.read.parquet(output).isEmpty()
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

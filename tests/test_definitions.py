@@ -7,7 +7,7 @@ import pytest
 
 from clickledger.queries.catalog import QUERIES
 from clickledger.queries.definitions import definition, has_definition
-from tests.support import CLUSTER_SETTINGS, assert_matches_sql, final_plan, sample_dir
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql, plan_of, sample_dir
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
@@ -23,8 +23,9 @@ def comparisons(request, spark, awkward_dir, empty_dir):
 
     def compare(name, data):
         result = QUERIES[name](like_a_cluster if data == "awkward" else spark, folders[data])
-        assert_matches_sql(result, definition(name), folders[data])
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", final_plan(result))
+        rows = assert_matches_sql(result, definition(name), folders[data])
+        assert rows or data == "empty"
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -38,6 +39,6 @@ def test_query_returns_what_its_sql_states(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED) - {"ranking_refresh_schedule"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
 def test_other_queries_make_nothing_of_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
