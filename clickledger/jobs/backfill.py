@@ -2,13 +2,13 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.dates import date_literal
 from clickledger.jobs.steps import StepListener, log_step
 from clickledger.operators.joins import stack
 from clickledger.plans.daily import publisher_daily_during
-from clickledger.plans.gates import GATED_SOURCES
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import FACT_DATES
 from clickledger.sources.tables import DatedTable
@@ -27,18 +27,18 @@ def backfill_publisher_daily(
     Each step replaces its own dates and saves the last of them as the table's progress, so a stopped load
     resumes where it left off and no date can be doubled.
     """
-    pending = _dates_after(warehouse, table.version().progress)
+    facts = warehouse.facts("sale_transactions", "earnings", "affiliate_clicks")
+    pending = _dates_after(facts, table.version().progress)
     for start in range(0, len(pending), dates_per_step):
         dates = pending[start : start + dates_per_step]
         period = Period(dates[0], dates[-1])
-        rows = publisher_daily_during([period], warehouse.sales, warehouse.earnings, warehouse.clicks, rules)
+        rows = publisher_daily_during([period], *facts.values(), rules)
         table.replace_dates(rows, dates, progress=period.last.isoformat())
         on_step("publisher_daily")
 
 
-def _dates_after(warehouse: Warehouse, loaded_through: str | None) -> list[date]:
+def _dates_after(facts: dict[str, DataFrame], loaded_through: str | None) -> list[date]:
     """The business dates that occur in the facts: one value per day, however many rows there are."""
-    facts = warehouse.facts(*GATED_SOURCES)
     days = stack(rows.select(F.col(FACT_DATES[name]).alias("day")) for name, rows in facts.items()).dropna()
     if loaded_through:
         days = days.where(F.col("day") > date_literal(date.fromisoformat(loaded_through)))

@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,9 @@ from clickledger.session import materialize
 
 log = logging.getLogger(__name__)
 
+# The list is kept by hand, so its misspellings grow with it. Only this many of the commonest labels are suggested.
+MAX_CLASSES = 100
+
 
 def classify_business_models(
     labels: DataFrame, sales: DataFrame, earnings: DataFrame, clicks: DataFrame, test_from: date, rules: Rules = LEGACY
@@ -59,10 +61,10 @@ def _features() -> Column:
 
 def _predict(publishers: DataFrame) -> DataFrame:
     training = publishers.where(F.col("role") == "train")
-    indexer = StringIndexer(inputCol="known_bm", outputCol="label").fit(training)
-    names = list(indexer.labelsArray[0])
-    if len(names) < 2:
-        return publishers.withColumn("predicted_bm", F.lit(names[0] if names else None).cast("string"))
-    model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(indexer.transform(training))
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_bm", labels=names)
-    return to_name.transform(model.transform(publishers))
+    commonest = training.groupBy("known_bm").count().orderBy(F.desc("count"), "known_bm").take(MAX_CLASSES)
+    classes = F.array(*[F.lit(row.known_bm) for row in commonest]).cast("array<string>")
+    if len(commonest) < 2:
+        return publishers.withColumn("predicted_bm", F.get(classes, 0))
+    examples = training.withColumn("label", F.array_position(classes, F.col("known_bm")) - 1).where("label >= 0")
+    model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(examples)
+    return model.transform(publishers).withColumn("predicted_bm", F.get(classes, F.col("prediction").cast("int")))

@@ -20,6 +20,8 @@ NICHE_WEIGHT = 0.3
 # Keeps a niche with very few links from overruling general popularity.
 NICHE_PRIOR = 2.0
 
+_FIXED_POINT = 2**16
+
 
 def recommend_sellers(
     sales: DataFrame, test_from: date, n: int = 10, iterations: int = 2, rules: Rules = LEGACY
@@ -73,16 +75,16 @@ class _Links:
     def seller_lists(self, niches: DataFrame) -> DataFrame:
         """The ``score`` of each niche's sellers, and under a null niche that of all sellers by popularity alone."""
         popularity = F.col("publishers") / self._link_count
-        weight = NICHE_WEIGHT / F.sqrt("known_sellers") / (F.col("niche_size") + NICHE_PRIOR)
         sizes = niches.groupBy("niche").agg(_exact_sum(F.sqrt("known_sellers")).alias("niche_size"))
-        members = salted_join(niches, sizes, "niche").select("publisher_id", "niche", weight.alias("weight"))
+        members = salted_join(niches, sizes, "niche").drop("known_sellers")
+        niche_share = _exact_sum(1 / F.sqrt("sellers")) / (F.col("niche_size") + NICHE_PRIOR)
         in_niche = (
             self._join(members, "publisher_id")
-            .groupBy("niche", "seller_id", "publishers")
-            .agg((_exact_sum(F.col("weight")) + popularity).alias("score"))
+            .groupBy("niche", "niche_size", "seller_id", "publishers")
+            .agg((NICHE_WEIGHT * niche_share + popularity).alias("score"))
         )
         overall = self.links.select("seller_id", popularity.alias("score")).distinct()
-        return stack([in_niche.drop("publishers"), overall])
+        return stack([in_niche.drop("niche_size", "publishers"), overall])
 
     def _join(self, lookup: DataFrame, key: str) -> DataFrame:
         return self._keys[key].join(self.links, lookup)
@@ -90,7 +92,7 @@ class _Links:
 
 def _exact_sum(value: Column) -> Column:
     """A sum that does not depend on the order of its terms, so that ties fall the same way in every run."""
-    return F.sum(value.cast("decimal(28,16)")).cast("double")
+    return F.sum((value * _FIXED_POINT).cast("long")) / _FIXED_POINT
 
 
 def _winners(votes: DataFrame, voter: str) -> DataFrame:

@@ -14,6 +14,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,9 +32,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core: on one machine Spark's 200 are mostly overhead, above all for streams."""
+    """Aim at one task per core, where Spark's own defaults give small data either hundreds of tasks or just one."""
+    if not is_single_machine(spark):
+        return {}
     cores = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
 
 
 def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:

@@ -31,16 +31,22 @@ class Warehouse:
     spark: SparkSession
     location: str
     loaded_by: date | None = None
+    _snapshot: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def as_of(self, day: date) -> Self:
-        """The warehouse as a run on ``day`` found it: fact rows loaded later are not there yet."""
+        """The warehouse as a run on ``day`` finds it: fact rows loaded later are not there yet.
+
+        A table's files are listed once, on first use, so all parts of the run see the same ones.
+        """
         return replace(self, loaded_by=day)
 
     def table(self, name: str) -> DataFrame:
-        rows = self._scan(name)
-        if self.loaded_by and name in FACT_DATES:
-            return rows.where(F.col("load_dt") <= self.loaded_by)
-        return rows
+        if self.loaded_by is None:
+            return self._scan(name)
+        if name not in self._snapshot:
+            rows = self._scan(name)
+            self._snapshot[name] = rows.where(F.col("load_dt") <= self.loaded_by) if name in FACT_DATES else rows
+        return self._snapshot[name]
 
     def facts(self, *names: str) -> dict[str, DataFrame]:
         """The named fact tables, or all four, by name."""

@@ -20,7 +20,7 @@ from clickledger.sources.folders import Folder
 from clickledger.sources.tables import DatedTable, KeyedTable, StoredTable
 from clickledger.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, Warehouse
 from tests.awkward import AWKWARD_NAMES
-from tests.support import DAY, earning, files_under, final_plan, rows_of
+from tests.support import DAY, earning, files_under, final_plan, rows_of, write_table
 
 NOTES = schema(trans_dt=DATE, note=TEXT)
 MON, TUE, WED = (DAY + timedelta(n) for n in (2, 3, 4))
@@ -225,6 +225,15 @@ def test_connection_settings_stay_out_of_logs():
     assert "hunter2" not in repr(Database("jdbc:any://host;password=hunter2", {"password": "hunter2"}))
 
 
+def test_a_run_keeps_to_the_files_that_it_first_found(spark, tmp_path):
+    tables = Warehouse(spark, str(tmp_path))
+    write_table(tmp_path / "earnings.parquet" / "first.parquet", "earnings", [earning()])
+    running = tables.as_of(MON)
+    assert running.earnings.count() == 1
+    write_table(tmp_path / "earnings.parquet" / "second.parquet", "earnings", [earning()])
+    assert (running.earnings.count(), tables.as_of(MON).earnings.count()) == (1, 2)
+
+
 def test_tables_can_come_from_the_catalog(spark, warehouse):
     files = warehouse(earnings=[earning(), earning(load_dt=WED)])
     files.earnings.select(*reversed(EARNINGS.names)).write.saveAsTable("default.earnings")
