@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
-from clickledger.jobs.backfill import backfill_publisher_daily
+from clickledger.jobs.backfill import backfill_b2c_daily, backfill_publisher_daily
 from clickledger.jobs.incremental import DailySpend, EarningsArchive, LabelRegister
 from clickledger.jobs.intake import load_sales_extract, validate_sales
 from clickledger.jobs.ranking import RankingRefresh, RankingStatus
@@ -21,6 +21,7 @@ from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.queries.catalog import QUERIES
 from clickledger.rules import CORRECTED, LEGACY, Rules
 from clickledger.session import build_session
+from clickledger.sources.tables import superseded_under
 from clickledger.sources.warehouse import CatalogWarehouse, Warehouse
 from clickledger.streaming.feeds import Feeds
 from clickledger.streaming.jobs import LIVE_TABLES
@@ -48,10 +49,11 @@ def report_pack(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) ->
 
 
 def backfill(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
-    """Load the whole history of the daily publisher table, or resume doing so."""
-    table = WeeklyRefresh(warehouse, args.output, rules).publisher_daily
-    backfill_publisher_daily(warehouse, table, rules)
-    return {"loaded_through": table.version().progress}
+    """Load the whole history of the two daily tables, or resume doing so."""
+    job = WeeklyRefresh(warehouse, args.output, rules)
+    backfill_b2c_daily(warehouse, job.b2c_daily, rules)
+    backfill_publisher_daily(warehouse, job.publisher_daily, rules)
+    return {"loaded_through": job.publisher_daily.version().progress}
 
 
 def absorb(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
@@ -90,9 +92,11 @@ def query(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickledger", description="Affiliate publisher reporting on Apache Spark.")
-    parser.set_defaults(job=None, catalog=False, corrected=False)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    parser.set_defaults(catalog=False, corrected=False)
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     subparsers.add_parser("list", help="Show the available queries.")
+    superseded = subparsers.add_parser("superseded", help="Show the folders that no stored table needs any more.")
+    superseded.add_argument("--output", required=True, help="the folder that holds the stored tables")
 
     commands = {}
     for job in (weekly, ranking, report_pack, backfill, absorb, intake, stream, query):
@@ -119,12 +123,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is query and args.as_of and "as_of" not in inspect.signature(QUERIES[args.name]).parameters:
+    if args.command == "query" and args.as_of and "as_of" not in inspect.signature(QUERIES[args.name]).parameters:
         parser.error(f"{args.name} takes no --as-of")
-    if args.job is None:
+    if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")
         return 0
+    if args.command == "superseded":
+        print(json.dumps({"superseded": superseded_under(build_session(), args.output)}))
+        return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)

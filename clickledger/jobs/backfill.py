@@ -1,5 +1,10 @@
-"""The first load of the daily publisher table, which weekly runs afterwards only patch."""
+"""The first load of the daily tables, which weekly runs afterwards only patch.
 
+The history is loaded in steps, oldest first. Each step replaces its own dates and saves the last of them as the
+table's progress, so a stopped load resumes where it left off and no date can be doubled.
+"""
+
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,37 +14,47 @@ from clickledger.functions.dates import date_literal
 from clickledger.jobs.steps import StepListener, log_step
 from clickledger.operators.joins import stack
 from clickledger.plans.daily import publisher_daily_during
+from clickledger.plans.sellers import b2c_daily_during
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import FACT_DATES
 from clickledger.sources.tables import DatedTable
 from clickledger.sources.warehouse import Warehouse
 
+DATES_PER_STEP = 183
+
 
 def backfill_publisher_daily(
     warehouse: Warehouse,
     table: DatedTable,
     rules: Rules = LEGACY,
-    dates_per_step: int = 183,
+    dates_per_step: int = DATES_PER_STEP,
     on_step: StepListener = log_step,
 ) -> None:
-    """Load every date that has facts into ``table``, oldest first.
-
-    Each step replaces its own dates and saves the last of them as the table's progress, so a stopped load
-    resumes where it left off and no date can be doubled.
-    """
     facts = warehouse.facts("sale_transactions", "earnings", "affiliate_clicks")
-    pending = _dates_after(facts, table.version().progress)
-    for start in range(0, len(pending), dates_per_step):
-        dates = pending[start : start + dates_per_step]
-        period = Period(dates[0], dates[-1])
-        rows = publisher_daily_during([period], *facts.values(), rules)
-        table.replace_dates(rows, dates, progress=period.last.isoformat())
+    for dates in _pending_steps(table, facts, dates_per_step):
+        rows = publisher_daily_during([Period(dates[0], dates[-1])], *facts.values(), rules)
+        table.replace_dates(rows, dates, progress=dates[-1].isoformat())
         on_step("publisher_daily")
 
 
-def _dates_after(facts: dict[str, DataFrame], loaded_through: str | None) -> list[date]:
-    """The business dates that occur in the facts: one value per day, however many rows there are."""
+def backfill_b2c_daily(
+    warehouse: Warehouse,
+    table: DatedTable,
+    rules: Rules = LEGACY,
+    dates_per_step: int = DATES_PER_STEP,
+    on_step: StepListener = log_step,
+) -> None:
+    sales = warehouse.sales
+    for dates in _pending_steps(table, {"sale_transactions": sales}, dates_per_step):
+        rows = b2c_daily_during([Period(dates[0], dates[-1])], sales, warehouse.sellers, warehouse.segments, rules)
+        table.replace_dates(rows, dates, progress=dates[-1].isoformat())
+        on_step("b2c_daily")
+
+
+def _pending_steps(table: DatedTable, facts: Mapping[str, DataFrame], size: int) -> Iterator[list[date]]:
+    """The business dates that are still to be loaded. There is one value per day, however many rows it has."""
     days = stack(rows.select(F.col(FACT_DATES[name]).alias("day")) for name, rows in facts.items()).dropna()
-    if loaded_through:
+    if loaded_through := table.version().progress:
         days = days.where(F.col("day") > date_literal(date.fromisoformat(loaded_through)))
-    return sorted(row.day for row in days.distinct().collect())
+    pending = sorted(row.day for row in days.distinct().collect())
+    return (pending[start : start + size] for start in range(0, len(pending), size))

@@ -64,3 +64,8 @@ def readiness_gate(spark: SparkSession, data_dir: str, *, as_of: date = GATE_DAY
     """How fresh the sources of the weekly reports were on ``as_of``, and whether the reports could go out."""
     sources = Warehouse(spark, data_dir).as_of(as_of).facts(*gates.GATED_SOURCES)
     return gates.readiness_gate(gates.source_freshness(sources, as_of))
+
+
+def readiness_gate_corrected(spark: SparkSession, data_dir: str, *, as_of: date = GATE_DAY) -> DataFrame:
+    """The gate with a single verdict, which needs every source to be fresh."""
+    return readiness_gate(spark, data_dir, as_of=as_of).drop("ready").withColumnRenamed("ready_strict", "ready")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.dates import date_literal, during
 from clickledger.functions.measures import feed_igmb, tally, total
-from clickledger.jobs.backfill import backfill_publisher_daily
+from clickledger.jobs.backfill import backfill_b2c_daily, backfill_publisher_daily
 from clickledger.jobs.ranking import RankingRefresh, RankingStatus
 from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.steps import Stopped, stop_after
@@ -97,6 +97,13 @@ def daily_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.publisher_daily.read()
 
 
+def b2c_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of the business-seller table, as its first load stores it."""
+    job = _weekly_job(spark, data_dir)
+    backfill_b2c_daily(job.warehouse, job.b2c_daily)
+    return job.b2c_daily.read()
+
+
 def ranking_refresh(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, due_dt: date = date(2025, 5, 3)
 ) -> DataFrame:

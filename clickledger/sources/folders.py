@@ -1,6 +1,7 @@
 """Small files and listings on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
-        if not self._fs.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return self._visible(self._entries())
+
+    def subfolders(self) -> list[str]:
+        return self._visible(entry for entry in self._entries() if entry.isDirectory())
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
@@ -41,5 +42,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _entries(self) -> Iterable:
+        return self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
+
+    @staticmethod
+    def _visible(entries: Iterable) -> list[str]:
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -75,7 +75,7 @@ class StoredTable:
         current = set(self.version().folders)
         in_use = {folder.partition("/")[0] for folder in current}
         unused = set(Folder(self.spark, f"{self.path}/data").names()) - in_use
-        replaced = {folder for write in in_use for folder in self._folders_of(write)} - current
+        replaced = {folder for write in in_use - current for folder in self._partitions_of(write)} - current
         return self._paths(sorted(unused | replaced))
 
     def read(self) -> DataFrame:
@@ -103,11 +103,9 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         self.file_format.save(conform(rows, self.columns), f"{self.path}/data/{write}", self.partition_by)
-        return self._folders_of(write)
+        return self._partitions_of(write) if self.partition_by else [write]
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
+    def _partitions_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names()]
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
@@ -204,3 +202,11 @@ class KeyedTable:
         values = [name for name in self.columns.names if name not in self.keys]
         merged = [(F.sum(name) if self.additive else F.max_by(name, "revision")).alias(name) for name in values]
         return revisions.groupBy(self.keys).agg(F.max("revision").alias("revision"), *merged)
+
+
+def superseded_under(spark: SparkSession, path: str) -> list[str]:
+    """``superseded_folders`` of all the tables at or below ``path``."""
+    names = Folder(spark, path).subfolders()
+    if "versions" in names:
+        return StoredTable(spark, path, schema()).superseded_folders()
+    return [folder for name in names for folder in superseded_under(spark, f"{path}/{name}")]

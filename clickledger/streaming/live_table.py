@@ -90,11 +90,14 @@ class LiveTable(ABC):
         self.start().awaitTermination()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.version().progress == str(batch_id):
+        last_stored = int(self.table.version().progress or -1)
+        if batch_id == last_stored + 1:
+            self._store(self.finish_batch(batch), progress=str(batch_id))
+        elif batch_id == last_stored:
             # Stored just before a stop. The batch must still run through, so that the query saves its state.
             batch.write.format("noop").mode("append").save()
         else:
-            self._store(self.finish_batch(batch), progress=str(batch_id))
+            raise RuntimeError(f"the table and the saved progress under {self.path} do not belong together")
 
 
 @contextmanager

@@ -1,11 +1,14 @@
 """What a scheduler sees: exit codes and one line of JSON."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
+from clickledger import Warehouse
 from clickledger.cli import WAITING, main
+from clickledger.jobs.weekly import WeeklyRefresh
 from clickledger.queries.catalog import QUERIES
 from tests.support import calendar, click, earning, feed_row, label, rows_of, sale, write_table
 
@@ -60,6 +63,19 @@ def test_loads(run):
     assert run("intake") == (0, {"clean_rows": 0, "quarantined_rows": 1})
 
 
+def test_tables_do_without_the_folders_listed_as_superseded(spark, run, output, tmp_path, capsys):
+    for _ in range(2):
+        run("weekly", "--as-of", "2025-05-12")
+    main(["superseded", "--output", output])
+    listed = json.loads(capsys.readouterr().out)["superseded"]
+    # There are no business sales, so neither run's folder for them is needed.
+    assert [folder.split("/")[-3] for folder in listed] == ["b2c_daily"] * 2 + ["daily_extracts", "publisher_daily"]
+
+    trimmed = str(tmp_path / "trimmed")
+    shutil.copytree(output, trimmed, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in listed])
+    assert rows_of(WeeklyRefresh(Warehouse(spark, ""), trimmed).extracts.read(), "market") == [("ES",), ("FRITES",)]
+
+
 def test_a_stream_takes_a_backlog_in_batches_and_picks_up_where_it_stopped(run, tmp_path):
     landing = tmp_path / "landing"
     for files in ([0], [1, 2]):

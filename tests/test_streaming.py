@@ -1,5 +1,6 @@
 """Live tables end up the same however their rows arrive and wherever the query is stopped."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from clickledger import Warehouse
 from clickledger.queries.definitions import definition
 from clickledger.streaming import jobs
 from clickledger.streaming.feeds import Feeds
-from tests.support import DAY, assert_matches_sql, click, feed_row, rows_of, sale
+from tests.support import DAY, assert_matches_sql, click, earning, feed_row, rows_of, sale
 
 UNIQUE_CLICKS_SQL = """
     SELECT DISTINCT click_dt, program_id, publisher_id, click_id FROM ${valid_clicks} WHERE click_dt IS NOT NULL
@@ -91,6 +92,16 @@ def test_a_sale_split_over_batches_counts_once(after_delivery):
     assert rows_of(table, "trans_desktop", "trans_mobile", "igmb_desktop") == [(1, 1, 6)]
 
 
+def test_a_table_without_its_saved_progress_is_not_counted_up_again(after_delivery, feeds, warehouse, output, tmp_path):
+    for _ in range(2):
+        after_delivery(jobs.SlidingSpend, earnings=[earning()])
+    shutil.copytree(f"{output}/table", tmp_path / "restored" / "table")
+    restored = jobs.SlidingSpend(feeds, warehouse(), str(tmp_path / "restored"))
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        restored.catch_up()
+    assert rows_of(restored.read(), "spend") == [(2,)] * 4
+
+
 def test_a_running_query_publishes_each_batch_and_leaves_the_session_as_it_was(spark, feeds, warehouse, output):
     tables = warehouse(affiliate_clicks=[click()])
     live = jobs.ClickCounts(feeds, tables, output)
