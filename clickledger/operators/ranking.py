@@ -40,8 +40,9 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Ordering, measur
 def _carried_between_ranges(ranges: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """For each piece of a group that spans several ranges, the group's sums before and outside that piece."""
     pieces = ranges.groupBy("_range", "_group").agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("_group").orderBy("_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = pieces.select(
         "_range",
         "_group",
