@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from clickledger.jobs.reporting import ActivePublishers
+from clickledger.plans import sketches
 from clickledger.plans.sketches import QUANTILES
 from clickledger.queries import loads, reports
 from tests.support import click, fetch, rows_of, sample_dir
@@ -96,3 +97,27 @@ def test_heavy_publishers(spark, data_dir):
             assert clicks >= 0.005 * program_clicks >= abs(row.approx_clicks - clicks)
             assert row.program_clicks == program_clicks
     assert not reported
+
+
+def test_heavy_publishers_stand_out_of_far_more_than_the_sketch_can_track(spark):
+    clicks = spark.range(400_000).selectExpr(
+        "1 AS program_id",
+        "CASE WHEN id % 100 = 0 THEN 1 WHEN id % 250 = 1 THEN 2 ELSE id + 10 END AS publisher_id",
+        "id AS click_id",
+        "0 AS reason_cd",
+    )
+    [heavy] = sketches.heavy_click_publishers(clicks).collect()
+    assert (heavy.publisher_id, heavy.program_clicks) == (1, 400_000)
+    assert abs(heavy.approx_clicks - 4000) <= 0.001 * 400_000
+
+
+def test_bounds_hold_for_a_group_far_larger_than_the_sketches(spark, warehouse):
+    n = 2_000_000
+    constants = ["DATE '2025-05-10' AS trans_dt", "1 AS program_id", "6 AS channel_id", "1 AS device_type_id"]
+    ids = ["id AS trans_id", "id AS item_id", "id % 50000 AS seller_id", "id % 3000 AS publisher_id"]
+    sales = spark.range(1, n + 1).selectExpr(*constants, *ids, "CAST(id AS DECIMAL(18, 2)) AS igmb")
+    calendar = warehouse().calendar
+
+    assert_estimates(sketches.approx_distinct_sales(sales, calendar).drop("qtr_id"), [(1, n, n, 50_000, 3000)], 2)
+    [row] = sketches.approx_sale_quantiles(sales, calendar).collect()
+    assert all(abs(int(row[name]) - share * n) <= 0.002 * n for name, share in QUANTILES.items())
