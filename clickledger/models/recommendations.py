@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.joins import SkewedKey, broadcast_if_small, expand_range, salted_join, stack
+from clickledger.operators.joins import SkewedKey, expand_range, salted_join, stack
 from clickledger.operators.ranking import running_totals, top_within
 from clickledger.plans.sellers import referred_sales
 from clickledger.rules import LEGACY, Rules
@@ -125,5 +125,5 @@ def _candidates(niches: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     )
     wanted = expand_range(materialize(heads), "first", "last", "entry").select("publisher_id", "entry")
     # The planner overlooks how much the ranges expand, and without the hint would broadcast them.
-    found = salted_join(wanted.hint("merge"), broadcast_if_small(entries), "entry")
+    found = SkewedKey(wanted, "entry", strategy="merge").join(wanted, entries)
     return found.groupBy("publisher_id", "seller_id").agg(F.max("score").alias("score"))

@@ -1,12 +1,15 @@
 """Iterative algorithms on edge lists. No step gathers a node's neighbours, so hubs of any size are safe."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.joins import SkewedKey, broadcast_if_small, salted_join, stack
-from clickledger.session import materialize
+from clickledger.session import materialize, side_by_side
 
-ITERATIONS_PER_CHECKPOINT = 10
+# Scores are stored this often, which bounds the work that a lost executor can undo.
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -59,19 +62,20 @@ def bipartite_page_rank(
     """
     edges = materialize(edges.select(*sides, "weight"))
     joined_edges = broadcast_if_small(edges)
-    keys = {side: SkewedKey(edges, side) for side in sides}
+    keys = {side: SkewedKey(edges, side, strategy="shuffle_hash") for side in sides}
     nodes = {side: edges.groupBy(side).agg(F.sum("weight").alias("weight")) for side in sides}
     even_share = 1 / max(stack(nodes.values()).count(), 1)
 
     def spread(senders: DataFrame, sender: str, receiver: str) -> DataFrame:
         offers = senders.select(sender, (F.col("score") / F.col("weight")).alias("offer"))
         score = (1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))
-        received = keys[sender].join(joined_edges, offers.hint("shuffle_hash")).groupBy(receiver)
+        received = keys[sender].join(joined_edges, offers).groupBy(receiver)
         return received.agg(F.sum("weight").alias("weight"), score.alias("score"))
 
     scores = {side: nodes[side].withColumn("score", F.lit(even_share)) for side in sides}
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = {side: materialize(frame) for side, frame in scores.items()}
+            stored = side_by_side(edges.sparkSession, *[partial(materialize, scores[side]) for side in sides])
+            scores = dict(zip(sides, stored, strict=True))
         scores = {receiver: spread(scores[sender], sender, receiver) for receiver, sender in (sides, sides[::-1])}
     return scores

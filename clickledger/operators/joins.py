@@ -36,7 +36,7 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _will_be_broadcast(df: DataFrame) -> bool:
+def _fits_broadcast_limit(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -58,11 +58,13 @@ class SkewedKey:
 
     Rows with such a value get a salt that spreads them over all tasks, and their lookup rows are repeated once per
     salt; all other rows move as in a plain join. The heavy values are found once, from a sample, and only if some
-    lookup is too large to broadcast. They steer where rows go and never alter the result.
+    lookup is too large to broadcast. They steer where rows go and never alter the result. ``strategy`` is the
+    hint for the joins that are salted.
     """
 
-    def __init__(self, probed: DataFrame, name: str):
+    def __init__(self, probed: DataFrame, name: str, strategy: str | None = None):
         self.name = name
+        self.strategy = strategy
         self.salt = f"_{name}_salt"
         self._probed = probed
         self._salts = shuffle_partitions(probed.sparkSession)
@@ -75,7 +77,9 @@ class SkewedKey:
         if how not in ("inner", "left"):
             raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
         conditions = [F.col(self.name) == F.col("_key")] + ([] if on is None else [on])
-        if not _will_be_broadcast(lookup):
+        if _fits_broadcast_limit(lookup):
+            lookup = F.broadcast(lookup)
+        else:
             facts, lookup = self._salted(facts, lookup)
             conditions.append(F.col(self.salt) == F.col("_copy"))
         return facts.join(lookup.withColumnRenamed(self.name, "_key"), conditions, how).drop("_key", "_copy")
@@ -87,7 +91,8 @@ class SkewedKey:
             spread = F.pmod(scatter(facts), F.lit(self._salts))
             facts = facts.withColumn(self.salt, F.when(is_hot | key.isNull(), spread).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))
-        return facts, lookup.withColumn("_copy", F.explode(copies))
+        lookup = lookup.withColumn("_copy", F.explode(copies))
+        return facts, lookup.hint(self.strategy) if self.strategy else lookup
 
     @cached_property
     def _hot_values(self) -> list:

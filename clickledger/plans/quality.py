@@ -126,7 +126,6 @@ def double_credited_sales(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
             total("igmb").alias("igmb"),
             F.min(F.struct("load_dt", "publisher_id", "igmb")).alias("first"),
         )
-        .where(F.col("publishers") >= 2)
         .select(
             *SALE_ID,
             "publishers",

@@ -44,7 +44,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. The query must run in update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them before the
-    shuffle. The current time is that of the batch, also when it is replayed, so a row is new if it has just one.
+    shuffle. The current time is that of the batch, also when it is replayed, so a new row has only one.
     """
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
@@ -87,7 +87,7 @@ class UniqueClicks(LiveTable):
 
 
 class BusinessSales(LiveTable):
-    """Business sellers' affiliate sales. The seller tables are read once each time the job starts."""
+    """Business sellers' affiliate sales. The seller tables are read once, for the first batch of each process."""
 
     sources = ("sale_transactions",)
     effect = Effect.APPEND
@@ -107,6 +107,7 @@ class BusinessSales(LiveTable):
     def plan(self, sales: DataFrame) -> DataFrame:
         affiliate = sales.where(is_affiliate_sale(self.rules) & F.col("trans_dt").isNotNull())
         kept = affiliate.select(*GRAIN, *SALE_ID, "seller_id", "igmb", "irev")
+        # A batch no longer knows its files, so exact copies are told apart here for its salted join.
         return kept.withColumn("_scatter", scatter(kept))
 
     def finish_batch(self, batch: DataFrame) -> DataFrame:
