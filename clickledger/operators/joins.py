@@ -1,5 +1,7 @@
 """Ways to combine frames that hold up under skew."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 from operator import and_
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from clickledger.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-HOT_KEYS = 32
+PIECES_PER_TASK = 4
 PROBE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 3
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,12 +57,12 @@ def scatter(rows: DataFrame) -> Column:
 
 
 class SkewedKey:
-    """A join key of which a few values, or null, may hold most of the rows of ``probed``.
+    """A join key of which some values, or null, may hold most of the rows of ``probed``.
 
-    Rows with such a value get a salt that spreads them over all tasks, and their lookup rows are repeated once per
-    salt; all other rows move as in a plain join. The heavy values are found once, from a sample, and only if some
-    lookup is too large to broadcast. They steer where rows go and never alter the result. ``strategy`` is the
-    hint for the joins that are salted.
+    A value with more than a *piece*, a fraction of a mean task's rows, gets salts in proportion to its share, and
+    its lookup rows are repeated once per salt; all other rows move as in a plain join. The heavy values are found
+    once, from a sample, and only if some lookup is too large to broadcast. They steer where rows go and never alter
+    the result. ``strategy`` is the hint for the joins that are salted.
     """
 
     def __init__(self, probed: DataFrame, name: str, strategy: str | None = None):
@@ -67,7 +70,7 @@ class SkewedKey:
         self.strategy = strategy
         self.salt = f"_{name}_salt"
         self._probed = probed
-        self._salts = shuffle_partitions(probed.sparkSession)
+        self._pieces = PIECES_PER_TASK * shuffle_partitions(probed.sparkSession)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner", on: Column | None = None) -> DataFrame:
         """An inner or left join on the key and on the further condition ``on``.
@@ -86,20 +89,31 @@ class SkewedKey:
 
     def _salted(self, facts: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
         key = F.col(self.name)
-        is_hot = key.isin(self._hot_values)
+        salts = F.when(key.isNull(), self._pieces)
+        for count, values in self._hot_values.items():
+            salts = salts.when(key.isin(values), count)
+        salts = salts.otherwise(1)
         if self.salt not in facts.columns:
-            spread = F.pmod(scatter(facts), F.lit(self._salts))
-            facts = facts.withColumn(self.salt, F.when(is_hot | key.isNull(), spread).otherwise(0))
-        copies = F.sequence(F.lit(0), F.when(is_hot, self._salts - 1).otherwise(0))
-        lookup = lookup.withColumn("_copy", F.explode(copies))
+            facts = facts.withColumn(self.salt, F.pmod(scatter(facts), salts))
+        lookup = lookup.where(key.isNotNull()).withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
         return facts, lookup.hint(self.strategy) if self.strategy else lookup
 
     @cached_property
-    def _hot_values(self) -> list:
-        """The heaviest values, but none with fewer rows than there are salts: its copies would outnumber them."""
-        counts = self._probed.select(self.name).sample(PROBE_FRACTION, seed=1).dropna().groupBy(self.name).count()
-        heavy = counts.where(F.col("count") >= self._salts * PROBE_FRACTION)
-        return [row[0] for row in heavy.orderBy(F.desc("count"), self.name).take(HOT_KEYS)]
+    def _hot_values(self) -> dict[int, list]:
+        """The values that exceed one piece, by their number of salts, which is rounded up to a power of two.
+
+        Fewer values than there are pieces can do so, which bounds the list without leaving any out. No value gets
+        more salts than it has rows.
+        """
+        sample = self._probed.select(self.name).sample(PROBE_FRACTION, seed=1).dropna()
+        counts = sample.rollup(self.name).count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+        heaviest = dict(counts.orderBy(F.desc("count"), self.name).take(self._pieces))
+        total, by_salts = heaviest.pop(None, 0), defaultdict(list)
+        for value, rows in heaviest.items():
+            pieces = math.ceil(min(rows / total * self._pieces, rows / PROBE_FRACTION))
+            if pieces > 1:
+                by_salts[1 << (pieces - 1).bit_length()].append(value)
+        return by_salts
 
 
 def salted_join(
