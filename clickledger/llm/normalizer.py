@@ -10,7 +10,9 @@ from clickledger.llm.arrays import ranges
 SPACE_MARK = "▁".encode()
 
 _SPACE = ord(" ")
-Rewrite = tuple[int, int, bytes]
+
+# For each start of a stretch of text, its end and what replaces it.
+Rewrites = dict[int, tuple[int, bytes]]
 
 
 class CharacterMap:
@@ -24,10 +26,10 @@ class CharacterMap:
         self._offsets = units >> 10 << ((units & 1 << 9) >> 6)
         self._replacements = compiled[4 + trie_bytes :]
 
-    def longest_matches(self, data: np.ndarray) -> list[Rewrite]:
-        """Start, end and replacement of the longest rule at each place that has one. All places walk together."""
+    def longest_matches(self, data: np.ndarray) -> Rewrites:
+        """The longest rule at each place that has one. All places walk down the trie together."""
         if not len(self._labels):
-            return []
+            return {}
         ends, leaves = np.zeros((2, len(data)), np.int64)
         starts = np.flatnonzero(data & 0xC0 != 0x80)
         nodes, depth, data = np.full(len(starts), self._offsets[0]), 0, np.append(data, 0)
@@ -39,7 +41,7 @@ class CharacterMap:
             ends[starts[is_rule]], leaves[starts[is_rule]] = starts[is_rule] + depth, self._values[nodes[is_rule]]
         starts = np.flatnonzero(ends)
         texts = [self._replacements[leaf : self._replacements.index(0, leaf)] for leaf in leaves[starts].tolist()]
-        return list(zip(starts.tolist(), ends[starts].tolist(), texts, strict=True))
+        return dict(zip(starts.tolist(), zip(ends[starts].tolist(), texts, strict=True), strict=True))
 
 
 class Normalizer:
@@ -56,50 +58,67 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, with plain spaces, and the offset in ``text`` of each of its bytes and of its end."""
-        data, origins = self._rewritten(text)
+        rewrites = self._rewrites(text)
+        first = _after_leading_spaces(text, rewrites) if self._squeezes else 0
+        if first == len(text):
+            return b"", np.zeros(1, np.int32)
+        data, origins = _rewritten(text, rewrites)
         if self._squeezes:
             is_space = data == _SPACE
-            stays = ~(is_space & np.append(True, is_space[:-1]))
+            stays = ~(is_space & np.append(True, is_space)[:-1])
             data, origins = data[stays], origins[np.append(stays, True)]
-        if not text or self._squeezes and not len(data):
-            return b"", np.zeros(1, np.int32)
 
         normal = data.tobytes()
         if self._escapes and SPACE_MARK in normal:
             marks = np.array([mark.start() for mark in re.finditer(SPACE_MARK, normal)])
             normal, origins = normal.replace(SPACE_MARK, b" "), np.delete(origins, [marks + 1, marks + 2])
         if self._adds_space and not self._space_goes_last:
-            normal, origins = b" " + normal, np.concatenate([origins[:1], origins])
+            normal, origins = b" " + normal, np.append(np.int32(first), origins)
         if self._squeezes:
             normal = normal.rstrip(b" ")
             origins = origins[: len(normal) + 1]
         if self._adds_space and self._space_goes_last:
-            normal, origins = normal + b" ", np.concatenate([origins, origins[-1:]])
+            normal, origins = normal + b" ", np.append(origins, origins[-1])
         return normal, origins
 
-    def _rewritten(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def _rewrites(self, text: bytes) -> Rewrites:
         """From left to right, the longest rule at each place applies, unless a user-defined symbol starts there."""
-        data = np.frombuffer(text, np.uint8)
-        origins = np.arange(len(text) + 1, dtype=np.int32)
-        inside = np.flatnonzero(data & 0xC0 == 0x80)
-        for _ in range(3):
-            origins[inside] = origins.take(inside - 1, mode="clip")
-
-        matches = self._rules.longest_matches(data)
+        matches = self._rules.longest_matches(np.frombuffer(text, np.uint8))
         if self._protected:
-            symbols = [(*match.span(1), match[1]) for match in self._protected.finditer(text)]
-            matches = sorted(symbols + matches, key=lambda match: match[0])
-        if not matches:
-            return data, origins
-
-        parts, starts, done = [], [], 0
-        for start, end, replacement in matches:
+            matches |= {symbol.start(): (symbol.end(1), symbol[1]) for symbol in self._protected.finditer(text)}
+        applied, done = {}, 0
+        for start in sorted(matches):
             if start >= done:
-                parts += [text[done:start], replacement]
-                starts += [done, start]
-                done = end
-        parts.append(text[done:])
-        starts, lengths = np.array([*starts, done]), np.array([len(part) for part in parts])
-        is_replacement = np.repeat(np.arange(len(parts)) % 2 == 1, lengths)
-        sources = np.where(is_replacement, np.repeat(starts, lengths), ranges(starts, lengths))
-        return np.frombuffer(b"".join(parts), np.uint8), origins[np.append(sources, len(text))]
+                done, _ = applied[start] = matches[start]
+        return applied
+
+
+def _after_leading_spaces(text: bytes, rewrites: Rewrites) -> int:
+    place = 0
+    while True:
+        end, replacement = rewrites.get(place, (place + 1, text[place : place + 1]))
+        if replacement != b" ":
+            return place
+        place = end
+
+
+def _rewritten(text: bytes, rewrites: Rewrites) -> tuple[np.ndarray, np.ndarray]:
+    """The new bytes and their origins: the start of the character, or of the stretch, that each one stands for."""
+    data = np.frombuffer(text, np.uint8)
+    origins = np.arange(len(text) + 1, dtype=np.int32)
+    inside = np.flatnonzero(data & 0xC0 == 0x80)
+    for _ in range(3):
+        origins[inside] = origins.take(inside - 1, mode="clip")
+    if not rewrites:
+        return data, origins
+
+    parts, starts, done = [], [], 0
+    for start, (end, replacement) in rewrites.items():
+        parts += [text[done:start], replacement]
+        starts += [done, start]
+        done = end
+    parts.append(text[done:])
+    starts, lengths = np.array([*starts, done]), np.array([len(part) for part in parts])
+    is_replacement = np.repeat(np.arange(len(parts)) % 2 == 1, lengths)
+    sources = np.where(is_replacement, np.repeat(starts, lengths), ranges(starts, lengths))
+    return np.frombuffer(b"".join(parts), np.uint8), origins[np.append(sources, len(text))]
