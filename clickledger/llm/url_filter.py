@@ -87,7 +87,7 @@ class UrlRules:
             for host, path in zip(hosts, paths, strict=True)
         ]
         blocks = self._probe(shards, {key for own in candidates for key in own}, "blocks")
-        rules = [max(filter(blocks.__contains__, own), key=len, default=None) for own in candidates]
+        rules = [max(filter(blocks.__contains__, own), key=_characters, default=None) for own in candidates]
         return {"rule": rules, "verdict": [rule and (BLOCK if blocks[rule] else ALLOW) for rule in rules]}
 
     def _domains(self, host: bytes) -> list[bytes]:
@@ -111,6 +111,10 @@ class UrlRules:
         return found
 
 
+def _characters(rule: bytes) -> int:
+    return len(rule.decode())
+
+
 def _entry(key: Column, blocks: Column, path_length: Column) -> Column:
     return F.struct(key.cast("binary").alias("key"), blocks.alias("blocks"), path_length.alias("path_length"))
 
