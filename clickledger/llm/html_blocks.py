@@ -18,7 +18,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # A start tag on the left ends an element on the right that was left open.
-ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS_OPEN = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -130,5 +137,6 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
 def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden = is_hidden or _HIDING_STYLE.search(values.get("style", ""))
     return frozenset(part.lower() for part in _NAME_PART.findall(names)), bool(is_hidden)

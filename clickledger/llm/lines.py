@@ -53,7 +53,8 @@ class LineIndex:
         repeated, single = counted.agg(F.count_if(F.col("documents") > 1), F.count_if(F.col("documents") == 1)).first()
         shards = repeated // shard_keys + 1
         entries = counted.where("documents > 1").withColumn("shard", F.pmod("key", F.lit(shards)))
-        return cls(materialize(map_groups(entries, ["shard"], [], _build_shard, _SHARDS)), shards, min_length, shard_keys, single)
+        stored = materialize(map_groups(entries, ["shard"], [], _build_shard, _SHARDS))
+        return cls(stored, shards, min_length, shard_keys, single)
 
     def drop_repeats(self, docs: DataFrame, min_documents: int = 3, max_mapped_bytes: int = 1 << 30) -> DataFrame:
         """Take the lines whose key is in ``min_documents`` documents out of all but the one with the largest id.
@@ -101,7 +102,8 @@ def without_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents:
     """``docs`` with its repeated lines dropped from ``text``, and every other column untouched."""
     rows = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
     cleaned = LineIndex.build(docs, min_length).drop_repeats(rows, min_documents)
-    return cleaned.select([F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+    restored = {name: F.col("others")[name].alias(name) for name in docs.columns} | {"text": F.col("text")}
+    return cleaned.select(*restored.values())
 
 
 class _Lines:
@@ -124,7 +126,7 @@ class _Lines:
         stays = np.ones(self._offsets[-1], bool)
         stays[self.long_enough[is_lost]] = False
         bounds = pairwise(self._offsets.tolist())
-        texts = [b"\n".join(compress(own, stays[first:end])) for own, (first, end) in zip(self._lines, bounds, strict=True)]
+        texts = [b"\n".join(compress(own, stays[a:b])) for own, (a, b) in zip(self._lines, bounds, strict=True)]
         return {
             "text": pa.array(texts, pa.binary()).view(pa.string()),
             "n_lines": np.diff(self._offsets),

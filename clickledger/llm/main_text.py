@@ -150,7 +150,8 @@ def _settings(page: Page) -> dict[Element, _Setting]:
     wrappers, settings = _wrappers(page), {None: _Setting()}
     for element in page.elements:
         outer, tag, names = settings[element.parent], element.tag, element.names
-        is_page_header = (tag == "header" or "header" in names) and not (outer.article or outer.main or names & CONTENT_NAMES)
+        heads_content = outer.article or outer.main or not names.isdisjoint(CONTENT_NAMES)
+        is_page_header = (tag == "header" or "header" in names) and not heads_content
         seems_furniture = tag == "form" or is_page_header or not names.isdisjoint(FURNITURE_NAMES)
         is_code = element.box is not None and element.box.tag == "pre"
         settings[element] = _Setting(
@@ -175,7 +176,8 @@ def _wrappers(page: Page) -> set[Element]:
         characters[element.parent] += characters[element]
         if element.tag == "h1" or element in holds_heading:
             holds_heading.add(element.parent)
-        if element.tag in ("html", "body", "main") or element.tag == "article" and element in holds_heading or element in holds_main:
+        is_main = element.tag in ("html", "body", "main") or element.tag == "article" and element in holds_heading
+        if is_main or element in holds_main:
             holds_main.update((element, element.parent))
     large = {element for element in holds_heading - {None} if characters[element] * 2 >= characters[None]}
     return holds_main | {element for element in large if element.tag != "header"}

@@ -32,7 +32,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     share an id and a source are one document with all their words. Rows without an id and other columns are ignored.
     """
     words = F.zeroifnull(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)))
-    documents = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id", F.col("source").cast("string").alias("source"))
+    source = F.col("source").cast("string").alias("source")
+    documents = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id", source)
     return materialize(documents.agg(F.sum(words).alias("size")))
 
 

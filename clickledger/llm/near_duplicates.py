@@ -36,7 +36,8 @@ SHINGLES_PER_SEAT = 128
 
 _SKETCHES = pa.schema({"n_shingles": pa.int64(), "fingerprint": pa.string(), "tokens": pa.binary()})
 _COMPARED = pa.schema(
-    dict.fromkeys(["group", "pivot", "doc_id", "size"], pa.int64()) | {"is_stray": pa.bool_(), "difference": pa.binary()}
+    dict.fromkeys(["group", "pivot", "doc_id", "size"], pa.int64())
+    | {"is_stray": pa.bool_(), "difference": pa.binary()}
 )
 _LINKS = pa.schema({"doc_id": pa.int64(), "partner": pa.int64()})
 

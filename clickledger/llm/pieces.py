@@ -49,7 +49,9 @@ class PieceModel:
         has its span. A null text counts as empty, and texts of any length are encoded whole. ``round_trip`` also
         adds ``decoded``, what the ids decode to, in the same pass.
         """
-        columns = dict.fromkeys(["ids", "offsets"], pa.list_(pa.int32())) | ({"decoded": pa.string()} if round_trip else {})
+        columns = dict.fromkeys(["ids", "offsets"], pa.list_(pa.int32()))
+        if round_trip:
+            columns["decoded"] = pa.string()
         return with_computed(docs, partial(self._encode, begin, end, round_trip), pa.schema(columns), text)
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
@@ -92,7 +94,8 @@ class Codec:
         ids = np.concatenate([self._segmenter.encode_as_numpy(stretch) for stretch in stretches])
         widths = self._widths[ids]
         if self._segmenter.unk_id() in ids:
-            widths = [len(self._spelling(piece)) for part in stretches for piece in self._segmenter.encode_as_pieces(part)]
+            pieces = [piece for stretch in stretches for piece in self._segmenter.encode_as_pieces(stretch)]
+            widths = [len(self._spelling(piece)) for piece in pieces]
         offsets = origins[offsets_of(widths)]
         if begin:
             ids, offsets = np.append(self._decoder.bos_id(), ids), np.append(offsets[0], offsets)

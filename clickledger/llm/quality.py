@@ -89,7 +89,8 @@ class QualityRules:
         words = F.col("n_words")
         failed = (words < self.min_words) | (F.col("n_repeat_words") * 100 > words * self.max_repeat_percent)
         measured = with_computed(docs, partial(_measure, self.model), _MEASURES, "text")
-        return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= self.min_log_ratio)})
+        resembles_trusted = F.col("log_ratio") >= self.min_log_ratio
+        return measured.withColumns({"base_failed": failed, "kept": ~failed & resembles_trusted})
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that pass, with their own columns untouched."""

@@ -24,7 +24,12 @@ from clickledger.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

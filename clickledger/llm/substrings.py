@@ -42,7 +42,8 @@ _PASSAGES = pa.schema(
 )
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN)}
+    {"doc_id": pa.int64(), "text": pa.string()}
+    | {"n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(_SPAN)}
 )
 
 

@@ -51,7 +51,8 @@ class Vocabulary:
             return cls.of(model["vocab"], model.get("continuing_subword_prefix") or "##")
         if path.suffix != ".model":
             return cls.of(path.read_text("utf-8").split("\n"))
-        pieces = {entry.piece for entry in ModelProto.FromString(path.read_bytes()).pieces if entry.type == entry.NORMAL}
+        entries = ModelProto.FromString(path.read_bytes()).pieces
+        pieces = {entry.piece for entry in entries if entry.type == entry.NORMAL}
         inner = frozenset(piece for piece in pieces if "▁" not in piece)
         marked = {piece[1:] for piece in pieces if piece.rfind("▁") == 0}
         return cls(frozenset(marked | {piece for piece in inner if len(piece) == 1}), inner)

@@ -48,7 +48,8 @@ class UrlRules:
         one that is given with both verdicts blocks. Every executor keeps the arrays on disk, up to ``max_bytes``.
         """
         host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-        valid = rules.where((host != "") & ~host.contains("/") & path.rlike(r"^(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK))
+        is_address = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+        valid = rules.where(is_address & F.col("verdict").isin(ALLOW, BLOCK))
         for_rule = _entry(F.concat(host, path), F.col("verdict") == BLOCK, F.lit(None))
         both = valid.select(F.inline(F.array(for_rule, _entry(host, F.lit(None), F.octet_length(path)))))
         lengths = F.sort_array(F.collect_set("path_length"), asc=False).alias("path_lengths")
@@ -103,7 +104,8 @@ class UrlRules:
         homes = digests % self.shards
         for shard in shards.keys() & set(homes.tolist()):
             arrays, asking = shards[shard], np.flatnonzero(homes == shard)
-            first, end = (np.searchsorted(arrays["digest"].to_numpy(), digests[asking], side) for side in ("left", "right"))
+            stored = arrays["digest"].to_numpy()
+            first, end = (np.searchsorted(stored, digests[asking], side) for side in ("left", "right"))
             asked, slots = keys.take(np.repeat(asking, end - first)), ranges(first, end - first)
             is_same = pc.equal(asked, arrays["key"].take(slots))
             values = arrays[column].take(slots).filter(is_same)

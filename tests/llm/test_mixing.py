@@ -23,7 +23,8 @@ def number(value):
 
 
 def test_every_source_of_the_sample_reaches_its_target_to_the_word(spark, sample):
-    sizes = {doc_id: (source, len(words_of(text))) for doc_id, source, text in sample_rows("documents", "doc_id", "source", "text")}
+    docs = sample_rows("documents", "doc_id", "source", "text")
+    sizes = {doc_id: (source, len(words_of(text))) for doc_id, source, text in docs}
     totals, taken = Counter(), Counter()
     for source, size in sizes.values():
         totals[source] += size
@@ -74,7 +75,8 @@ def test_the_tree_divides_quotas_exactly_and_as_unevenly_as_a_shuffle_would(spar
 
 @pytest.mark.parametrize("size", [1, 2, 997])
 def test_the_permutation_is_a_bijection_that_forgets_the_order(spark, size):
-    places = [row[1] for row in rows_of(spark.range(size).withColumn("to", mixing.permuted(F.col("id"), number(size), number(3))))]
+    moved = spark.range(size).withColumn("to", mixing.permuted(F.col("id"), number(size), number(3)))
+    places = [place for _, place in rows_of(moved)]
     assert sorted(places) == list(range(size))
     assert size < 10 or abs(np.corrcoef(places, range(size))[0, 1]) < 0.15
 
@@ -98,7 +100,8 @@ def test_shards_are_even_disjoint_and_independent_of_the_input_order(spark, as_o
 
 
 def test_whole_documents_with_odd_rows_and_clashing_columns(spark):
-    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(50, "twice told", "a")] * 2 + [(None, "no id", "a")]
+    rows = [(doc_id, text, None) for doc_id, text in enumerate(ODD_TEXTS)]
+    rows += [(50, "twice told", "a")] * 2 + [(None, "no id", "a")]
     docs = spark.createDataFrame(rows, COLUMNS).withColumns(dict.fromkeys(["size", "shard", "row"], F.lit("mine")))
     sizes = mixing.document_sizes(docs)
     assert rows_of(sizes, "doc_id", "size") == [*enumerate(len(words_of(text)) for text in ODD_TEXTS), (50, 4)]

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, prose, sample_rows
 from tests.support import assert_same_rows
 
 # Characters that rules join, split, drop or turn into spaces, and some that have no piece.
-TRICKY = [*" \t\n\x00\x07▁\u00a0\u200b\u3000ﬁ①½㍿™Ａｶﾞ¨\u0301\u0323eAéİ한\u1112\u1161\u11ab🦠", "  ", " the", "word " * 45, "<ﬁ>"]
+TRICKY = [*" \t\n\x00\x07▁\u00a0\u200b\u3000ﬁ①½㍿™Ａｶﾞ¨\u0301\u0323eAéİ한\u1112\u1161\u11ab🦠"]
+TRICKY += ["  ", " the", "word " * 45, "<ﬁ>"]
+VARIANTS = ["as stored", "case folding", "no prefix", "space last", "own symbol", "no byte pieces"]
 
 
 @cache
@@ -26,7 +28,8 @@ def variant(name):
     model = ModelProto.FromString(piece_model_path().read_bytes())
     if name != "as stored":
         rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf" if name == "case folding" else "nmt_nfkc")
-        model.normalizer_spec.precompiled_charsmap = NormalizerSpec.FromString(rules.serialized_normalizer_spec()).precompiled_charsmap
+        compiled = NormalizerSpec.FromString(rules.serialized_normalizer_spec())
+        model.normalizer_spec.precompiled_charsmap = compiled.precompiled_charsmap
         model.normalizer_spec.remove_extra_whitespaces = name != "case folding"
         model.normalizer_spec.add_dummy_prefix = name != "no prefix"
         model.trainer_spec.treat_whitespace_as_suffix = name == "space last"
@@ -38,7 +41,7 @@ def variant(name):
     return Codec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
-@pytest.mark.parametrize("name", ["as stored", "case folding", "no prefix", "space last", "own symbol", "no byte pieces"])
+@pytest.mark.parametrize("name", VARIANTS)
 @settings(deadline=None, max_examples=250)
 @given(text=st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(max_size=20))
 @example(text="  ﬁn\u0301al  ½ <ﬁ> ▁ ")
@@ -55,7 +58,8 @@ def test_the_sample(spark, sample):
     library, expected = variant("as stored")[1], []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         ids = library.encode(text, add_eos=True)
-        expected.append((doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids)), len(text.encode())))
+        digests = digest(" ".join(map(str, ids))), digest(library.decode(ids))
+        expected.append((doc_id, len(ids), *digests, len(text.encode())))
     assert_same_rows(piece_round_trip(spark, sample).collect(), expected)
 
 

@@ -38,7 +38,8 @@ def pairs(rows):
 
 
 def test_every_stage_takes_effect_on_the_sample(spark, sample):
-    good, trimmed, distinct, mixed, encoded = stage_by_stage(spark, queries.read_table(spark, sample, "documents"), sample)
+    docs = queries.read_table(spark, sample, "documents")
+    good, trimmed, distinct, mixed, encoded = stage_by_stage(spark, docs, sample)
 
     texts, labels = dict(sample_rows("documents", "doc_id", "text")), dict(sample_rows("labels", "doc_id", "quality"))
     clean = {doc_id for doc_id, quality in labels.items() if quality and not quality_measures(texts[doc_id])[-1]}
@@ -69,7 +70,7 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_any_stage_takes_odd_rows_and_clashing_columns(spark, empty_corpus, stage):
     clean = prose(random.Random(1), 40)
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, clean)] * 2]]
+    rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, clean)] * 2]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs = docs.withColumns(dict.fromkeys(["kept", "row", "others", "size", "n_lines", "ids", "a.b"], F.lit("mine")))
     result = dict(corpus_pipeline.STAGES)[stage](spark, materialize(docs), empty_corpus)

@@ -26,7 +26,8 @@ def test_the_automaton_counts_what_greedy_matching_builds(starting, continuing,
 def test_the_sample_against_a_word_piece_tokenizer(spark, sample):
     vocabulary = Vocabulary.load(piece_model_path())
     pieces = ["[UNK]", *vocabulary.starting, *[f"▁{piece}" for piece in vocabulary.continuing]]
-    model = WordPiece({piece: n for n, piece in enumerate(pieces)}, continuing_subword_prefix="▁", max_input_chars_per_word=9999)
+    numbers = {piece: number for number, piece in enumerate(pieces)}
+    model = WordPiece(numbers, continuing_subword_prefix="▁", max_input_chars_per_word=9999)
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         ids = [token.id for word in words_of(text) for token in model.tokenize(word)]
