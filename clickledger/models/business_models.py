@@ -3,19 +3,21 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.models.behaviour import Evaluated, behaviour, feature_vector, log_size, smoothed
+from clickledger.models.behaviour import Evaluated, behaviour, log_size, smoothed
+from clickledger.operators.joins import salted_join, stack
 from clickledger.plans.dimensions import current_labels
 from clickledger.rules import LEGACY, Rules
 from clickledger.session import materialize
 
 log = logging.getLogger(__name__)
 
-# The list is kept by hand, so its misspellings grow with it. Only this many of the commonest labels are suggested.
-MAX_CLASSES = 100
+LABELS_PER_BLOCK = 1024
+# Added to every feature's variance, so that one which never varies within a label does not rule out all others.
+VARIANCE_FLOOR = 1e-4
 
 
 def classify_business_models(
@@ -23,8 +25,9 @@ def classify_business_models(
 ) -> Evaluated:
     """Predict a model for every publisher with an affiliate sale, and measure the accuracy.
 
-    A multinomial logistic regression learns from publishers last labelled before ``test_from`` (``role`` 'train').
-    Those labelled later ('test') serve only to measure it; the 'unlabelled' ones are what it is for.
+    A linear discriminant learns from publishers last labelled before ``test_from`` (``role`` 'train'). Those
+    labelled later ('test') serve only to measure it; the 'unlabelled' ones are what it is for. It is fitted by
+    aggregation and kept as one row per label, so every label of the hand-kept list can be suggested.
     """
     entered = F.col("load_dt")
     role = F.when(entered.isNull(), "unlabelled").when(entered < test_from, "train").otherwise("test")
@@ -34,7 +37,7 @@ def classify_business_models(
         .join(_usable_labels(labels, rules), "publisher_id", "left")
         .select("publisher_id", role.alias("role"), F.col("bm").alias("known_bm"), _features().alias("features"))
     )
-    predictions = _predict(publishers).select("publisher_id", "role", "known_bm", "predicted_bm")
+    predictions = materialize(_predict(publishers))
 
     correct = (F.col("predicted_bm") == F.col("known_bm")).cast("double")
     accuracy = predictions.where(F.col("role") == "test").agg(F.avg(correct)).first()[0]
@@ -49,22 +52,53 @@ def _usable_labels(labels: DataFrame, rules: Rules) -> DataFrame:
 
 def _features() -> Column:
     """Device mix, basket, payout and volumes. On a log scale, conversion and commission rates are differences."""
-    return feature_vector(
+    return F.array(
         smoothed("mobile_rows", "sale_rows", prior=0.5),
         smoothed("rejected_rows", "click_rows", prior=0.1, weight=10),
         smoothed("refund_rows", "sale_rows", prior=0.02, weight=10),
         smoothed("log_baskets", "basket_rows", prior=3.5, weight=1),
         smoothed("log_payouts", "payout_rows", prior=0.0, weight=1),
         *[log_size(name) for name in ("valid_clicks", "sale_rows", "earning_rows", "igmb", "irev", "spend")],
-    )
+    ).cast("array<double>")
 
 
 def _predict(publishers: DataFrame) -> DataFrame:
+    """Each publisher meets the labels block by block and takes the one with the highest score."""
+    identity = ["publisher_id", "role", "known_bm"]
     training = publishers.where(F.col("role") == "train")
-    commonest = training.groupBy("known_bm").count().orderBy(F.desc("count"), "known_bm").take(MAX_CLASSES)
-    classes = F.array(*[F.lit(row.known_bm) for row in commonest]).cast("array<string>")
-    if len(commonest) < 2:
-        return publishers.withColumn("predicted_bm", F.get(classes, 0))
-    examples = training.withColumn("label", F.array_position(classes, F.col("known_bm")) - 1).where("label >= 0")
-    model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(examples)
-    return model.transform(publishers).withColumn("predicted_bm", F.get(classes, F.col("prediction").cast("int")))
+    if (example := training.first()) is None:
+        return publishers.select(*identity, F.lit(None).cast("string").alias("predicted_bm"))
+    mean = F.array(*[F.avg(F.col("features")[place]) for place in range(len(example.features))])
+    classes = materialize(training.groupBy("known_bm").agg(F.count("*").alias("size"), mean.alias("features")))
+
+    precision = np.linalg.inv(_pooled_covariance(training, classes))
+    weights = F.transform(F.lit(precision.tolist()), lambda row: _dot(row, F.col("features")))
+    bias = F.log("size") - _dot(F.col("weights"), F.col("features")) / 2
+    block_count = classes.count() // LABELS_PER_BLOCK + 1
+    blocks = (
+        classes.withColumn("weights", weights)
+        .groupBy(F.pmod(F.hash("known_bm"), F.lit(block_count)).alias("block"))
+        .agg(F.collect_list(F.struct("known_bm", "weights", bias.alias("bias"))).alias("labels"))
+    )
+
+    def scored(label: Column) -> Column:
+        return F.struct(_dot(label["weights"], F.col("features")) + label["bias"], label["known_bm"].alias("bm"))
+
+    asking = publishers.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    best = F.max(F.array_max(F.transform("labels", scored)))["bm"]
+    return salted_join(asking, materialize(blocks), "block").groupBy(identity).agg(best.alias("predicted_bm"))
+
+
+def _pooled_covariance(training: DataFrame, classes: DataFrame) -> np.ndarray:
+    """The covariance within labels: the products of all publishers' features, less those of their labels' means."""
+    signed = stack([training.withColumn("times", F.lit(1)), classes.withColumn("times", -F.col("size"))])
+    rows = signed.select("times", "features", F.posexplode("features").alias("row", "x"))
+    cells = rows.select("times", "row", "x", F.posexplode("features").alias("column", "y")).groupBy("row", "column")
+    times = F.col("times")
+    products = sorted(cells.agg(F.sum(times * F.col("x") * F.col("y")) / F.count_if(times > 0)).collect())
+    size = products[-1].row + 1
+    return np.reshape([product for *_, product in products], (size, size)) + VARIANCE_FLOOR * np.eye(size)
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda so_far, term: so_far + term)

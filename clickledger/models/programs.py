@@ -9,11 +9,12 @@ from clickledger.functions.codes import is_affiliate_sale, is_attributed, is_val
 from clickledger.functions.measures import ratio, total
 from clickledger.operators.joins import stack
 from clickledger.plans.dimensions import with_calendar
-from clickledger.rules import LEGACY, Period, Rules
+from clickledger.rules import LEGACY, Rules
 
 BASELINE_DAYS = 28
-HISTORY_WEEKS = 52
 LEVEL_HALF_LIFE_WEEKS = 2
+# At this age a click counts half in the weekday pattern, at twice the age a third, and so on.
+PATTERN_AGE_WEEKS = 26
 # A program's own weekday pattern counts as much as that of all programs once it has this many clicks.
 PATTERN_PRIOR_CLICKS = 2000
 
@@ -23,52 +24,45 @@ def forecast_program_clicks(
 ) -> DataFrame:
     """Each program's expected valid clicks on the ``horizon_days`` after ``trained_through``.
 
-    The forecast is a weekly level, in which recent weeks weigh most, times the weekday's share of the past year's
-    clicks. Small programs borrow that pattern from the others. ``baseline``, the mean of the last four weeks, and
-    ``actual_clicks`` are there for comparison; nothing after ``trained_through`` reaches the forecast.
+    The forecast is a weekly level times the weekday's share of the clicks. Both learn from the whole history, in
+    which recent weeks weigh most. Small programs borrow the weekday pattern from the others. ``baseline``, the mean
+    of the last four weeks, and ``actual_clicks`` are there for comparison; nothing after ``trained_through``
+    reaches the forecast.
     """
-    shown = Period(trained_through - timedelta(7 * HISTORY_WEEKS - 1), trained_through + timedelta(horizon_days))
-    days = _program_days(clicks, shown, rules).where(F.col("launched") <= trained_through)
+    first, last = (F.lit(trained_through + timedelta(days)) for days in (1, horizon_days))
+    counted = is_valid_click(rules) & F.col("program_id").isNotNull() & (F.col("click_dt") <= last)
+    age, weekday = F.datediff(F.lit(trained_through), "click_dt"), F.weekday("click_dt")
+    past, weeks_ago = F.when(age >= 0, F.col("count")), F.when(age >= 0, F.floor(age / 7))
 
-    age = F.datediff(F.lit(trained_through), "click_dt")
-    past = F.when(age >= 0, F.col("actual_clicks"))
-    program = Window.partitionBy("program_id")
-    baseline = F.sum(F.when(age < BASELINE_DAYS, past)).over(program) / BASELINE_DAYS
-
-    weeks_ago = F.floor(age / 7)
-    running = weeks_ago.between(0, F.datediff(F.lit(trained_through), "launched") / 7)
-    weight = F.when(running, F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS))
-    weekly_level = 7 * F.sum(weight * past).over(program) / F.sum(weight).over(program)
-
-    # Any one week holds each weekday's pooled clicks once, so its sum is the total of all programs.
-    pooled = F.col("pooled_clicks")
-    pooled_share = F.zeroifnull(ratio(pooled, F.sum(F.when(weeks_ago == 0, pooled)).over(program)))
-    own = F.sum(past).over(Window.partitionBy("program_id", "weekday"))
-    share = (own + PATTERN_PRIOR_CLICKS * pooled_share) / (F.sum(past).over(program) + PATTERN_PRIOR_CLICKS)
-    return (
-        days.withColumn("weekday", F.dayofweek("click_dt"))
-        .withColumn("pooled_clicks", F.sum(past).over(Window.partitionBy("weekday")))
-        .withColumns({"baseline": baseline, "forecast": weekly_level * share})
-        .where(F.col("click_dt") > trained_through)
-        .select("program_id", "click_dt", "actual_clicks", "baseline", "forecast")
-    )
-
-
-def _program_days(clicks: DataFrame, period: Period, rules: Rules) -> DataFrame:
-    """Each program's valid clicks on every day of ``period``, and the day of its very first, ``launched``."""
-    # The map has one entry per day, and lets days without clicks be filled in without a second scan.
-    return (
-        clicks.where(is_valid_click(rules) & F.col("program_id").isNotNull() & (F.col("click_dt") <= period.last))
+    # Weeks without clicks have no rows, but count since the program's first: their weights are a geometric series.
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
+    all_weights = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
+    aged = past / (1 + weeks_ago / PATTERN_AGE_WEEKS)
+    programs = (
+        clicks.where(counted)
         .groupBy("program_id", "click_dt")
         .count()
         .groupBy("program_id")
         .agg(
-            F.min("click_dt").alias("launched"),
-            F.map_from_entries(F.collect_list(F.struct("click_dt", "count"))).alias("by_day"),
+            (F.zeroifnull(F.sum(F.when(age < BASELINE_DAYS, past))) / BASELINE_DAYS).alias("baseline"),
+            (F.sum(past * F.pow(decay, weeks_ago)) / all_weights).alias("weekly_level"),
+            F.array(*[F.zeroifnull(F.sum(F.when(weekday == day, aged))) for day in range(7)]).alias("by_weekday"),
+            F.sum(aged).alias("all_days"),
+            F.map_from_entries(F.collect_list(F.when(age < 0, F.struct("click_dt", "count")))).alias("ahead"),
         )
-        .withColumn("click_dt", F.explode(F.sequence(F.lit(period.first), F.lit(period.last))))
-        .withColumn("actual_clicks", F.zeroifnull(F.try_element_at("by_day", "click_dt")))
-        .drop("by_day")
+        .dropna(subset="weekly_level")
+    )
+
+    own, all_programs = F.get("by_weekday", weekday), Window.partitionBy("click_dt")
+    unaided = F.col("weekly_level") * own / F.col("all_days")
+    pooled_share = F.zeroifnull(ratio(F.sum(unaided).over(all_programs), F.sum("weekly_level").over(all_programs)))
+    share = (own + PATTERN_PRIOR_CLICKS * pooled_share) / (F.col("all_days") + PATTERN_PRIOR_CLICKS)
+    return programs.withColumn("click_dt", F.explode(F.sequence(first, last))).select(
+        "program_id",
+        "click_dt",
+        F.zeroifnull(F.try_element_at("ahead", "click_dt")).alias("actual_clicks"),
+        "baseline",
+        (F.col("weekly_level") * share).alias("forecast"),
     )
 
 

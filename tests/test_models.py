@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from clickledger.models import business_models
 from clickledger.models.clusters import TRAITS
 from clickledger.queries import predictions
 from clickledger.rules import Period
@@ -236,3 +237,22 @@ def test_spend_response_of_exact_and_degenerate_lines(spark, warehouse):
     )
     expected = [(1, 3, 2.0, float(np.log(3)), 1.0), (2, 2, None, None, None), (3, 2, 0.0, 0.0, None)]
     assert_same_rows(predictions.spend_response_fit(spark, tables.location).collect(), expected)
+
+
+@pytest.mark.parametrize("labels_per_block", [1024, 50])
+def test_classifier_can_suggest_every_one_of_many_labels(spark, warehouse, monkeypatch, labels_per_block):
+    monkeypatch.setattr(business_models, "LABELS_PER_BLOCK", labels_per_block)
+    kinds = {publisher: publisher % 120 for publisher in range(360)}
+    tables = warehouse(
+        sale_transactions=[sale(publisher_id=who, igmb=round(10 * 1.1**kind, 2)) for who, kind in kinds.items()],
+        business_models=[label(who, f"model {kinds[who]}", load_dt=EARLY) for who in range(240)],
+    )
+    result = predictions.business_model_classifier(spark, tables.location)
+    assert rows_of(result, "publisher_id", "predicted_bm") == [(who, f"model {kind}") for who, kind in kinds.items()]
+
+
+def test_clicks_older_than_a_year_shape_the_forecast(spark, warehouse):
+    saturday, old_monday = date(2025, 4, 12), date(2024, 1, 1)
+    tables = warehouse(affiliate_clicks=[click(click_dt=saturday)] + [click(click_dt=old_monday)] * 50)
+    forecast = dict(rows_of(predictions.program_click_forecast(spark, tables.location), "click_dt", "forecast"))
+    assert forecast[date(2025, 4, 14)] > forecast[date(2025, 4, 19)] > forecast[date(2025, 4, 15)] == 0
