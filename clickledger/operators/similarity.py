@@ -17,13 +17,25 @@ def similar_sets(
 
     Uses the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection" (2008). With every set ordered from its rarest item to its commonest, two similar sets must share
-    an item near the front of both, so popular items count towards a pair but do not bring pairs together. Sets
-    stay one row per item throughout and are never gathered into arrays.
+    several items near the front of both. Sets meet only through *two* such items, so that one popular item never
+    brings its owners together, not even owners that have nothing rarer. A whole set is never gathered into an array.
     """
-    members = materialize(memberships.select(owner, item).toDF("owner", "item").dropna().distinct())
+    shareable = ordered_members(memberships.select(owner, item), min_size)
+    shared = _count_shared(candidate_pairs(shareable, threshold), shareable)
+    return shared.where(_suffices(F.col("shared"), F.col("sizes"), threshold)).select(
+        F.least("larger", "smaller").alias("a"),
+        F.greatest("larger", "smaller").alias("b"),
+        "shared",
+        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+    )
+
+
+def ordered_members(memberships: DataFrame, min_size: int = 1) -> DataFrame:
+    """For items with several owners: ``owner``, ``item``, the set's ``size`` and its items ``remaining`` from here."""
+    members = materialize(memberships.toDF("owner", "item").dropna().distinct())
     popularity = members.groupBy("item").agg(F.count("*").alias("owners"))
     ordered = running_totals(salted_join(members, popularity, "item"), ["owner"], ["owners", "item"], {"n": F.lit(1)})
-    shareable = materialize(
+    return materialize(
         ordered.where((F.col("n_in_group") >= min_size) & (F.col("owners") > 1)).select(
             "owner",
             "item",
@@ -32,37 +44,66 @@ def similar_sets(
         )
     )
 
-    shared = _count_shared(_candidates(shareable, threshold), shareable)
-    return shared.where(_suffices(F.col("shared"), F.col("sizes"), threshold)).select(
-        F.least("larger", "smaller").alias("a"),
-        F.greatest("larger", "smaller").alias("b"),
-        "shared",
-        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
-    )
-
 
 def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Two sets with ``sizes`` items between them are similar if they share this many. Exact, in integers."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that would be similar if they agreed in everything from some shared item on."""
-    size, remaining = F.col("size"), F.col("remaining")
-    # The best partner for a larger set is just its remaining items; for a smaller set, one of its own size.
-    larger = members.where(_suffices(remaining, size + remaining, threshold)).withColumnRenamed("owner", "larger")
-    smaller = members.where(_suffices(remaining, size + size, threshold)).withColumnsRenamed(
-        {"owner": "smaller", "size": "smaller_size", "remaining": "smaller_remaining"}
+def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that would be similar if they agreed in everything from some shared signature on."""
+    size, reach = F.col("size"), F.col("reach")
+    # The smaller set decides the level, so a larger one tries that of every partner it can have. Its best partner
+    # holds just the items within its reach; that of a smaller set has its own size.
+    levels = F.sequence(_level(_rounded_up(size, threshold), threshold), _level(size, threshold))
+    larger = _signatures(members, F.explode(levels), size + reach, threshold).withColumnRenamed("owner", "larger")
+    smaller = _signatures(members, _level(size, threshold), size + size, threshold).withColumnsRenamed(
+        {"owner": "smaller", "size": "smaller_size", "reach": "smaller_reach"}
     )
     sizes = size + F.col("smaller_size")
     in_order = F.when(F.col("smaller_size") == size, F.col("smaller") < F.col("larger")).otherwise(
         F.col("smaller_size") < size
     )
-    within_reach = _suffices(F.least(remaining, "smaller_remaining"), sizes, threshold)
-    pairs = salted_join(larger, smaller, "item", on=in_order & within_reach)
+    within_reach = _suffices(F.least(reach, "smaller_reach"), sizes, threshold)
+    pairs = salted_join(materialize(larger), smaller, "signature", on=in_order & within_reach)
     return pairs.select("larger", "smaller", sizes.alias("sizes")).distinct()
 
 
+def _signatures(members: DataFrame, level: Column, best_sizes: Column, threshold: Fraction) -> DataFrame:
+    """Pairs of items from the front of each set, with the most that a partner found through them can share.
+
+    Items are hashed into 2 ** ``level`` classes. Of one more shared items than there are classes, two fall into the
+    same, so pairs within a class suffice, and their number grows only in proportion to the set. At level -1, where
+    a single shared item can be enough, each item is a signature by itself.
+    """
+    classes, items = F.col("classes"), F.col("items")
+    front = (
+        members.withColumn("level", level)
+        .withColumn("classes", F.floor(F.pow(2.0, "level")))
+        .withColumn("reach", F.least(F.col("remaining") + classes, "size"))
+        .where(_suffices(F.col("reach"), best_sizes, threshold))
+        .withColumn("class", F.when(classes > 0, F.pmod(F.hash("item"), classes)).otherwise(F.col("remaining")))
+        .groupBy("owner", "size", "classes", "class")
+        .agg(F.sort_array(F.collect_list(F.struct("remaining", "reach", "item"))).alias("items"))
+    )
+    earlier = F.when(classes > 0, F.slice(items, F.col("place") + 2, F.size(items))).otherwise(items)
+    return (
+        front.select("owner", "size", "classes", items, F.posexplode(items).alias("place", "second"))
+        .withColumn("first", F.explode(earlier))
+        .select("owner", "size", "second.reach", F.xxhash64(classes, "first.item", "second.item").alias("signature"))
+    )
+
+
+def _level(size: Column, threshold: Fraction) -> Column:
+    """For about a quarter as many classes as the items that a set must share with one at least as large."""
+    least_shared = _rounded_up(size, 2 * threshold / (1 + threshold))
+    return F.when(least_shared > 1, F.greatest(F.length(F.bin(least_shared)) - 3, F.lit(0))).otherwise(-1)
+
+
+def _rounded_up(size: Column, share: Fraction) -> Column:
+    return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+
+
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look up every item of a pair's smaller set in its larger one."""
     items_of_smaller = members.select(F.col("owner").alias("smaller"), "item")

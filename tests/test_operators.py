@@ -14,7 +14,7 @@ from clickledger.operators.graphs import bipartite_page_rank, connected_componen
 from clickledger.operators.intervals import depth_runs, merge_intervals
 from clickledger.operators.joins import SkewedKey, broadcast_if_small, expand_range, rows_in_mixed_groups, salted_join
 from clickledger.operators.ranking import rank_within, running_totals, top_within
-from clickledger.operators.similarity import similar_sets
+from clickledger.operators.similarity import candidate_pairs, ordered_members, similar_sets
 from clickledger.session import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -76,6 +76,15 @@ def test_salting_spreads_a_hot_or_null_key(spark, heavy):
     assert largest_task_share(facts.join(lookup, "key", "left")) > 0.5
 
 
+def test_salting_spreads_every_one_of_many_hot_keys_by_its_share(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "64"})
+    facts = spark.range(400_000).withColumn("key", F.greatest(F.col("id") % 60 - 19, F.lit(0)))
+    key = SkewedKey(facts, "key")
+    joined = key.join(facts, spark.range(99).toDF("key"))
+    heaviest, *others = [salts for _, salts in rows_of(joined.groupBy("key").agg(F.count_distinct(key.salt)))]
+    assert len(others) == 40 and min(others) >= 4 and heaviest >= 8 * max(others)
+
+
 def test_salting_spreads_exact_copies_that_lie_in_one_file(spark):
     copies = materialize(spark.range(0, 20_000, numPartitions=1).select(F.lit(5).alias("key")))
     lookup = spark.range(9).select(F.col("id").alias("key"), F.lit(1).alias("found"))
@@ -172,3 +181,20 @@ def test_similarity_join_finds_every_pair(spark, threshold):
     frame = spark.createDataFrame([*rows, *rows[:50], (None, 1), (1, None)], "who long, what long")
     assert expected
     assert_same_rows(similar_sets(frame, "who", "what", threshold, min_size=3).collect(), expected)
+
+
+def test_similarity_join_of_sets_of_all_sizes(spark):
+    rng = random.Random(13)
+    sizes = [*range(1, 40), *range(40, 200, 7)] * 2
+    sets = {owner: set(rng.sample(range(size * 3 // 2), size)) for owner, size in enumerate(sizes)}
+    expected = [(a, b) for a, b in combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]
+    frame = spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]], "who long, what long")
+    assert rows_of(similar_sets(frame, "who", "what"), "a", "b") == expected
+
+
+def test_owners_of_nothing_but_popular_items_are_not_all_paired(spark):
+    rng = random.Random(17)
+    rows = [(owner, item) for owner in range(8000) for item in rng.sample(range(200), 6)]
+    members = ordered_members(spark.createDataFrame(rows, "who long, what long"))
+    # Over five million pairs share an item.
+    assert candidate_pairs(members, Fraction(1, 2)).count() < 150_000
