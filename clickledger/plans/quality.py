@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.codes import has_sale_id, is_affiliate_sale, is_attributed, sale_key
 from clickledger.functions.dates import to_iso
 from clickledger.functions.measures import feed_igmb, growth, tally, total
-from clickledger.operators.joins import SkewedKey, broadcast_if_small, rows_in_mixed_groups, scatter, stack
+from clickledger.operators.joins import SkewedKey, broadcast_if_small, scatter, stack
 from clickledger.plans.daily import DEVICES, device_totals
 from clickledger.plans.dimensions import with_calendar
 from clickledger.plans.sellers import BusinessSellers
@@ -111,10 +111,8 @@ def _publisher_activity(name: str, table: DataFrame) -> DataFrame:
 
 def double_credited_sales(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
     """Sales credited to several publishers, the one credited first, and the value booked on the others."""
-    credited = sales.where(is_affiliate_sale(rules) & is_attributed(rules))
-    credited = credited.select(*SALE_ID, "publisher_id", "igmb", "load_dt")
     credits = (
-        rows_in_mixed_groups(credited, SALE_ID, "publisher_id")
+        sales.where(is_affiliate_sale(rules) & is_attributed(rules) & has_sale_id())
         .groupBy(*SALE_ID, "publisher_id")
         .agg(F.count("*").alias("sale_rows"), total("igmb").alias("igmb"), F.min("load_dt").alias("load_dt"))
     )
@@ -126,6 +124,7 @@ def double_credited_sales(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
             total("igmb").alias("igmb"),
             F.min(F.struct("load_dt", "publisher_id", "igmb")).alias("first"),
         )
+        .where(F.col("publishers") >= 2)
         .select(
             *SALE_ID,
             "publishers",

@@ -22,6 +22,7 @@ from clickledger.operators.ranking import top_within
 from clickledger.plans.dimensions import with_calendar
 from clickledger.rules import LEGACY, Period, Rules
 from clickledger.schemas import B2C_DAILY, GRAIN, SALE_ID, conform
+from clickledger.session import materialize
 
 
 class BusinessSellers(NamedTuple):
@@ -80,16 +81,17 @@ def b2c_share(
     sales: DataFrame, sellers: DataFrame, segments: DataFrame, calendar: DataFrame, rules: Rules = LEGACY
 ) -> DataFrame:
     """Business sellers' share of each program's affiliate sales, per retail week."""
-    affiliate = sales.where(is_affiliate_sale(rules)).select("trans_dt", "program_id", "seller_id", "igmb")
-    classified = BusinessSellers.of(sellers, segments, rules).classify(affiliate)
+    dated = with_calendar(sales, calendar, "retail_week_beg_dt")
+    daily = _seller_days(dated, rules, "retail_week_beg_dt", "program_id")
     business = F.col("is_business")
     return (
-        with_calendar(classified, calendar, "retail_week_beg_dt")
+        BusinessSellers.of(sellers, segments, rules)
+        .classify(materialize(daily.drop("irev")))
         .groupBy("retail_week_beg_dt", "program_id")
         .agg(
-            F.count("*").alias("sale_rows"),
+            tally("sale_rows").alias("sale_rows"),
             total("igmb").alias("igmb"),
-            F.count_if(business).alias("b2c_rows"),
+            tally(F.when(business, F.col("sale_rows"))).alias("b2c_rows"),
             total(F.when(business, F.col("igmb"))).alias("b2c_igmb"),
         )
         .withColumn("b2c_share", ratio(F.col("b2c_igmb"), F.col("igmb")))
@@ -147,11 +149,9 @@ def sales_by_seller_segment(
 
 def top_sellers_per_publisher(sales: DataFrame, n: int = 3, rules: Rules = LEGACY) -> DataFrame:
     """Each publisher's ``n`` largest sellers and their share of its merchandise value."""
-    referred = referred_sales(sales, rules)
-    per_seller = referred.groupBy("publisher_id", "seller_id").agg(
-        total("igmb").alias("igmb"), F.count_distinct(*SALE_ID).alias("trans")
-    )
-    per_publisher = referred.groupBy("publisher_id").agg(total("igmb").alias("publisher_igmb"))
+    referred = referred_sales(sales, rules).groupBy("publisher_id", "seller_id")
+    per_seller = materialize(referred.agg(total("igmb").alias("igmb"), F.count_distinct(*SALE_ID).alias("trans")))
+    per_publisher = per_seller.groupBy("publisher_id").agg(total("igmb").alias("publisher_igmb"))
     share = ratio(F.col("igmb"), F.col("publisher_igmb"))
     return (
         top_within(per_seller, ["publisher_id"], [F.desc("igmb"), "seller_id"], n)
