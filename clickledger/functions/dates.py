@@ -41,6 +41,11 @@ def week_start(column: str | Column) -> Column:
     return F.date_sub(column, F.dayofweek(column) - 1)
 
 
+def month_number(column: str) -> Column:
+    """The date's year and month as one integer, such as 202505."""
+    return F.year(column) * 100 + F.month(column)
+
+
 def to_iso(column: str | Column) -> Column:
     return F.date_format(column, ISO_DATE)
 

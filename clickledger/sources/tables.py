@@ -8,22 +8,26 @@ deleted: ``superseded_folders`` tells the storage's housekeeping what may expire
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.operators.joins import estimated_bytes, scatter
+from clickledger.operators.joins import broadcast_if_small, estimated_bytes, scatter
 from clickledger.schemas import LONG, conform, schema
-from clickledger.session import shuffle_partitions
+from clickledger.session import materialize, shuffle_partitions
 from clickledger.sources.folders import Folder
 from clickledger.sources.formats import PARQUET, FileFormat
 
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
+FOLD_AFTER = 8
+
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 Commit = Callable[[], None]
 
@@ -41,7 +45,10 @@ def _file_name(version_number: int) -> str:
 
 
 class StoredTable:
-    """Rows under ``path``, optionally in one folder per value of ``partition_by``. It starts out empty."""
+    """Rows under ``path``, optionally in one folder per value of ``partition_by``. It starts out empty.
+
+    A Parquet table may have a ``view``: a fixed catalog name, which every write points to the current rows.
+    """
 
     def __init__(
         self,
@@ -50,12 +57,14 @@ class StoredTable:
         columns: StructType,
         partition_by: str | None = None,
         file_format: FileFormat = PARQUET,
+        view: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.partition_by = partition_by
         self.file_format = file_format
+        self.view = view
         self._versions = Folder(spark, f"{path}/versions")
         self._known: Version | None = None
 
@@ -63,9 +72,14 @@ class StoredTable:
         # A stream adds a version with every batch, so they are listed only when someone else has added one.
         if self._known is None or self._versions.has(_file_name(self._known.number + 1)):
             names = self._versions.names()
-            self._known = Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version(0, [], None)
+            self._known = self._stored_version(int(names[-1].removesuffix(".json")) if names else 0)
         return self._known
 
+    def newest_folders(self) -> list[str]:
+        """The folders that the latest write added."""
+        current = self.version()
+        return sorted(set(current.folders) - set(self._stored_version(current.number - 1).folders))
+
     def folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the files themselves."""
         return self._paths(self.version().folders)
@@ -82,15 +96,41 @@ class StoredTable:
         """The rows as they are now; later writes do not change the returned frame."""
         return self.read_folders(self.version().folders)
 
-    def append(self, rows: DataFrame, progress: str | None = None) -> None:
-        """Add rows, repeats included, without touching the stored ones."""
-        base = self.version()
-        self._publish(base, base.folders + self._write(rows), progress)
+    def append(self, rows: DataFrame, progress: str | None = None, in_place_of: Collection[str] = ()) -> None:
+        """Add rows, repeats included, without touching the stored ones. The folders ``in_place_of`` go in that step."""
+        base, leaving = self.version(), set(in_place_of)
+        self._publish(base, [folder for folder in base.folders if folder not in leaving] + self._write(rows), progress)
+
+    def append_folding(self, rows: DataFrame, progress: str | None = None) -> None:
+        """For countless small appends: the list of folders grows only with the logarithm of their number.
 
-    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
-        """Swap the whole content for ``rows``, which may be derived from this table."""
+        Folders are folded like the digits of a counter: every eighth append takes in the seven before it, every
+        sixty-fourth also the seven folds before those, and so on.
+        """
         base = self.version()
-        self._publish(base, self._write(rows), progress)
+        count, kept = base.number + 1, len(base.folders)
+        while count % FOLD_AFTER == 0:
+            count, kept = count // FOLD_AFTER, max(kept - (FOLD_AFTER - 1), 0)
+        folded = base.folders[kept:]
+        self.append(conform(rows, self.columns).unionByName(self.read_folders(folded)), progress, in_place_of=folded)
+
+    def replace(
+        self, rows: DataFrame, progress: str | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Swap the whole content for ``rows``, which may be derived from this table.
+
+        ``check`` sees the written rows before anyone else does. If it raises, the table stays as it was.
+        """
+        base, folders = self.version(), self._write(rows)
+        if check:
+            check(self.read_folders(folders))
+        self._publish(base, folders, progress)
+
+    def refresh_view(self) -> None:
+        """Create the view or catch it up, as is needed if a job stopped between a write and this step."""
+        if self.view:
+            command = "ALTER" if self.spark.catalog.tableExists(self.view) else "CREATE"
+            self.spark.sql(f"{command} VIEW {self.view} AS {self._current_rows_sql()}")
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that a version names."""
@@ -105,6 +145,26 @@ class StoredTable:
         self.file_format.save(conform(rows, self.columns), f"{self.path}/data/{write}", self.partition_by)
         return self._partitions_of(write) if self.partition_by else [write]
 
+    def _stored_version(self, number: int) -> Version:
+        if number < 1:
+            return Version(0, [], None)
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+
+    def _current_rows_sql(self) -> str:
+        """The names of the folders are partition values, so the condition prunes all that are not current."""
+        folders = self.version().folders
+        columns = ", ".join(
+            f"CAST({field.name if folders else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.columns
+        )
+        if not folders:
+            return f"SELECT {columns} WHERE false"
+        names = filter(None, ("write", self.partition_by))
+        levels = [f"'{name}=' || coalesce(string({name}), '{_NULL_PART}')" for name in names]
+        current = ", ".join(f"'{folder}'" for folder in folders)
+        files = f"{self.path}/data".replace("`", "``")
+        return f"SELECT {columns} FROM parquet.`{files}` WHERE concat_ws('/', {', '.join(levels)}) IN ({current})"
+
     def _partitions_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names()]
 
@@ -115,13 +175,21 @@ class StoredTable:
         version = Version(base.number + 1, folders, base.progress if progress is None else progress)
         self._versions.create_text(_file_name(version.number), json.dumps(version._asdict()))
         self._known = version
+        self.refresh_view()
 
 
 class DatedTable(StoredTable):
     """A table with one folder per date, so that single dates can be replaced without rewriting the others."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, date_column: str = "trans_dt"):
-        super().__init__(spark, path, columns, partition_by=date_column)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        date_column: str = "trans_dt",
+        view: str | None = None,
+    ):
+        super().__init__(spark, path, columns, partition_by=date_column, view=view)
 
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The rows of ``dates``; ``None`` stands for the undated rows."""
@@ -146,7 +214,7 @@ class DatedTable(StoredTable):
 
     def _split(self, version: Version, dates: Collection[date | None]) -> tuple[list[str], list[str]]:
         """The folders of ``dates``, and all the others."""
-        names = {f"{self.partition_by}={day or '__HIVE_DEFAULT_PARTITION__'}" for day in dates}
+        names = {f"{self.partition_by}={day or _NULL_PART}" for day in dates}
         chosen = [folder for folder in version.folders if folder.rpartition("/")[2] in names]
         return chosen, sorted(set(version.folders) - set(chosen))
 
@@ -162,8 +230,8 @@ class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
     An upsert overwrites a known key's values or, in an ``additive`` table, adds to them. It writes only the changed
-    keys, and readers merge each key's revisions. Once ``max_revisions`` upserts have piled up, the next one folds
-    them together.
+    keys, each into the part that the integer ``part`` makes of it, and readers merge a part's revisions. An upsert
+    that finds ``max_revisions`` in a part that it touches folds them together. No other part is read or rewritten.
     """
 
     def __init__(
@@ -173,35 +241,65 @@ class KeyedTable:
         columns: StructType,
         keys: Sequence[str],
         additive: bool = False,
-        max_revisions: int = 16,
+        max_revisions: int = FOLD_AFTER,
+        part: Column | None = None,
     ):
         self.columns = columns
         self.keys = list(keys)
         self.additive = additive
         self.max_revisions = max_revisions
-        self.revisions = StoredTable(spark, path, schema(columns, revision=LONG))
+        self.part = F.lit(0) if part is None else F.zeroifnull(part)
+        self.revisions = StoredTable(spark, path, schema(columns, revision=LONG, part=LONG), partition_by="part")
 
     def version(self) -> Version:
         return self.revisions.version()
 
     def read(self) -> DataFrame:
-        folders = self.version().folders
-        rows = self.revisions.read_folders(folders)
-        return conform(self._merged(rows) if len(folders) > 1 else rows, self.columns)
+        return self._read(self._folders_by_part().values())
+
+    def read_changed_groups(self, group: Sequence[str]) -> DataFrame:
+        """All rows of the groups of keys that the latest upsert touched. A group must lie within one part."""
+        newest, by_part = self.revisions.newest_folders(), self._folders_by_part()
+        changes = self.revisions.read_folders(newest).where(F.col("revision") == self.version().number)
+        changed = broadcast_if_small(materialize(changes.select(F.struct(*group).alias("changed")).distinct()))
+        rows = self._read([by_part[_part_of(folder)] for folder in newest])
+        return rows.join(changed, F.struct(*group) == F.col("changed"), "left_semi")
 
     def upsert(self, rows: DataFrame, progress: str | None = None) -> None:
         """Insert or update the given rows, of which there must be one per key."""
-        base = self.version()
-        changes = conform(rows, self.columns).withColumn("revision", F.lit(base.number + 1))
-        if len(base.folders) < self.max_revisions:
-            self.revisions.append(changes, progress)
-        else:
-            self.revisions.replace(self._merged(changes.unionByName(self.revisions.read())), progress)
+        revision = F.lit(self.version().number + 1)
+        changes = conform(rows, self.columns).withColumns({"revision": revision, "part": self.part})
+        by_part = self._folders_by_part()
+        full = {part: folders for part, folders in by_part.items() if len(folders) >= self.max_revisions}
+        folded = []
+        if full:
+            changes = materialize(changes)
+            touched = changes.select("part").distinct().collect()
+            folded = [folder for (part,) in touched for folder in full.get(part, [])]
+        if folded:
+            changes = self._merged(changes.unionByName(self.revisions.read_folders(folded)))
+        self.revisions.append(changes.hint("rebalance", "part"), progress, in_place_of=folded)
+
+    def _folders_by_part(self) -> dict[int, list[str]]:
+        by_part = defaultdict(list)
+        for folder in self.version().folders:
+            by_part[_part_of(folder)].append(folder)
+        return by_part
+
+    def _read(self, parts: Collection[list[str]]) -> DataFrame:
+        """Parts with a single revision need no shuffle."""
+        settled = self.revisions.read_folders([folders[0] for folders in parts if len(folders) == 1])
+        revised = self.revisions.read_folders([folder for folders in parts if len(folders) > 1 for folder in folders])
+        return conform(settled, self.columns).unionByName(conform(self._merged(revised), self.columns))
 
     def _merged(self, revisions: DataFrame) -> DataFrame:
         values = [name for name in self.columns.names if name not in self.keys]
         merged = [(F.sum(name) if self.additive else F.max_by(name, "revision")).alias(name) for name in values]
-        return revisions.groupBy(self.keys).agg(F.max("revision").alias("revision"), *merged)
+        return revisions.groupBy(*self.keys, "part").agg(F.max("revision").alias("revision"), *merged)
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def superseded_under(spark: SparkSession, path: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.codes import (
@@ -14,7 +14,7 @@ from clickledger.functions.codes import (
     is_rejected_click,
     is_valid_click,
 )
-from clickledger.functions.dates import week_start
+from clickledger.functions.dates import month_number, week_start
 from clickledger.functions.measures import total
 from clickledger.operators.joins import scatter, stack
 from clickledger.operators.ranking import top_within
@@ -35,7 +35,7 @@ from clickledger.schemas import (
     schema,
 )
 from clickledger.session import materialize
-from clickledger.streaming.live_table import Effect, LiveTable
+from clickledger.streaming.live_table import Effect, LiveLists, LiveTable
 
 SECONDS_PER_DAY = 86_400
 
@@ -60,6 +60,9 @@ class ClickCounts(LiveTable):
         click_dt=DATE, program_id=INT, click_all=LONG, rejected_rows=LONG, no_id_rows=LONG, unattributed=LONG
     )
 
+    def part(self) -> Column:
+        return month_number("click_dt")
+
     def plan(self, clicks: DataFrame) -> DataFrame:
         valid = is_valid_click(self.rules)
         return (
@@ -131,6 +134,9 @@ class SlidingSpend(LiveTable):
     )
     weeks = 4
 
+    def part(self) -> Column:
+        return month_number("window_beg_dt")
+
     def plan(self, earnings: DataFrame) -> DataFrame:
         dated = earnings.where(is_attributed(self.rules) & F.col("trans_dt").isNotNull())
         return dated.select("publisher_id", week_start("trans_dt").alias("week"), "earning_usd")
@@ -156,39 +162,56 @@ class SlidingSpend(LiveTable):
         )
 
 
-class QuarterLeaders(LiveTable):
+class QuarterLeaders(LiveLists):
     """Each program's leaders per quarter. All publishers' totals are kept, since refunds can let anyone back in."""
 
     sources = ("performance",)
-    effect = Effect.REPLACE
-    columns = schema(qtr_id=INT, program_id=INT, rk=INT, publisher_id=LONG, igmb=GRAND_TOTAL, end_dt=DATE)
+    effect = Effect.OVERWRITE_KEYS
+    keys = ("qtr_id", "program_id", "publisher_id")
+    columns = schema(qtr_id=INT, program_id=INT, publisher_id=LONG, igmb=GRAND_TOTAL, end_dt=DATE)
+    group = ("qtr_id", "program_id")
+    entries = schema(rk=INT, publisher_id=LONG, igmb=GRAND_TOTAL, end_dt=DATE)
 
     def plan(self, performance: DataFrame) -> DataFrame:
         return quarterly_totals(performance, self.warehouse.calendar, self.rules)
 
-    def finish_batch(self, batch: DataFrame) -> DataFrame:
-        return top_within(batch, ["qtr_id", "program_id"], best_first(), self.rules.top_n)
+    def part(self) -> Column:
+        return F.col("qtr_id")
 
+    def derive(self, totals: DataFrame) -> DataFrame:
+        return top_within(totals, self.group, best_first(), self.rules.top_n)
 
-class ActivitySpells(LiveTable):
+
+class ActivitySpells(LiveLists):
     """Each publisher's spells of valid clicks, which a pause of over a week ends. A late click can join two."""
 
     sources = ("affiliate_clicks",)
-    effect = Effect.REPLACE
-    columns = schema(publisher_id=LONG, first_dt=DATE, last_dt=DATE, click_all=LONG)
+    effect = Effect.ADD_TO_KEYS
+    keys = ("publisher_id", "click_dt")
+    columns = schema(publisher_id=LONG, click_dt=DATE, click_all=LONG)
+    group = ("publisher_id",)
+    entries = schema(first_dt=DATE, last_dt=DATE, click_all=LONG)
     max_pause_days = 7
+    parts = 16
 
     def plan(self, clicks: DataFrame) -> DataFrame:
-        # Counted in seconds since the epoch, so that no time zone or clock change can stretch a pause.
-        moment = F.timestamp_seconds(F.unix_date("click_dt").cast("long") * SECONDS_PER_DAY)
-        gap = f"{self.max_pause_days * SECONDS_PER_DAY + 1} seconds"
-        return (
-            clicks.where(is_valid_click(self.rules) & is_attributed(self.rules) & F.col("click_dt").isNotNull())
-            .withColumn("moment", moment)
-            .groupBy("publisher_id", F.session_window("moment", gap))
-            .agg(
-                F.min("click_dt").alias("first_dt"), F.max("click_dt").alias("last_dt"), F.count("*").alias("click_all")
-            )
+        counted = is_valid_click(self.rules) & is_attributed(self.rules) & F.col("click_dt").isNotNull()
+        return clicks.where(counted).select(*self.keys)
+
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self.keys).agg(F.count("*").alias("click_all"))
+
+    def part(self) -> Column:
+        return F.pmod(F.hash("publisher_id"), F.lit(self.parts))
+
+    def derive(self, totals: DataFrame) -> DataFrame:
+        days = by_day("click_dt", "publisher_id")
+        after_pause = F.datediff("click_dt", F.lag("click_dt").over(days)) > self.max_pause_days
+        spells = totals.withColumn("after_pause", after_pause).withColumn("spell", F.count_if("after_pause").over(days))
+        return spells.groupBy("publisher_id", "spell").agg(
+            F.min("click_dt").alias("first_dt"),
+            F.max("click_dt").alias("last_dt"),
+            F.sum("click_all").alias("click_all"),
         )
 
 
@@ -205,6 +228,9 @@ class SalesClickMatch(LiveTable):
     columns = schema(trans_dt=DATE, program_id=INT, publisher_id=LONG, sale_rows=LONG, igmb=TOTAL, clicks=LONG)
     backing_days = 7
 
+    def part(self) -> Column:
+        return month_number("trans_dt")
+
     def plan(self, sales: DataFrame, clicks: DataFrame) -> DataFrame:
         events = [
             sales.where(is_affiliate_sale(self.rules)),
@@ -241,6 +267,9 @@ class PublisherDaily(LiveTable):
     keys = tuple(GRAIN)
     columns = PUBLISHER_DAILY
 
+    def part(self) -> Column:
+        return month_number("trans_dt")
+
     def plan(self, sales: DataFrame, earnings: DataFrame, clicks: DataFrame) -> DataFrame:
         affiliate = sales.where(is_affiliate_sale(self.rules)).withColumn("mobile", is_mobile(self.rules))
         new_sales = first_sightings(affiliate.where(has_sale_id()).select(*GRAIN, *SALE_ID, "mobile"))

@@ -7,11 +7,13 @@ from enum import Enum, auto
 from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from clickledger.rules import LEGACY, Rules
+from clickledger.schemas import schema
 from clickledger.session import apply_defaults, single_machine_defaults
 from clickledger.sources.tables import KeyedTable, StoredTable
 from clickledger.sources.warehouse import Warehouse
@@ -33,11 +35,6 @@ class Effect(Enum):
     APPEND = auto()
     OVERWRITE_KEYS = auto()
     ADD_TO_KEYS = auto()
-    REPLACE = auto()
-
-    @property
-    def output_mode(self) -> str:
-        return "complete" if self is Effect.REPLACE else "update"
 
 
 class LiveTable(ABC):
@@ -59,16 +56,20 @@ class LiveTable(ABC):
         self.rules = rules
         if self.keys:
             additive = self.effect is Effect.ADD_TO_KEYS
-            self.table = KeyedTable(feeds.spark, f"{path}/table", self.columns, self.keys, additive)
+            self.table = KeyedTable(feeds.spark, f"{path}/table", self.columns, self.keys, additive, part=self.part())
             self._store = self.table.upsert
         else:
             self.table = StoredTable(feeds.spark, f"{path}/table", self.columns)
-            self._store = self.table.append if self.effect is Effect.APPEND else self.table.replace
+            self._store = self.table.append_folding
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming query over one stream per source."""
 
+    def part(self) -> Column | None:
+        """The part of a keyed table that a key lies in. A batch costs only as much as the parts that it touches."""
+        return None
+
     def finish_batch(self, batch: DataFrame) -> DataFrame:
         """The rest of the work on each batch: whatever needs no state, or cannot be said in a streaming query."""
         return batch
@@ -81,7 +82,7 @@ class LiveTable(ABC):
         """Resume from the saved progress. Poll ``every`` so often or, without it, stop when nothing is left."""
         stream = self.plan(*map(self.feeds.stream, self.sources))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(self.effect.output_mode).foreachBatch(self._apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._apply).trigger(**trigger)
         with _stream_defaults(self.feeds.spark):
             return writer.start(checkpointLocation=f"{self.path}/progress")
 
@@ -100,6 +101,35 @@ class LiveTable(ABC):
             raise RuntimeError(f"the table and the saved progress under {self.path} do not belong together")
 
 
+class LiveLists(LiveTable):
+    """Keyed totals, and for each ``group`` of keys a short list of ``entries`` that is derived from its totals.
+
+    A batch updates the totals, and then publishes new lists for just the groups that it touched. If it stops in
+    between, its replay finds the totals stored and makes up for the lists.
+    """
+
+    group: ClassVar[tuple[str, ...]]
+    entries: ClassVar[StructType]
+
+    def __init__(self, feeds: Feeds, warehouse: Warehouse, path: str, rules: Rules = LEGACY):
+        super().__init__(feeds, warehouse, path, rules)
+        columns = schema(StructType([self.columns[name] for name in self.group]), entries=ArrayType(self.entries))
+        self.lists = KeyedTable(feeds.spark, f"{path}/lists", columns, self.group, part=self.part())
+
+    @abstractmethod
+    def derive(self, totals: DataFrame) -> DataFrame:
+        """The entries of the groups in ``totals``, each of which is complete."""
+
+    def read(self) -> DataFrame:
+        return self.lists.read().select(*self.group, F.inline("entries"))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        super()._apply(batch, batch_id)
+        if self.lists.version().progress != str(batch_id):
+            groups = self.derive(self.table.read_changed_groups(self.group)).groupBy(*self.group)
+            self.lists.upsert(groups.agg(F.collect_list(F.struct(*self.entries.names)).alias("entries")), str(batch_id))
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in, for the moment, settings that the session leaves open. A query copies them when it starts."""

@@ -78,6 +78,21 @@ def test_a_refund_lets_a_dropped_publisher_back_among_the_leaders(after_delivery
     assert rows_of(leaders, "rk", "publisher_id", "igmb")[-1] == (125, 126, 874)
 
 
+def test_a_batch_derives_only_the_lists_that_it_touches_even_after_a_crash(
+    after_delivery, feeds, warehouse, output, crash_at_commit
+):
+    three_lists = [feed_row(), feed_row(program_id=2), feed_row(trans_dt=date(2024, 1, 1))]
+    after_delivery(jobs.QuarterLeaders, performance=three_lists)
+    crash_at_commit(f"{output}/lists")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        after_delivery(jobs.QuarterLeaders, performance=[feed_row(program_id=2)])
+    live = jobs.QuarterLeaders(feeds, warehouse(), output)
+    live.catch_up()
+    assert rows_of(live.read(), "program_id", "igmb") == [(1, 10), (1, 10), (2, 20)]
+    for table in (live.table.revisions, live.lists.revisions):
+        assert rows_of(table.read_folders(table.newest_folders()), "program_id") == [(2,)]
+
+
 def test_a_click_that_arrives_after_its_sales_backs_them(after_delivery):
     clicked = date(2025, 5, 1)
     sales = [sale(trans_dt=clicked + timedelta(days)) for days in (-1, 0, 6, 7)]
