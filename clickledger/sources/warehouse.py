@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from clickledger.schemas import FACT_DATES, INPUTS, conform
 from clickledger.sources.database import Database
 
-# How the tables that have no ``load_dt`` are cut into slices when they are read from a database.
+# How the tables other than the facts are cut into ranges when they are read from a database.
 _SLICED_BY = {
     "sellers": "user_id",
     "seller_segments": "seller_id",
     "publishers": "publisher_id",
+    "business_models": "publisher_id",
     "retail_calendar": "cal_dt",
     "markets": "program_id",
 }
@@ -117,5 +118,6 @@ class DatabaseWarehouse(Warehouse):
 
     def _scan(self, name: str) -> DataFrame:
         relation = self.relations.get(name, f"{self.location}.{name}")
-        slice_by = _SLICED_BY.get(name, "load_dt")
-        return self.database.read(self.spark, relation, INPUTS[name], slice_by, self.slices)
+        if name in _SLICED_BY:
+            return self.database.read(self.spark, relation, INPUTS[name], _SLICED_BY[name], self.slices)
+        return self.database.read_by_day(self.spark, relation, INPUTS[name], "load_dt", self.slices)

@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickledger.jobs.extracts import MarketExtracts
-from clickledger.plans.daily import publisher_daily_during
+from clickledger.plans.daily import publisher_daily_during, restated
 from clickledger.rules import LEGACY
 from clickledger.schemas import DATE, EARNINGS, INT, LONG, TEXT, schema
 from clickledger.sources.database import Database
@@ -127,6 +127,38 @@ def test_additive_upserts_add_up_across_compactions(spark, output):
     assert rows_of(table.read()) == [(None, 10), (1, 1), (2, 1), (3, 1), (4, 1)]
 
 
+def test_forty_small_upserts_leave_all_other_parts_alone(spark, output):
+    table = KeyedTable(spark, output, schema(id=LONG, clicks=LONG), ["id"], additive=True, part=F.col("id") % 10)
+    rows = spark.range(0, 1000, numPartitions=1).withColumn("clicks", F.lit(1))
+    table.upsert(rows)
+    untouched = {folder for folder in table.version().folders if not folder.endswith("=3")}
+    for _ in range(40):
+        table.upsert(rows.where("id = 3"))
+        assert untouched <= set(table.version().folders) and len(table.version().folders) <= 9 + table.max_revisions
+    assert rows_of(table.read()) == [(number, 41 if number == 3 else 1) for number in range(1000)]
+    assert rows_of(table.read_changed_groups(["id"])) == [(3, 41)]
+
+
+def test_many_small_appends_keep_the_list_of_folders_short(spark, output):
+    table = StoredTable(spark, output, schema(id=LONG))
+    for number in range(66):
+        table.append_folding(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.version().folders) <= 14
+    assert len(table.version().folders) == 3
+    assert rows_of(table.read()) == [(number,) for number in range(66)]
+
+
+def test_a_catalog_name_shows_the_current_rows_only(spark, output, notes):
+    table = DatedTable(spark, output, NOTES, view="default.current_notes")
+    table.refresh_view()
+    assert spark.table(table.view).collect() == []
+    table.replace(notes((None, "old"), (MON, "old"), (TUE, "old")))
+    earlier = spark.table(table.view)
+    table.replace_dates(notes((MON, "new")), [MON, TUE])
+    assert rows_of(spark.newSession().table(table.view)) == [(None, "old"), (MON, "new")]
+    assert rows_of(earlier) == [(None, "old"), (MON, "old"), (TUE, "old")]
+
+
 def test_csv_extracts_keep_every_character(spark, warehouse, output):
     columns = schema(program_id=INT, publisher_id=LONG, company_name=TEXT, trans_dt=DATE)
     rows = [(4, number, name, DAY if number % 2 else None) for number, name in enumerate(AWKWARD_NAMES)]
@@ -216,7 +248,16 @@ def test_reports_run_straight_off_a_database_that_has_its_own_names(spark, awkwa
     assert "*EqualTo(REASON_CD,0)" in final_plan(remote.clicks.where("reason_cd = 0"))
 
 
+def test_the_newest_days_are_shared_among_all_connections(spark, warehouse, database):
+    history = warehouse(earnings=[earning(trans_dt=DAY - timedelta(age)) for age in range(500)]).earnings
+    history.toDF(*map(str.upper, EARNINGS.names)).write.jdbc(database.url, "history")
+    remote = DatabaseWarehouse(spark, "app", database=database, relations={"earnings": "history"}).as_of(MON)
+    per_slice = restated(remote.earnings, MON).groupBy(F.spark_partition_id()).count()
+    assert len(sizes := [size for _, size in per_slice.collect()]) == 8 and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_an_empty_database_table_can_be_read(spark, database):
+    assert database.read_by_day(spark, "no_earnings", EARNINGS, "load_dt").collect() == []
     assert database.read(spark, "no_earnings", EARNINGS, "trans_dt").collect() == []
 
 
