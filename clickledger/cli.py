@@ -9,36 +9,52 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, timedelta
+from pathlib import Path
 
 from clickledger.jobs.backfill import backfill_b2c_daily, backfill_publisher_daily
 from clickledger.jobs.incremental import DailySpend, EarningsArchive, LabelRegister
 from clickledger.jobs.intake import load_sales_extract, validate_sales
-from clickledger.jobs.ranking import RankingRefresh, RankingStatus
+from clickledger.jobs.quarterly import REPORTS, QuarterReports
+from clickledger.jobs.ranking import RankingRefresh, RankingStatus, store_sales_feed
+from clickledger.jobs.repair import repair_publisher_daily
 from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
+from clickledger.plans.gates import reporting_periods
 from clickledger.queries.catalog import QUERIES
-from clickledger.rules import CORRECTED, LEGACY, Rules
+from clickledger.rules import CORRECTED, LEGACY, Period, Rules
 from clickledger.session import build_session
+from clickledger.sources.database import Database
 from clickledger.sources.tables import superseded_under
-from clickledger.sources.warehouse import CatalogWarehouse, Warehouse
+from clickledger.sources.warehouse import CatalogWarehouse, DatabaseWarehouse, Warehouse
 from clickledger.streaming.feeds import Feeds
 from clickledger.streaming.jobs import LIVE_TABLES
 
 WAITING = 3
 _EXIT_CODES = {WeeklyStatus.NOT_READY: WAITING, RankingStatus.NOT_DUE: WAITING, RankingStatus.CALENDAR_GAP: 1}
 
+# The arguments of queries that follow the run date, directly or through the data and the calendar.
+_DAYS_BEFORE_RUN = {"as_of": 0, "new_run": 0, "old_run": 7}
+_FROM_CALENDAR = {
+    "quarter": lambda periods: periods.quarter,
+    "weeks": lambda periods: periods.weeks,
+    "frozen_on": lambda periods: periods.quarter.last + timedelta(7),
+    "trained_through": lambda periods: periods.latest,
+    "shown": lambda periods: Period(periods.quarter.first, periods.latest),
+}
+
 
 def weekly(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """Restate the daily tables and, if the sources are fresh, publish the market extracts."""
-    job = WeeklyRefresh(warehouse, args.output, rules)
+    job = WeeklyRefresh(warehouse, args.output, rules, args.publish_in)
     return asdict(job.run(args.as_of)) | {"extracts": job.extracts.folders()}
 
 
 def ranking(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """If it is due, rebuild last quarter's ranking where needed and publish the leaders."""
-    job = RankingRefresh(warehouse, args.output, rules)
+    feed = store_sales_feed(warehouse, f"{args.output}/sales_feed", rules) if args.from_sales else None
+    job = RankingRefresh(warehouse, args.output, rules, args.publish_in, feed)
     return asdict(job.run(args.as_of)) | {"extracts": job.extracts.folders()}
 
 
@@ -48,9 +64,23 @@ def report_pack(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) ->
     return {"status": pack.publish(args.as_of), "reports": pack.files.folders()}
 
 
+def quarter_reports(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
+    """Store last quarter's market rankings and audits, and its leaders' figures for every full week since."""
+    job = QuarterReports(warehouse, args.output, rules)
+    if (periods := job.run(args.as_of, args.markets)) is None:
+        return {"status": WeeklyStatus.NOT_READY}
+    return periods._asdict() | {name: job.report(args.as_of, name).folders() for name in REPORTS}
+
+
+def repair(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
+    """Audit every date of the daily publisher table against the facts, and rebuild the wrong ones."""
+    table = WeeklyRefresh(warehouse, args.output, rules, args.publish_in).publisher_daily
+    return {"rebuilt_dates": repair_publisher_daily(warehouse.as_of(args.as_of), table, rules)}
+
+
 def backfill(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """Load the whole history of the two daily tables, or resume doing so."""
-    job = WeeklyRefresh(warehouse, args.output, rules)
+    job = WeeklyRefresh(warehouse, args.output, rules, args.publish_in)
     backfill_b2c_daily(warehouse, job.b2c_daily, rules)
     backfill_publisher_daily(warehouse, job.publisher_daily, rules)
     return {"loaded_through": job.publisher_daily.version().progress}
@@ -85,46 +115,69 @@ def stream(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict
 
 def query(args: argparse.Namespace, warehouse: Warehouse, rules: Rules) -> dict:
     """Run one query and write its result to a new Parquet folder."""
-    overrides = {"as_of": args.as_of} if args.as_of else {}
-    QUERIES[args.name](warehouse.spark, warehouse.location, **overrides).write.parquet(args.output)
+    parameters, as_of = inspect.signature(QUERIES[args.name]).parameters, args.as_of or date.today()
+    dates = {name: as_of - timedelta(days) for name, days in _DAYS_BEFORE_RUN.items() if name in parameters}
+    if derived := parameters.keys() & _FROM_CALENDAR.keys():
+        seen = warehouse.as_of(as_of)
+        if (periods := reporting_periods(seen.performance, seen.calendar, as_of, rules)) is None:
+            return {"status": WeeklyStatus.NOT_READY}
+        dates |= {name: _FROM_CALENDAR[name](periods) for name in derived}
+    QUERIES[args.name](warehouse.spark, warehouse.location, **dates).write.parquet(args.output)
     return {"result": args.output}
 
 
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    if not args.jdbc_url:
+        return (CatalogWarehouse if args.catalog else Warehouse)(build_session(), args.input)
+    options = json.loads(args.jdbc_options.read_text(encoding="utf-8")) if args.jdbc_options else {}
+    return DatabaseWarehouse(build_session(), args.input, database=Database(args.jdbc_url, options), slices=args.slices)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickledger", description="Affiliate publisher reporting on Apache Spark.")
-    parser.set_defaults(catalog=False, corrected=False)
+    parser.set_defaults(catalog=False, jdbc_url=None, corrected=False, markets=None)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     subparsers.add_parser("list", help="Show the available queries.")
     superseded = subparsers.add_parser("superseded", help="Show the folders that no stored table needs any more.")
     superseded.add_argument("--output", required=True, help="the folder that holds the stored tables")
 
     commands = {}
-    for job in (weekly, ranking, report_pack, backfill, absorb, intake, stream, query):
+    for job in (weekly, ranking, report_pack, quarter_reports, repair, backfill, absorb, intake, stream, query):
         command = commands[job] = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="the folder that holds the warehouse's tables")
         command.add_argument("--output", required=True, help="the folder for what is stored")
         if job is not query:
-            command.add_argument("--catalog", action="store_true", help="take --input as a catalog database")
-    for job in (weekly, ranking, report_pack, absorb):
+            source = command.add_mutually_exclusive_group()
+            source.add_argument("--catalog", action="store_true", help="take --input as a catalog database")
+            source.add_argument("--jdbc-url", help="take --input as a schema of this SQL database")
+            command.add_argument("--jdbc-options", type=Path, help="a JSON file with the user, password and so on")
+            command.add_argument("--slices", type=int, default=8, help="database connections per table")
+    for job in (weekly, ranking, report_pack, quarter_reports, repair, absorb):
         commands[job].add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    for job in (weekly, backfill, report_pack):
+    for job in (weekly, ranking, repair, backfill, report_pack):
         commands[job].add_argument("--corrected", action="store_true", help="count without the legacy faults")
+    for job in (weekly, ranking, repair, backfill):
+        commands[job].add_argument("--publish-in", help="a catalog database in which to keep views of the tables")
+    for job in (weekly, ranking, quarter_reports):
+        commands[job].add_argument("--markets", nargs="+", metavar="MARKET", help="who gets the extracts or reports")
+    commands[ranking].add_argument("--from-sales", action="store_true", help="rank raw sales, not the performance feed")
     commands[intake].add_argument("--extract", help="a folder of delimited sales")
     commands[stream].add_argument("table", choices=LIVE_TABLES)
     commands[stream].add_argument("--landing", required=True, help="the folder with one subfolder per feed")
     commands[stream].add_argument("--every", help="keep polling, as in '5 minutes'; default: stop when caught up")
     commands[stream].add_argument("--batch-bytes", type=int, help="the most to take from a feed in one batch")
     commands[query].add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' shows")
-    commands[query].add_argument("--as-of", type=date.fromisoformat, help="for the queries that take a run date")
+    commands[query].add_argument("--as-of", type=date.fromisoformat, help="default: today, if the query has a date")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "query" and args.as_of and "as_of" not in inspect.signature(QUERIES[args.name]).parameters:
-        parser.error(f"{args.name} takes no --as-of")
+    if args.command == "query" and args.as_of:
+        if inspect.signature(QUERIES[args.name]).parameters.keys().isdisjoint(_DAYS_BEFORE_RUN | _FROM_CALENDAR):
+            parser.error(f"{args.name} takes no --as-of")
     if args.command == "list":
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")
@@ -135,7 +188,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)
-    warehouse = (CatalogWarehouse if args.catalog else Warehouse)(build_session(), args.input)
-    outcome = args.job(args, warehouse, CORRECTED if args.corrected else LEGACY)
+    rules = CORRECTED if args.corrected else LEGACY
+    if args.markets:
+        rules = replace(rules, weekly_markets=tuple(args.markets), ranking_markets=tuple(args.markets))
+    outcome = args.job(args, _warehouse(args), rules)
     print(json.dumps(outcome, default=str))
     return _EXIT_CODES.get(outcome.get("status"), 0)

@@ -33,7 +33,7 @@ def last_cutoff(table: StoredTable) -> date | None:
     return date.fromisoformat(progress) if progress else None
 
 
-def _new_loads(rows: DataFrame, table: StoredTable, cutoff: date) -> DataFrame | None:
+def new_loads(rows: DataFrame, table: StoredTable, cutoff: date) -> DataFrame | None:
     """The rows loaded since the table's last cutoff and up to ``cutoff``; ``None`` if it is that far already."""
     done = last_cutoff(table)
     loaded = rows.where(F.col("load_dt") <= cutoff)
@@ -49,7 +49,7 @@ class EarningsArchive:
         self.table = StoredTable(spark, path, schema(EARNINGS, batch_dt=DATE))
 
     def append_new_loads(self, earnings: DataFrame, cutoff: date) -> None:
-        batch = _new_loads(earnings, self.table, cutoff)
+        batch = new_loads(earnings, self.table, cutoff)
         if batch is not None:
             self.table.append(batch.withColumn("batch_dt", F.lit(cutoff)), progress=cutoff.isoformat())
 
@@ -62,7 +62,7 @@ class DailySpend:
 
     def merge_new_loads(self, earnings: DataFrame, cutoff: date) -> None:
         """Add the newly loaded rows to their keys. Only the dates that they touch are read and rewritten."""
-        batch = _new_loads(earnings, self.table, cutoff)
+        batch = new_loads(earnings, self.table, cutoff)
         if batch is None:
             return
         dates = [row.trans_dt for row in batch.select("trans_dt").distinct().collect()]

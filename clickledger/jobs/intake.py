@@ -27,8 +27,15 @@ class Intake:
         self.columns = columns
         self._areas = StoredTable(spark, path, schema(columns, findings, area=TEXT), partition_by="area")
 
-    def replace(self, rows: DataFrame, is_clean: Column) -> None:
-        self._areas.replace(rows.withColumn("area", F.when(is_clean, "clean").otherwise("quarantine")))
+    def replace(self, rows: DataFrame, is_clean: Column, expected_rows: int | None = None) -> None:
+        """With ``expected_rows``, the written rows are counted first, and go live only if they are that many."""
+
+        def check_count(written: DataFrame) -> None:
+            if expected_rows is not None and (stored_rows := written.count()) != expected_rows:
+                raise RowCountMismatch(f"{expected_rows} rows came in but {stored_rows} were written")
+
+        area = F.when(is_clean, "clean").otherwise("quarantine")
+        self._areas.replace(rows.withColumn("area", area), check=check_count)
 
     def clean(self) -> DataFrame:
         return self._areas.read().where(F.col("area") == "clean").select(self.columns.names)
@@ -36,19 +43,13 @@ class Intake:
     def quarantine(self) -> DataFrame:
         return self._areas.read().where(F.col("area") == "quarantine").drop("area")
 
-    def check_holds(self, expected_rows: int) -> None:
-        stored_rows = self._areas.read().count()
-        if stored_rows != expected_rows:
-            raise RowCountMismatch(f"{expected_rows} rows came in but {stored_rows} are stored")
-
 
 def validate_sales(warehouse: Warehouse, path: str, rules: Rules = LEGACY) -> Intake:
     """Quarantine, with their ``verdict``, the sales that the reports would silently drop or misplace."""
     intake = Intake(warehouse.spark, path, SALE_TRANSACTIONS, schema(verdict=TEXT))
     sales = warehouse.sales
     judged = with_verdict(sales, warehouse.calendar, warehouse.publishers, warehouse.sellers, rules)
-    intake.replace(judged, F.col("verdict") == OK)
-    intake.check_holds(sales.count())
+    intake.replace(judged, F.col("verdict") == OK, expected_rows=sales.count())
     return intake
 
 

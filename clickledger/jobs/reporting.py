@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from clickledger.jobs.extracts import MarketExtracts
+from clickledger.jobs.incremental import new_loads
 from clickledger.jobs.ranking import RankingRefresh
 from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.plans.market_report import MARKET_REPORT, market_report
@@ -55,9 +57,15 @@ class ActivePublishers:
         columns = schema(click_dt=DATE, program_id=INT, click_all=LONG, publishers=BinaryType())
         self.summaries = StoredTable(spark, path, columns)
 
-    def add(self, clicks: DataFrame) -> None:
-        """Summarise clicks that have not been added before. Late ones merge with their day's earlier summary."""
-        self.summaries.append(daily_publisher_sketches(clicks, self.rules))
+    def add_new_loads(self, clicks: DataFrame, cutoff: date | None = None) -> None:
+        """Summarise the clicks loaded since the last run and up to ``cutoff``, by default their latest load.
+
+        The cutoff is saved with the summaries, so a repeated run adds nothing. Late clicks merge with their day's
+        earlier summary.
+        """
+        cutoff = cutoff or clicks.agg(F.max("load_dt")).first()[0]
+        if cutoff and (batch := new_loads(clicks, self.summaries, cutoff)) is not None:
+            self.summaries.append(daily_publisher_sketches(batch, self.rules), progress=cutoff.isoformat())
 
     def per_period(self, calendar: DataFrame, markets: DataFrame) -> DataFrame:
         return active_publishers(self.summaries.read(), calendar, markets)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.codes import has_sale_id, is_accepted_click, is_affiliate_sale, on_device
 from clickledger.functions.dates import during_any
-from clickledger.functions.measures import total
+from clickledger.functions.measures import feed_igmb, tally, total
 from clickledger.operators.joins import stack
 from clickledger.rules import LEGACY, Period, Rules
-from clickledger.schemas import GRAIN, PUBLISHER_DAILY, SALE_ID, TOTAL, conform
+from clickledger.schemas import GRAIN, GRAND_TOTAL, LONG, PUBLISHER_DAILY, SALE_ID, TOTAL, conform
 
 DEVICES = ("desktop", "mobile")
 DEVICE_AMOUNTS = {f"{amount}_{device}": (amount, device) for amount in ("igmb", "irev") for device in DEVICES}
@@ -54,9 +54,9 @@ def device_totals(sales: DataFrame, keys: Sequence[str], rules: Rules = LEGACY)
     )
 
 
-def device_amounts_daily(sales: DataFrame, rules: Rules = LEGACY) -> DataFrame:
+def device_amounts_daily(sales: DataFrame, rules: Rules = LEGACY, *keys: str) -> DataFrame:
     """The amounts of ``device_sales_daily`` alone, which saves the shuffle that its distinct counts need."""
-    return sales.where(is_affiliate_sale(rules)).groupBy(GRAIN).agg(*_device_sums(rules))
+    return sales.where(is_affiliate_sale(rules)).groupBy(*GRAIN, *keys).agg(*_device_sums(rules))
 
 
 def _device_sums(rules: Rules) -> list[Column]:
@@ -111,6 +111,33 @@ def publisher_daily_during(
     return publisher_daily(sales.where(inside), earnings.where(inside), clicks, rules)
 
 
+def publisher_history(sales: DataFrame, earnings: DataFrame, clicks: DataFrame, rules: Rules = LEGACY) -> DataFrame:
+    """``publisher_daily`` of all dated rows: what a complete stored table holds."""
+    return publisher_daily(sales, earnings, clicks, rules).where(F.col("trans_dt").isNotNull())
+
+
+def control_totals() -> list[Column]:
+    """The three figures by which rows of the daily publisher table are checked against their sources."""
+    totals = {"igmb": feed_igmb(), "spend": total("spend", GRAND_TOTAL), "click_all": tally("click_all")}
+    return [figure.alias(name) for name, figure in totals.items()]
+
+
+def daily_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per date, the control totals of two states of the daily publisher table, and how many keys differ in them."""
+    figures = {"igmb": GRAND_TOTAL, "spend": GRAND_TOTAL, "clicks": LONG}
+    sides = [
+        rows.select(*GRAIN, F.col("igmb_desktop") + F.col("igmb_mobile"), "spend", "click_all").toDF(
+            *GRAIN, *[f"{state}_{figure}" for figure in figures]
+        )
+        for state, rows in (("old", old), ("new", new))
+    ]
+    kinds = {f"{state}_{figure}": kind for figure, kind in figures.items() for state in ("old", "new")}
+    sums = [total(name, kind).alias(name) for name, kind in kinds.items()]
+    differs = F.greatest(*[F.col(f"old_{figure}") != F.col(f"new_{figure}") for figure in figures])
+    per_key = stack(sides).groupBy(GRAIN).agg(*sums)
+    return per_key.groupBy("trans_dt").agg(F.count_if(differs).alias("wrong_keys"), *sums)
+
+
 def legacy_revenue() -> dict[str, Column]:
     """The revenue columns as they have always been published: filled with merchandise value."""
     return {f"irev_{device}": F.col(f"igmb_{device}") for device in DEVICES}

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,26 @@ def quarter_to_rank(calendar: DataFrame, day: Column) -> Period | None:
     return Period(first, last) if first else None
 
 
+class ReportingPeriods(NamedTuple):
+    """What a run reports on: the ``quarter`` before its ``latest`` data, and the starts of the full ``weeks`` since."""
+
+    latest: date
+    quarter: Period
+    weeks: list[date]
+
+
+def reporting_periods(
+    performance: DataFrame, calendar: DataFrame, as_of: date, rules: Rules = LEGACY
+) -> ReportingPeriods | None:
+    """``None`` if there is no recent data, or the calendar lacks its date or the quarter before it."""
+    latest = latest_date(performance, as_of, rules).first().max_dt
+    if (quarter := quarter_to_rank(calendar, date_literal(latest))) is None:
+        return None
+    start = F.col("retail_week_beg_dt")
+    weeks = calendar.where((start > quarter.last) & (F.date_add(start, 6) <= latest)).select(start).distinct()
+    return ReportingPeriods(latest, quarter, sorted(week[0] for week in weeks.collect()))
+
+
 def ranking_is_stale(ranking: DataFrame, quarter_end: Column) -> DataFrame:
     """One row: the ranking's last active date, and ``stale`` if it is empty or ends before ``quarter_end``."""
     behind = F.col("end_dt").isNull() | (F.col("end_dt") < quarter_end)

@@ -13,10 +13,10 @@ from clickledger.jobs.incremental import DailySpend, EarningsArchive, LabelRegis
 from clickledger.jobs.intake import validate_sales
 from clickledger.jobs.reporting import ActivePublishers
 from clickledger.operators.joins import stack
+from clickledger.plans.daily import publisher_history
 from clickledger.plans.quality import OK
 from clickledger.plans.ranking import publisher_ranking
 from clickledger.plans.reports import named_daily_performance
-from clickledger.queries.daily import publisher_daily
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER, PREVIOUS_RUN, QUARTER_BEFORE_LAST
 from clickledger.rules import LEGACY, Period
 from clickledger.schemas import EARNINGS, PUBLISHER_DAILY, PUBLISHER_RANKING
@@ -73,7 +73,7 @@ def active_publishers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active publishers per market and week or quarter, answered from stored daily summaries."""
     tables = Warehouse(spark, data_dir)
     active = ActivePublishers(spark, new_workspace(spark, "publisher-summaries"))
-    active.add(tables.clicks)
+    active.add_new_loads(tables.clicks)
     return active.per_period(tables.calendar, tables.markets)
 
 
@@ -86,10 +86,11 @@ def market_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.read()
 
 
-def export_by_market(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The restated rows of the daily publisher table, as read back from one Parquet folder per market."""
+def export_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily publisher table of all dates, as read back from one Parquet folder per market."""
+    tables = Warehouse(spark, data_dir)
     extracts = MarketExtracts(spark, new_workspace(spark, "market-parquet"), PUBLISHER_DAILY, PARQUET)
-    extracts.publish(publisher_daily(spark, data_dir, as_of=as_of), Warehouse(spark, data_dir).markets)
+    extracts.publish(publisher_history(tables.sales, tables.earnings, tables.clicks), tables.markets)
     return extracts.read()
 
 

@@ -30,8 +30,8 @@ def publisher_ranking(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 
 
 def publisher_ranking_corrected(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The ranking with each publisher counted once, under its most recent label."""
-    tables = Warehouse(spark, data_dir)
+    """The ranking from the rows loaded by the run date, each publisher counted once under its most recent label."""
+    tables = Warehouse(spark, data_dir).as_of(as_of)
     quarter = gates.quarter_to_rank(tables.calendar, _latest(tables, as_of))
     return ranking.publisher_ranking(tables.performance, tables.publishers, current_labels(tables.labels), quarter)
 
@@ -40,7 +40,8 @@ def checkpoint_gate(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, due_dt: date | None = date(2025, 5, 10)
 ) -> DataFrame:
     """Whether the performance feed has reached the checkpoint, so that the ranking job is due."""
-    return gates.checkpoint_gate(gates.latest_date(Warehouse(spark, data_dir).performance, as_of), due_dt)
+    seen = Warehouse(spark, data_dir).as_of(as_of)
+    return gates.checkpoint_gate(gates.latest_date(seen.performance, as_of), due_dt)
 
 
 def previous_quarter_days(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -66,9 +67,9 @@ def ranking_is_stale(
 
 
 def advance_checkpoint(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The checkpoint that a ranking run on the latest data would leave behind."""
-    tables = Warehouse(spark, data_dir)
-    return gates.next_checkpoint(tables.calendar, _latest(tables, as_of))
+    """The checkpoint that a ranking run which is due on ``as_of`` leaves behind."""
+    seen = Warehouse(spark, data_dir).as_of(as_of)
+    return gates.next_checkpoint(seen.calendar, _latest(seen, as_of))
 
 
 def market_ranking(spark: SparkSession, data_dir: str, *, quarter: Period = LAST_QUARTER) -> DataFrame:

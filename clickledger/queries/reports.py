@@ -1,20 +1,21 @@
 """Reports on publishers, sellers, programs and markets."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.plans import network, reports, sellers, sketches, trends
+from clickledger.plans import network, reports, sellers, sketches, trends, value
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER
 from clickledger.rules import Period
 from clickledger.sources.warehouse import Warehouse
 
-WEEKS_SINCE_LAST_QUARTER = Period(date(2025, 4, 6), date(2025, 5, 10))
+SUNDAYS_SINCE = tuple(Period(date(2025, 4, 6), date(2025, 5, 4)).days()[::7])
 PACED_DAYS = Period(date(2024, 1, 1), date(2025, 5, 17))
 
 
 def top_publisher_weekly_report(
-    spark: SparkSession, data_dir: str, *, quarter: Period = LAST_QUARTER, weeks: Period = WEEKS_SINCE_LAST_QUARTER
+    spark: SparkSession, data_dir: str, *, quarter: Period = LAST_QUARTER, weeks: Sequence[date] = SUNDAYS_SINCE
 ) -> DataFrame:
     """Clicks, spend, sales and revenue of one quarter's leaders in each of the following weeks."""
     tables = Warehouse(spark, data_dir)
@@ -45,6 +46,17 @@ def quarter_pacing(spark: SparkSession, data_dir: str, *, shown: Period = PACED_
     return reports.quarter_pacing(tables.earnings, tables.calendar, shown)
 
 
+def quarter_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's change in value between quarters, split into new and lost publishers and the others' drivers."""
+    tables = Warehouse(spark, data_dir)
+    return value.quarter_growth_bridge(tables.sales, tables.clicks, tables.calendar)
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each publisher's merchandise value is refunded, and how late."""
+    return value.refund_reconciliation(Warehouse(spark, data_dir).sales)
+
+
 def b2c_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each program's weekly affiliate sales that business sellers make."""
     tables = Warehouse(spark, data_dir)

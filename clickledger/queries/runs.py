@@ -1,32 +1,34 @@
 """Trial runs of the refresh jobs in a new workspace, to see what they would store in the real tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.dates import date_literal, during
+from clickledger.functions.dates import date_literal
 from clickledger.functions.measures import feed_igmb, tally, total
 from clickledger.jobs.backfill import backfill_b2c_daily, backfill_publisher_daily
-from clickledger.jobs.ranking import RankingRefresh, RankingStatus
+from clickledger.jobs.quarterly import LEADER_WEEKS, QuarterReports
+from clickledger.jobs.ranking import RankingRefresh, RankingStatus, store_sales_feed
+from clickledger.jobs.repair import repair_publisher_daily
 from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.steps import Stopped, stop_after
 from clickledger.jobs.weekly import WeeklyRefresh, WeeklyStatus
 from clickledger.operators.joins import stack
-from clickledger.plans.daily import device_amounts_daily
-from clickledger.plans.ranking import publisher_ranking
+from clickledger.plans.daily import control_totals, daily_changes, publisher_history
 from clickledger.queries.defaults import AS_OF, LAST_QUARTER, PREVIOUS_RUN
 from clickledger.rules import Period, Rules
-from clickledger.schemas import DAILY_PERFORMANCE, GRAIN, GRAND_TOTAL
+from clickledger.schemas import GRAIN, GRAND_TOTAL
 from clickledger.session import new_workspace, side_by_side
-from clickledger.sources.tables import StoredTable
 from clickledger.sources.warehouse import Warehouse
 
 TWO_WEEKS = (PREVIOUS_RUN, AS_OF)
 WEEKS_OF_A_STALL = (date(2025, 4, 14), date(2025, 4, 21))
 WEEKS_ACROSS_A_QUARTER_END = tuple(Period(date(2025, 3, 31), date(2025, 4, 28)).days()[::7])
+MARKETS_BY_RUN = {date(2024, 7, 1): ("UK", "DE"), date(2025, 2, 10): ("FR", "FRITES")}
 
 
 def _weekly_job(spark: SparkSession, data_dir: str) -> WeeklyRefresh:
@@ -139,10 +141,49 @@ def ranking_refresh_schedule(
 
 def ranking_from_sales(spark: SparkSession, data_dir: str, *, quarter: Period = LAST_QUARTER) -> DataFrame:
     """The ranking made from stored daily figures of raw sales, in place of the separate performance feed."""
-    tables = Warehouse(spark, data_dir)
-    feed = StoredTable(spark, new_workspace(spark, "daily-performance"), DAILY_PERFORMANCE)
-    feed.replace(device_amounts_daily(tables.sales.where(during("trans_dt", quarter))))
-    return publisher_ranking(feed.read(), tables.publishers, tables.labels, quarter)
+    tables, workspace = Warehouse(spark, data_dir), new_workspace(spark, "ranking")
+    job = RankingRefresh(tables, workspace, feed=store_sales_feed(tables, f"{workspace}/sales_feed"))
+    job.rebuild(quarter)
+    return job.ranking.read()
+
+
+def catalog_publication(
+    spark: SparkSession, data_dir: str, *, runs: Sequence[date] = WEEKS_ACROSS_A_QUARTER_END[:2]
+) -> DataFrame:
+    """The daily publisher table's totals as a SQL reader finds them under its catalog name after each run."""
+    tables, workspace = Warehouse(spark, data_dir), new_workspace(spark, "published")
+    database = workspace.rpartition("/")[2].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{workspace}/catalog'")
+    jobs = WeeklyRefresh(tables, workspace, publish_in=database), RankingRefresh(tables, workspace, publish_in=database)
+    readings = []
+    for as_of in runs:
+        side_by_side(spark, *[partial(job.run, as_of) for job in jobs])
+        readings.append(spark.table(f"{database}.publisher_daily").withColumn("as_of", date_literal(as_of)))
+    publishers = F.count_distinct("publisher_id").alias("publishers")
+    return stack(readings).groupBy("as_of", "trans_dt", "program_id").agg(publishers, *control_totals())
+
+
+def daily_table_repair(
+    spark: SparkSession, data_dir: str, *, first_load: date = date(2025, 4, 21), as_of: date = AS_OF
+) -> DataFrame:
+    """What an audit changes, date by date, in a stored table that has had just one weekly run since its first load."""
+    job = _weekly_job(spark, data_dir)
+    table, loaded = job.publisher_daily, job.warehouse.as_of(first_load)
+    table.replace(publisher_history(loaded.sales, loaded.earnings, loaded.clicks))
+    job.restate_publisher_daily(as_of)
+    before = table.read()
+    repair_publisher_daily(job.warehouse.as_of(as_of), table)
+    return daily_changes(before, table.read())
+
+
+def run_date_reports(
+    spark: SparkSession, data_dir: str, *, runs: Mapping[date, Sequence[str]] = MARKETS_BY_RUN
+) -> DataFrame:
+    """The leaders' weekly figures that runs on different dates store, each for its own quarter and markets."""
+    job = QuarterReports(Warehouse(spark, data_dir), new_workspace(spark, "quarter-reports"))
+    for as_of, markets in runs.items():
+        job.run(as_of, markets)
+    return stack(job.report(as_of, "leader_weeks").read().select(LEADER_WEEKS.names) for as_of in runs)
 
 
 def market_report_pack(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -1 +1 @@
-SELECT market, daily.* FROM ${publisher_daily} AS daily JOIN ${market_programs} USING (program_id)
+SELECT market, daily.* FROM ${daily_history_backfill} AS daily JOIN ${market_programs} USING (program_id)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.measures import tally
 from clickledger.operators.ranking import rank_within
-from clickledger.plans import daily, ranking
-from clickledger.queries.daily import b2c_daily, clicks_daily, device_sales_daily, spend_daily
+from clickledger.plans import daily, ranking, sellers
+from clickledger.queries.daily import clicks_daily, device_sales_daily, spend_daily
 from clickledger.queries.defaults import AS_OF
 from clickledger.queries.trace_rows import affiliate_sales
 from clickledger.schemas import GRAIN, PUBLISHER_DAILY, SALE_ID, conform
@@ -55,10 +55,11 @@ def paid_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).earnings.select(GRAIN).distinct()
 
 
-def b2c_program_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The business-seller table added up over its publishers. A sale credited to several counts for each."""
+def b2c_program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business sellers' sales of all dates added up over the publishers. One credited to several counts for each."""
+    tables = Warehouse(spark, data_dir)
     amounts = [F.sum(name).alias(name) for name in ("igmb", "irev")]
-    rows = b2c_daily(spark, data_dir, as_of=as_of)
+    rows = sellers.b2c_daily(tables.sales.where(F.col("trans_dt").isNotNull()), tables.sellers, tables.segments)
     return rows.groupBy("program_id", "trans_dt").agg(*amounts, tally("trans").alias("trans"))
 
 

@@ -35,7 +35,8 @@ class Rules:
     * the daily publisher table carries merchandise value in its revenue columns;
     * a device's sale count is one too high whenever the other device class has a row;
     * overlapping segment rows multiply business sellers' amounts;
-    * a day with a null program or publisher gets one row per source instead of one row.
+    * a day with a null program or publisher gets one row per source instead of one row;
+    * the ranking job credits a publisher once per row that it has in the list of business models.
 
     A single fresh source releases the weekly reports, unless ``strict_gate`` asks for all of them.
     """

@@ -50,8 +50,9 @@ SALE_TRANSACTIONS = schema(
 )
 EARNINGS = schema(trans_dt=DATE, program_id=INT, publisher_id=LONG, earning_usd=AMOUNT, load_dt=DATE)
 AFFILIATE_CLICKS = schema(click_dt=DATE, program_id=INT, publisher_id=LONG, click_id=LONG, reason_cd=INT, load_dt=DATE)
-DAILY_PERFORMANCE = schema(trans_dt=DATE, program_id=INT, publisher_id=LONG, igmb_desktop=TOTAL, igmb_mobile=TOTAL)
-PERFORMANCE = schema(DAILY_PERFORMANCE, load_dt=DATE)
+PERFORMANCE = schema(
+    trans_dt=DATE, program_id=INT, publisher_id=LONG, igmb_desktop=TOTAL, igmb_mobile=TOTAL, load_dt=DATE
+)
 
 INPUTS = {
     "sale_transactions": SALE_TRANSACTIONS,

@@ -2,14 +2,17 @@
 
 import json
 import shutil
+import uuid
 from datetime import date
 
 import pytest
 
 from clickledger import Warehouse
 from clickledger.cli import WAITING, main
+from clickledger.jobs.reporting import ReportPack
 from clickledger.jobs.weekly import WeeklyRefresh
 from clickledger.queries.catalog import QUERIES
+from clickledger.schemas import INPUTS
 from tests.support import calendar, click, earning, feed_row, label, rows_of, sale, write_table
 
 
@@ -86,7 +89,7 @@ def test_a_stream_takes_a_backlog_in_batches_and_picks_up_where_it_stopped(run,
 
 
 def test_a_query_writes_its_result(spark, run, output):
-    assert run("query", "spend_daily") == (0, {"result": output})
+    assert run("query", "spend_daily", "--as-of", "2025-05-12") == (0, {"result": output})
     assert rows_of(spark.read.parquet(output), "publisher_id", "spend") == [(7, 1)]
 
 
@@ -102,3 +105,40 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.partition(":")[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_query_finds_its_quarter_and_weeks_from_the_run_date(spark, warehouse, output, capsys):
+    feed = [feed_row(trans_dt=date(2024, 6, 30)), feed_row(trans_dt=date(2024, 7, 20), publisher_id=8)]
+    tables = warehouse(performance=feed)
+    command = ["query", "top_publisher_weekly_report", "--input", tables.location, "--output", output]
+    assert main([*command, "--as-of", "2024-09-02"]) == WAITING
+    assert main([*command, "--as-of", "2024-07-22"]) == 0
+    report = spark.read.parquet(output)
+    assert rows_of(report, "publisher_id", "week_beg_dt") == [(7, date(2024, 7, 7)), (7, date(2024, 7, 14))]
+
+
+def test_markets_can_be_chosen(run):
+    assert markets_of(run("weekly", "--as-of", "2025-05-12", "--markets", "FRITES", "UK")[1]["extracts"]) == ["FRITES"]
+    code, reports = run("quarter-reports", "--as-of", "2025-05-12", "--markets", "ES")
+    assert (code, reports["quarter"], markets_of(reports["leader_weeks"])) == (0, ["2025-01-01", "2025-03-31"], ["ES"])
+    assert run("repair", "--as-of", "2025-05-12") == (0, {"rebuilt_dates": []})
+
+
+def test_jobs_store_the_same_from_a_database_as_from_files(spark, awkward_dir, tmp_path):
+    files, url = Warehouse(spark, awkward_dir), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for name, columns in INPUTS.items():
+        files.table(name).toDF(*map(str.upper, columns.names)).write.jdbc(url, name)
+    (tmp_path / "options.json").write_text('{"fetchsize": "100"}')
+    connection = ["--jdbc-url", url, "--jdbc-options", str(tmp_path / "options.json"), "--slices", "3"]
+    sources = [[awkward_dir], ["app", *connection]]
+
+    stored = []
+    for number, source in enumerate(sources):
+        for job in ("weekly", "ranking"):
+            assert main([job, "--as-of", "2025-05-12", "--output", f"{tmp_path}/{number}", "--input", *source]) == 0
+        pack = ReportPack(files, f"{tmp_path}/{number}")
+        weekly, ranking = pack.weekly, pack.ranking
+        tables = [weekly.b2c_daily, weekly.publisher_daily, weekly.extracts]
+        tables += [ranking.ranking, ranking.extracts, ranking.checkpoint]
+        stored.append([rows_of(table.read()) for table in tables])
+    assert all(stored[0]) and stored[0] == stored[1]

@@ -6,8 +6,9 @@ import pytest
 
 from clickledger.jobs.incremental import DailySpend, EarningsArchive, LabelRegister
 from clickledger.jobs.intake import RowCountMismatch, load_sales_extract, validate_sales
+from clickledger.jobs.reporting import ActivePublishers
 from clickledger.jobs.steps import Stopped
-from tests.support import DAY, account, earning, label, rows_of, sale, seller
+from tests.support import DAY, account, click, earning, label, rows_of, sale, seller
 
 FIRST, SECOND = date(2025, 5, 5), date(2025, 5, 12)
 OLD, OLDER = date(2024, 3, 2), date(2024, 3, 1)
@@ -82,8 +83,22 @@ def test_validation_gives_each_sale_its_first_fault(warehouse, output):
     intake = validate_sales(tables, output)
     assert rows_of(intake.clean(), "publisher_id") == [(-999,), (-999,), (7,)]
     assert rows_of(intake.quarantine(), "channel_id", "verdict") == list(enumerate(verdict for verdict, _ in faults))
+
+
+def test_a_failed_count_leaves_the_earlier_table_live(warehouse, output):
+    intake = validate_sales(warehouse(sale_transactions=[sale()]), output)
+    doubled = warehouse(sale_transactions=[sale()], publishers=[account(7, None)], sellers=[seller(1)] * 2)
     with pytest.raises(RowCountMismatch):
-        intake.check_holds(11)
+        validate_sales(doubled, output)
+    assert (intake.clean().count(), intake.quarantine().count()) == (0, 1)
+
+
+def test_summarising_the_same_clicks_again_changes_nothing(spark, warehouse, output):
+    tables = warehouse(affiliate_clicks=[click(load_dt=FIRST), click(publisher_id=8, load_dt=SECOND)])
+    for cutoff in (FIRST, FIRST, None, None, SECOND):
+        ActivePublishers(spark, output).add_new_loads(tables.clicks, cutoff)
+    result = ActivePublishers(spark, output).per_period(tables.calendar, tables.markets)
+    assert set(rows_of(result, "click_all", "approx_publishers")) == {(2, 2)}
 
 
 def test_an_impossible_date_quarantines_its_line(spark, tmp_path, output):

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from clickledger import Warehouse
-from clickledger.queries import daily, ranking
+from clickledger.plans import sellers
+from clickledger.queries import audits, daily, ranking, reports
 from tests.support import earning, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -54,3 +55,17 @@ def test_a_table_in_date_folders_is_pruned(spark, warehouse, output):
     assert "2025-04-02" in part(scan, "PartitionFilters")
     assert result.count() == 1
     assert rows_of(Warehouse(spark, output).earnings) == rows_of(earnings)
+
+
+@pytest.mark.parametrize("query", [audits.click_spikes, audits.double_credited_sales, reports.refund_reconciliation])
+def test_one_scan_is_totalled_before_its_shuffle_and_joined_with_nothing(spark, awkward_dir, query):
+    plan = final_plan(query(spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "partial_" in plan.rpartition("Exchange")[2]
+
+
+def test_sales_are_totalled_before_they_meet_their_sellers(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sellers, "materialize", lambda rows: rows)
+    plan = final_plan(reports.b2c_share(spark, awkward_dir))
+    [scan] = scans(plan, "sale_transactions")
+    assert "partial_sum" in plan.partition(scan)[0].rpartition("Exchange hashpartitioning")[2]
