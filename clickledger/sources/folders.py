@@ -24,6 +24,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def uri(self, name: str) -> str:
+        """The entry's address with its file system spelled out."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toString()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:
