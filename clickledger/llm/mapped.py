@@ -50,7 +50,7 @@ class MappedShards:
         shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder.path, "none")
         files = tuple(folder.names())
         for name in files:
-            spark.sparkContext.addFile(f"{folder.path}/{name}")
+            spark.sparkContext.addFile(folder.uri(name))
         return cls(files)
 
     def open(self) -> dict[int, Arrays]:

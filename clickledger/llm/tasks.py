@@ -1,6 +1,7 @@
 """How rows reach Python on the executors: as Arrow data, in portions of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
@@ -24,6 +25,9 @@ from clickledger.sources.folders import Folder
 # So much text is worked on at a time, which keeps the arrays made from it small. A longer text goes alone.
 PORTION_BYTES = 512 * 1024
 
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]]
+
+_BATCH_OVERHEAD_BYTES = 1024
 _shipped_to = WeakSet()
 
 
@@ -36,9 +40,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, new_workspace(spark, "library")), f"{package.name}-modules.zip"
+    folder, name = Folder(spark, new_workspace(spark, "library")), f"{package.name}-{uuid.uuid4().hex}.zip"
     folder.create_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
+    context.addPyFile(folder.uri(name))
     _shipped_to.add(context)
 
 
@@ -77,7 +81,7 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in columns.names})
 
 
-def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], columns: pa.Schema):
+def map_batches(rows: DataFrame, work: BatchWork, columns: pa.Schema) -> DataFrame:
     """The rows that ``work`` yields, as values by column name, from the batches of each partition."""
     ship_library(rows.sparkSession)
 
@@ -85,7 +89,7 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
         waiting, size = [], 0
         for values in work(batches):
             waiting.append(pa.RecordBatch.from_pydict(values, columns))
-            size += waiting[-1].nbytes + 1024
+            size += waiting[-1].nbytes + _BATCH_OVERHEAD_BYTES
             if size >= PORTION_BYTES:
                 yield pa.concat_batches(waiting)
                 waiting, size = [], 0
@@ -96,11 +100,7 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]],
-    columns: pa.Schema,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], work: BatchWork, columns: pa.Schema
 ) -> DataFrame:
     """Like ``map_batches``, but ``work`` is called for each group of integer ``keys`` and streams its rows in order."""
 
