@@ -27,6 +27,7 @@ from clickledger.operators.joins import broadcast_if_small
 from clickledger.session import materialize
 
 PROBES_PER_SLOT = 8
+MISSES_PER_WITNESS = 1024
 
 _KEYS = pa.schema(dict.fromkeys(["doc_id", "key", "fingerprint"], pa.int64()))
 _SHARDS = pa.schema(dict.fromkeys(["shard", "bytes", "hits"], pa.int64()) | {"content": pa.binary()})
@@ -49,12 +50,15 @@ class LineIndex:
     @classmethod
     def build(cls, docs: DataFrame, min_length: int = 20, shard_keys: int = 1 << 18) -> Self:
         keys = _distinct_keys(docs, min_length).groupBy("key", "fingerprint")
-        counted = materialize(keys.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")))
-        repeated, single = counted.agg(F.count_if(F.col("documents") > 1), F.count_if(F.col("documents") == 1)).first()
+        counted = keys.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        # A few of the keys that get no slot are stored too, to tell how many probes will miss.
+        is_repeated = F.col("documents") > 1
+        counted = materialize(counted.where(is_repeated | (F.col("fingerprint") % MISSES_PER_WITNESS == 0)))
+        repeated, witnesses = counted.agg(F.count_if(is_repeated), F.count_if(~is_repeated)).first()
         shards = repeated // shard_keys + 1
-        entries = counted.where("documents > 1").withColumn("shard", F.pmod("key", F.lit(shards)))
+        entries = counted.where(is_repeated).withColumn("shard", F.pmod("key", F.lit(shards)))
         stored = materialize(map_groups(entries, ["shard"], [], _build_shard, _SHARDS))
-        return cls(stored, shards, min_length, shard_keys, single)
+        return cls(stored, shards, min_length, shard_keys, witnesses * MISSES_PER_WITNESS)
 
     def drop_repeats(self, docs: DataFrame, min_documents: int = 3, max_mapped_bytes: int = 1 << 30) -> DataFrame:
         """Take the lines whose key is in ``min_documents`` documents out of all but the one with the largest id.
@@ -100,10 +104,10 @@ class LineIndex:
 
 def without_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
     """``docs`` with its repeated lines dropped from ``text``, and every other column untouched."""
-    rows = docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = LineIndex.build(docs, min_length).drop_repeats(rows, min_documents)
-    restored = {name: F.col("others")[name].alias(name) for name in docs.columns} | {"text": F.col("text")}
-    return cleaned.select(*restored.values())
+    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 class _Lines:
