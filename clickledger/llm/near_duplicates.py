@@ -5,8 +5,11 @@ then confirmed on the full sets without listing their pairs:
 
 1. Every member is compared with the group's most typical one, the *pivot*. That settles a group of close copies
    in linear time, whatever its size.
-2. The *strays*, which are too far from the pivot, are compared with all members, in tiles of bounded size. Only
-   each set's difference from the pivot travels, since two sets differ exactly where those differences do.
+2. The *strays*, which are too far from the pivot, can only be linked to members with whom they share about half
+   of that member's difference from the pivot. So members whose difference is mostly their own, as that of an
+   independently edited copy is, drop out, again in linear time.
+3. The strays are compared with the members that are left, in tiles of bounded size. Only the differences travel,
+   since two sets differ exactly where their differences from the pivot do.
 
 A task reports only the links that connect something new, so there are never more links than rows.
 """
@@ -36,8 +39,8 @@ SHINGLES_PER_SEAT = 128
 
 _SKETCHES = pa.schema({"n_shingles": pa.int64(), "fingerprint": pa.string(), "tokens": pa.binary()})
 _COMPARED = pa.schema(
-    dict.fromkeys(["group", "pivot", "doc_id", "size"], pa.int64())
-    | {"is_stray": pa.bool_(), "difference": pa.binary()}
+    dict.fromkeys(["group", "pivot", "doc_id", "size", "pivot_size"], pa.int64())
+    | {"is_stray": pa.bool_(), "difference": pa.list_(pa.int64())}
 )
 _LINKS = pa.schema({"doc_id": pa.int64(), "partner": pa.int64()})
 
@@ -68,17 +71,18 @@ class NearDuplicates:
         """
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         sketches = materialize(with_computed(texts, self._sketch, _SKETCHES, "text").drop("text"))
-        sets = sketches.dropna().drop("n_shingles")
-        originals = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("partner"), F.count("*").alias("rows"))
-        copied = salted_join(sets.drop("tokens"), originals.where("rows > 1"), "fingerprint")
-        copies = materialize(copied.where("doc_id > partner").drop("rows"))
-        distinct = sets.join(broadcast_if_small(copies), ["doc_id", "fingerprint"], "left_anti")
+        rows = sketches.dropna()
+        aggregates = F.min("doc_id").alias("partner"), F.count("*").alias("rows"), F.any_value("tokens").alias("tokens")
+        sets = materialize(rows.groupBy("fingerprint").agg(*aggregates))
+        copies = salted_join(rows.select("doc_id", "fingerprint"), sets.where("rows > 1").drop("tokens"), "fingerprint")
 
         search = ChosenPaths(float(self.threshold), self.recall, self.leaf_size, self.seed)
-        groups = search.candidate_groups(materialize(distinct.select("doc_id", "tokens").distinct()))
-        compared = materialize(self._compared_with_pivots(materialize(groups), texts))
+        groups = search.candidate_groups(sets.select(F.col("partner").alias("doc_id"), "tokens"))
+        compared = materialize(self.compared_with_pivots(materialize(groups), texts))
         close = compared.where(~F.col("is_stray")).select("doc_id", F.col("pivot").alias("partner"))
-        links = stack([copies.select("doc_id", "partner"), close, self._stray_links(compared)])
+        tiles = self.tiles(compared)
+        distant = map_groups(tiles, ["group", "row", "column"], ["asks", "doc_id"], self._compare_tile, _LINKS)
+        links = stack([copies.select("doc_id", "partner"), close, distant])
 
         labels = connected_components(links, "doc_id", "partner").withColumnRenamed("node", "doc_id")
         return sketches.join(labels, "doc_id", "left").select(
@@ -124,13 +128,17 @@ class NearDuplicates:
             "tokens": [next(tokens).tobytes() if len(shingles) else None for shingles in sets],
         }
 
+    @property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def _similar(self, sizes, differing):
         """Exact, in integers, for two sets with ``sizes`` shingles between them of which ``differing`` are in one."""
-        least = Fraction(self.threshold).limit_denominator()
-        return (sizes - differing) * least.denominator >= (sizes + differing) * least.numerator
+        part, whole = self._ratio
+        return (sizes - differing) * whole >= (sizes + differing) * part
 
-    def _compared_with_pivots(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        """Large groups are cut into parts, each of which gets a copy of the pivot."""
+    def compared_with_pivots(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each member's ``difference`` from its pivot. Large groups are cut into parts that each get the pivot."""
         pivots = groups.groupBy("group").agg(
             F.min_by("doc_id", F.struct(-F.col("votes"), "doc_id")).alias("pivot"),
             F.ceil(F.count("*") / self.leaf_size).alias("parts"),
@@ -151,39 +159,53 @@ class NearDuplicates:
             sizes, differing = (np.array([len(items) for items in each], np.int64) for each in (sets, differences))
             yield {name: rows[name] for name in ("group", "pivot", "doc_id")} | {
                 "size": sizes,
+                "pivot_size": np.full(len(sets), len(pivot)),
                 "is_stray": ~self._similar(sizes + len(pivot), differing),
-                "difference": [difference.tobytes() for difference in differences],
+                "difference": [difference.view(np.int64) for difference in differences],
             }
 
-    def _stray_links(self, compared: DataFrame) -> DataFrame:
-        """A group's strays are dealt into the rows of a grid of tiles, and all its members into the columns."""
-        room = F.greatest(F.length("difference") / (8 * SHINGLES_PER_SEAT), F.lit(1)) / self.tile_documents
-        grids = compared.groupBy("group").agg(
-            F.ceil(F.sum(F.when(F.col("is_stray"), room))).alias("height"),
-            F.ceil(F.sum(room)).alias("width"),
-            F.count("*").alias("members"),
+    def tiles(self, compared: DataFrame) -> DataFrame:
+        """A group's strays are dealt into the rows of a grid, and the members that they ask into its columns."""
+        seats = materialize(
+            stack(
+                rows.withColumn("asks", F.lit(asks)).drop("pivot", "pivot_size")
+                for asks, rows in ((True, compared.where("is_stray")), (False, self._possible_partners(compared)))
+            )
         )
-        members = salted_join(compared, grids.where("height > 0 AND members > 1"), "group")
-        roles = F.when(F.col("is_stray"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         asks = F.col("asks")
-        tiles = (
-            members.withColumn("asks", F.explode(roles))
+        room = F.greatest(F.size("difference") / SHINGLES_PER_SEAT, F.lit(1)) / self.tile_documents
+        grids = seats.groupBy("group").agg(
+            F.ceil(F.sum(F.when(asks, room))).alias("height"), F.ceil(F.sum(F.when(~asks, room))).alias("width")
+        )
+        return (
+            salted_join(seats, grids.dropna(), "group")
             .withColumn("row", F.explode(F.when(asks, _one_of("height")).otherwise(_all_of("height"))))
             .withColumn("column", F.explode(F.when(asks, _all_of("width")).otherwise(_one_of("width"))))
-            .drop("pivot", "height", "width", "members")
+            .drop("height", "width")
         )
-        return map_groups(tiles, ["group", "row", "column"], ["asks", "doc_id"], self._compare_tile, _LINKS)
+
+    def _possible_partners(self, compared: DataFrame) -> DataFrame:
+        """The members that share enough of their difference with others to be nearer to a stray than the pivot is.
+
+        At threshold t, a member that lacks m of the pivot's shingles and adds x must share over (m + tx) / (1 + t).
+        """
+        members = compared.withColumn("member", F.xxhash64("doc_id", "difference"))
+        holders = members.withColumn("shingle", F.explode("difference")).groupBy("group", "shingle")
+        unshared = holders.agg(F.count("*").alias("holders"), F.min("member").alias("member")).where("holders = 1")
+        own = unshared.groupBy("group", "member").agg(F.count("*").alias("own"))
+        differing, (part, whole) = F.size("difference"), self._ratio
+        added = (differing + F.col("size") - F.col("pivot_size")) / 2
+        shares_enough = (differing - F.zeroifnull("own")) * (whole + part) > (differing - added) * whole + added * part
+        return members.join(own, ["group", "member"], "left").where(shares_enough).drop("member", "own")
 
     def _compare_tile(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Counts each stray's overlaps with all members at once, from an inverted list of their differences."""
         tile = pa.concat_batches(list(batches))
         doc_ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
-        differences = [np.frombuffer(difference, np.uint64) for difference in as_bytes(tile["difference"])]
-        members = tile["asks"].false_count
-        lengths = np.array([len(difference) for difference in differences[:members]], np.int64)
-        shingles = np.concatenate(differences)[: lengths.sum()]
-        order = np.argsort(shingles)
-        shingles, holders = shingles[order], owners(offsets_of(lengths))[order]
+        shingles, offsets = tile["difference"].flatten().to_numpy(), offsets_of(tile["difference"].value_lengths())
+        differences, members = np.split(shingles, offsets[1:-1]), tile["asks"].false_count
+        lengths, order = np.diff(offsets)[:members], np.argsort(shingles[: offsets[members]])
+        shingles, holders = shingles[order], owners(offsets)[order]
 
         labels, links = np.arange(len(tile)), []
         join_labels(labels, np.flatnonzero(~tile["is_stray"].to_numpy(zero_copy_only=False)))

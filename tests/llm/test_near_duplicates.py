@@ -9,6 +9,7 @@ import pytest
 from clickledger.llm.chosen_paths import ChosenPaths, minwise_tokens
 from clickledger.llm.near_duplicates import NearDuplicates
 from clickledger.llm.queries import near_duplicate_groups
+from clickledger.session import materialize
 from tests.llm.brute_force import near_duplicate_components
 from tests.llm.corpus import ODD_TEXTS, edited, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -38,6 +39,19 @@ def test_crowds_chains_and_boundaries_in_tiny_leaves_and_tiles(documents, as_on_
     assert_same_rows(result.collect(), near_duplicate_components(rows, STRICT))
 
 
+def test_independently_edited_copies_are_never_compared_with_each_other(documents):
+    rng = random.Random(4)
+    original = prose(rng, 100).split()
+    copies = [[f"own{n}" if rng.random() < 0.03 else word for word in original] for n in range(2000)]
+    derived = [*max(copies, key=lambda words: " ".join(words).count("own")), "end"]
+    texts = documents(list(enumerate(map(" ".join, [original, *copies, derived]))))
+    group = texts.selectExpr("0L AS group", "doc_id", "if(doc_id = 0, 2, 1) AS votes")
+    finder = NearDuplicates(STRICT, tile_documents=50)
+    compared = materialize(finder.compared_with_pivots(group, texts))
+    assert compared.where("is_stray").count() > 1000
+    assert finder.tiles(compared).where("NOT asks").select("doc_id").distinct().count() == 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     rng = random.Random(2)
     long, other = prose(rng, 120_000), prose(rng, 30)
