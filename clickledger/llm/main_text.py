@@ -4,6 +4,8 @@ A linear classifier gives each block its log-odds of being content, which become
 sink. Blocks that follow each other, and blocks of one kind under one parent, are joined by edges that make it costly
 to label them differently, the more so the closer they are in the element tree. So a short line between paragraphs
 stays and a wordy entry of a link list goes, although the classifier alone would decide otherwise.
+
+The classifier needs no hand-made labels: it learns from the pages whose own markup says where their article is.
 """
 
 import math
@@ -12,14 +14,17 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 from operator import mul
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.llm.html_blocks import HEADINGS, Block, Element, Page, tree_distance
 from clickledger.llm.min_cut import source_side
-from clickledger.llm.tasks import with_computed
+from clickledger.llm.sampling import sample_by_id
+from clickledger.llm.tasks import as_bytes, map_batches, with_computed
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article or the article itself.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
@@ -33,6 +38,9 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 FARTHEST_STEPS = 12
+NEWTON_STEPS = 50
+# Pages repeat their site's template, so however large a sample is, it counts as this many independent blocks at most.
+INDEPENDENT_BLOCKS = 500
 _CAPACITY_UNITS = 100
 
 
@@ -50,7 +58,8 @@ class Features(NamedTuple):
     beside_article: float
 
 
-WEIGHTS = Features(
+# What is assumed before any page has been seen.
+PRIOR_WEIGHTS = Features(
     bias=-2.0,
     log_length=0.6,
     ends_sentence=1.0,
@@ -61,6 +70,7 @@ WEIGHTS = Features(
     in_article=6.0,
     beside_article=-7.0,
 )
+_EXAMPLES = pa.schema(dict.fromkeys([*Features._fields, "is_content"], pa.float64()))
 
 
 class _Setting(NamedTuple):
@@ -77,10 +87,22 @@ class _Setting(NamedTuple):
 class MainText:
     """``adjacency`` and ``kinship`` weigh the two kinds of edges, in the classifier's log-odds."""
 
-    weights: Features = WEIGHTS
+    weights: Features = PRIOR_WEIGHTS
     adjacency: float = 1.5
     kinship: float = 0.75
 
+    @classmethod
+    def fit(cls, pages: DataFrame, max_pages: int = 2000, seed: int = 0) -> Self:
+        """A logistic regression on the blocks of a fixed random ``max_pages`` of ``page_id`` and ``html``.
+
+        Only the counts of rounded feature vectors are gathered. The weights start from ``PRIOR_WEIGHTS`` and are
+        drawn back to them, so they stay there if no page marks its article.
+        """
+        sample = sample_by_id(pages, pages.select("page_id"), max_pages, seed).select(F.col("html").cast("string"))
+        counted = map_batches(sample, _examples, _EXAMPLES).groupBy(_EXAMPLES.names).count()
+        cells = np.array(sorted(counted.collect())).reshape(-1, len(counted.columns))
+        return cls(Features(*_most_probable_weights(cells[:, :-2], cells[:, -2], cells[:, -1]).tolist()))
+
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Adds ``text``, ``n_blocks`` and ``n_kept_blocks`` to every row, replacing such columns. No shuffle.
 
@@ -111,8 +133,7 @@ class MainText:
 
     def _extract(self, pages: Sequence[bytes]) -> dict:
         result = {"text": [], "n_blocks": [], "n_kept_blocks": []}
-        for html in pages:
-            page = Page(html.decode("utf-8-sig", errors="replace"))
+        for page in map(_parsed, pages):
             kept = [block.text for block in compress(page.blocks, self.label(page))]
             result["text"].append("\n\n".join(kept))
             result["n_blocks"].append(len(page.blocks))
@@ -120,6 +141,39 @@ class MainText:
         return result
 
 
+def _parsed(html: bytes) -> Page:
+    return Page(html.decode("utf-8-sig", errors="replace"))
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each block of a page with a marked article, as it is and as it would look on a page without telling markup.
+
+    Links inside the article could be content or not, and teach nothing.
+    """
+    for page in (_parsed(html) for batch in batches for html in as_bytes(batch["html"])):
+        rows = []
+        for block in block_features(page):
+            is_content = block.in_article > 0.5 > block.in_furniture
+            if block.in_article + block.beside_article and not (is_content and block.in_link > 0.5):
+                unmarked = block._replace(in_furniture=0, in_article=0, beside_article=0)
+                rows += [(*block, is_content), (*unmarked, is_content)]
+        rounded = np.round(np.reshape(rows, (-1, len(_EXAMPLES))) * 4) / 4
+        yield dict(zip(_EXAMPLES.names, rounded.T, strict=True))
+
+
+def _most_probable_weights(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By damped Newton steps, under a normal prior of unit variance."""
+    weights = prior = np.array(PRIOR_WEIGHTS)
+    counts = counts / max(counts.sum() / INDEPENDENT_BLOCKS, 1)
+    for _ in range(NEWTON_STEPS):
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        slope = features.T @ (counts * (chances - labels)) + weights - prior
+        curvature = features.T * (counts * chances * (1 - chances)) @ features + np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights - step / max(np.abs(step).max(), 1)
+    return weights
+
+
 def block_features(page: Page) -> list[Features]:
     """The page's article is its <article> elements if they hold a good part of its text, else its <main>, if any."""
     settings = _settings(page)

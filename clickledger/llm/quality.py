@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import count_per_list, covered, mix
+from clickledger.llm.sampling import sample_by_id
 from clickledger.llm.tasks import as_bytes, map_batches, portions, with_computed
 from clickledger.llm.words import BY_SPACE, BY_SPACE_AND_PUNCTUATION, Words
-from clickledger.operators.joins import broadcast_if_small
 from clickledger.session import materialize, side_by_side
 
 SYMBOLS = b"#*$%&|<>"
@@ -61,9 +61,8 @@ class LikelihoodRatio:
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 50_000, seed: int = 0) -> DataFrame:
     """The documents labelled with ``quality`` 1 and not as ``toxic``: a fixed random ``max_documents`` of them."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
-    present = good.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents))
-    return docs.join(broadcast_if_small(sample), "doc_id", "left_semi")
+    present = materialize(good.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    return sample_by_id(docs, present, max_documents, seed)
 
 
 @dataclass(frozen=True)
