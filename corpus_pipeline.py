@@ -53,9 +53,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``n_tokens``, ``ids`` and byte ``offsets``. An empty text has the end id."""
-    encoded = PieceModel.load(piece_model_path()).encode(docs)
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "offsets")
+    """Each row's ``doc_id``, ``source``, ``n_tokens``, ``ids``, their byte ``offsets``, and whether it ``round_trips``.
+
+    A null or empty text has just the end id, and repeated rows are encoded alike.
+    """
+    encoded = PieceModel.load(piece_model_path()).encode(docs, round_trip=True)
+    round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "source", n_tokens, "ids", "offsets", round_trips)
 
 
 STAGES = [
@@ -68,11 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents. Each one's result is stored as Parquet in the shared folder."""
+    """All stages over the folder's documents. Each reads the one before from Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
