@@ -35,6 +35,7 @@ FURNITURE_NAMES = frozenset(
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 FARTHEST_STEPS = 12
@@ -45,12 +46,17 @@ _CAPACITY_UNITS = 100
 
 
 class Features(NamedTuple):
-    """What the classifier sees of a block, or its weights. The last five are shares of the block's characters."""
+    """What the classifier sees of a block, or its weights.
+
+    A block is *loose* if its page has paragraphs but it stands in a bare container. The last five features are
+    shares of the block's characters.
+    """
 
     bias: float
     log_length: float
     ends_sentence: float
     is_heading: float
+    is_loose: float
     in_link: float
     in_furniture: float
     in_named_content: float
@@ -64,6 +70,7 @@ PRIOR_WEIGHTS = Features(
     log_length=0.6,
     ends_sentence=1.0,
     is_heading=1.0,
+    is_loose=0.0,
     in_link=-7.0,
     in_furniture=-20.0,
     in_named_content=2.0,
@@ -184,6 +191,7 @@ def block_features(page: Page) -> list[Features]:
     in_articles = prose[True, False] + prose[True, True]
     has_articles = in_articles > 0 and in_articles * 4 >= prose[False, True]
     is_marked = has_articles or prose[False, True] > 0
+    has_paragraphs = any(block.box.tag == "p" and not settings[block.box].furniture for block in page.blocks)
 
     features = []
     for block in page.blocks:
@@ -195,7 +203,8 @@ def block_features(page: Page) -> list[Features]:
             named += share * (setting.named_content and not is_marked)
             article += share * (setting.article if has_articles else setting.main)
         log_length = min(math.log2(1 + len(block.text) / 6), 6)
-        shape = 1, log_length, block.text.endswith(SENTENCE_ENDS), block.box.tag in HEADINGS
+        is_loose = has_paragraphs and block.box.tag not in PROSE_TAGS
+        shape = 1, log_length, block.text.endswith(SENTENCE_ENDS), block.box.tag in HEADINGS, is_loose
         features.append(Features(*shape, link, furniture, named, article, is_marked * (1 - article)))
     return features
 
