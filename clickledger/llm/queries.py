@@ -113,7 +113,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    extracted = MainText().extract(spread_out(read_table(spark, data_dir, "pages")))
+    pages = read_table(spark, data_dir, "pages")
+    extracted = MainText.fit(pages).extract(spread_out(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -131,3 +132,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        url_verdicts,
+        page_texts,
+        quality_verdicts,
+        line_dedup,
+        substring_dedup,
+        near_duplicate_groups,
+        source_mix,
+        word_piece_counts,
+        piece_round_trip,
+        nearest_neighbours,
+    )
+}

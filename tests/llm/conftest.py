@@ -1,5 +1,7 @@
+import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpus import TABLES
 from tests.support import sample_dir
 
 
@@ -17,3 +19,11 @@ def documents(spark):
 @pytest.fixture
 def sample():
     return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty_corpus(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-corpus")
+    for name in (f"{table}.parquet" for table in TABLES):
+        pq.write_table(pq.read_schema(f"{sample_dir('sf0.001')}/{name}").empty_table(), folder / name)
+    return str(folder)

@@ -2,10 +2,12 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 
 from tests.support import sample_dir
 
+TABLES = "documents", "embeddings", "pages", "labels"
 ODD_TEXTS = [
     None,
     "",
@@ -35,3 +37,10 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def sample_rows(table: str, *columns: str, size: str = "sf0.01") -> list[tuple]:
     rows = pq.read_table(f"{sample_dir(size)}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in rows.to_pylist()]
+
+
+def corpus_database(folder: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    return connection

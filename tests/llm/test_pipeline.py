@@ -3,9 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -15,15 +13,7 @@ from clickledger.llm import queries
 from clickledger.session import materialize
 from tests.llm.brute_force import capped_shares, kept_lines, near_duplicate_components, quality_measures, words_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows
-from tests.support import assert_same_rows, sample_dir
-
-
-@pytest.fixture(scope="module")
-def empty_corpus(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ("documents.parquet", "embeddings.parquet", "pages.parquet", "labels.parquet"):
-        pq.write_table(pq.read_table(Path(sample_dir("sf0.001")) / name).slice(0, 0), folder / name)
-    return str(folder)
+from tests.support import assert_same_rows
 
 
 def stage_by_stage(spark, docs, folder):
@@ -65,6 +55,7 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample):
     library = SentencePieceProcessor(model_file=str(queries.piece_model_path()))
     expected = [(row.doc_id, library.encode(row.text, add_eos=True)) for row in mixed]
     assert_same_rows([(row.doc_id, row.ids) for row in encoded], expected)
+    assert all(row.round_trips for row in encoded)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
@@ -79,21 +70,5 @@ def test_any_stage_takes_odd_rows_and_clashing_columns(spark, empty_corpus, stag
     assert copies in {"near_dedup": [1], "source_mixing": [2, 4]}.get(stage, [2])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.nearest_neighbours,
-        queries.source_mix,
-        queries.substring_dedup,
-        queries.near_duplicate_groups,
-        queries.word_piece_counts,
-        queries.quality_verdicts,
-        queries.url_verdicts,
-        queries.line_dedup,
-        queries.page_texts,
-        queries.piece_round_trip,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_an_empty_corpus_passes_all_stages(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
