@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.arrays import mix, offsets_of
+from clickledger.llm.arrays import join_labels, mix, offsets_of
 from clickledger.llm.tasks import as_bytes, map_groups
 from clickledger.operators.joins import salted_join, stack
 from clickledger.session import materialize
@@ -38,13 +38,6 @@ def minwise_tokens(sets: Sequence[np.ndarray]) -> np.ndarray:
     return mix(least.astype(np.uint64)).astype("<u2")
 
 
-def join_labels(labels: np.ndarray, members: np.ndarray) -> None:
-    """Merge the classes of ``members``. ``labels`` gives for each element the first of its class."""
-    merged = np.zeros(len(labels), bool)
-    merged[labels[members]] = True
-    labels[merged[labels]] = merged.argmax()
-
-
 @dataclass(frozen=True)
 class ChosenPaths:
     """A search that brings two sets of Jaccard similarity ``threshold`` together with probability ``recall``.

@@ -1,48 +1,29 @@
 """Groups documents whose sets of word shingles are nearly the same.
 
-Equal sets are linked by a fingerprint, and only one of them enters the chosen-path search. Its candidate groups are
-then confirmed on the full sets without listing their pairs:
-
-1. Every member is compared with the group's most typical one, the *pivot*. That settles a group of close copies
-   in linear time, whatever its size.
-2. The *strays*, which are too far from the pivot, can only be linked to members with whom they share about half
-   of that member's difference from the pivot. So members whose difference is mostly their own, as that of an
-   independently edited copy is, drop out, again in linear time.
-3. The strays are compared with the members that are left, in tiles of bounded size. Only the differences travel,
-   since two sets differ exactly where their differences from the pivot do.
-
-A task reports only the links that connect something new, so there are never more links than rows.
+Equal sets are linked by a fingerprint, and only one of them enters the chosen-path search. The groups that it
+proposes are confirmed on the full sets, and the links are then followed to each document's smallest relative. Only
+the texts of candidates are ever shuffled, unless there are too many candidates to broadcast their ids.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
+from xxhash import xxh3_128_hexdigest
 
-from clickledger.llm.arrays import offsets_of, owners, ranges, run_starts
-from clickledger.llm.chosen_paths import ChosenPaths, join_labels, minwise_tokens
-from clickledger.llm.tasks import as_bytes, map_groups, portions, with_computed
-from clickledger.llm.words import Words
+from clickledger.llm.chosen_paths import ChosenPaths, minwise_tokens
+from clickledger.llm.exact_links import ExactLinks
+from clickledger.llm.tasks import with_computed
+from clickledger.llm.words import shingle_sets
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.joins import broadcast_if_small, salted_join, stack
 from clickledger.operators.ranking import first_within
 from clickledger.session import materialize
 
-# In a tile, a difference of more shingles than this takes the room of several documents.
-SHINGLES_PER_SEAT = 128
-
 _SKETCHES = pa.schema({"n_shingles": pa.int64(), "fingerprint": pa.string(), "tokens": pa.binary()})
-_COMPARED = pa.schema(
-    dict.fromkeys(["group", "pivot", "doc_id", "size", "pivot_size"], pa.int64())
-    | {"is_stray": pa.bool_(), "difference": pa.list_(pa.int64())}
-)
-_LINKS = pa.schema({"doc_id": pa.int64(), "partner": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -78,11 +59,8 @@ class NearDuplicates:
 
         search = ChosenPaths(float(self.threshold), self.recall, self.leaf_size, self.seed)
         groups = search.candidate_groups(sets.select(F.col("partner").alias("doc_id"), "tokens"))
-        compared = materialize(self.compared_with_pivots(materialize(groups), texts))
-        close = compared.where(~F.col("is_stray")).select("doc_id", F.col("pivot").alias("partner"))
-        tiles = self.tiles(compared)
-        distant = map_groups(tiles, ["group", "row", "column"], ["asks", "doc_id"], self._compare_tile, _LINKS)
-        links = stack([copies.select("doc_id", "partner"), close, distant])
+        exact = ExactLinks(Fraction(self.threshold).limit_denominator(), self.shingle_words, self.tile_documents)
+        links = stack([copies.select("doc_id", "partner"), exact.within(materialize(groups), texts)])
 
         labels = connected_components(links, "doc_id", "partner").withColumnRenamed("node", "doc_id")
         return sketches.join(labels, "doc_id", "left").select(
@@ -106,124 +84,11 @@ class NearDuplicates:
             kept = kept.unionByName(first_within(rows, ["doc_id"], [F.asc_nulls_last("text")]).select("row.*"))
         return kept.to(docs.schema)
 
-    def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """Each text's distinct shingles as sorted 64-bit hashes."""
-        texts = [text.lower() for text in texts]
-        words, sets = Words(texts), []
-        grams = words.grams(self.shingle_words)
-        for text, (first, end) in zip(texts, pairwise(words.offsets.tolist()), strict=True):
-            if end - first >= self.shingle_words:
-                shingles = np.sort(grams[first : end - self.shingle_words + 1])
-                sets.append(shingles[run_starts(shingles)])
-            else:
-                sets.append(np.array([xxh3_64_intdigest(b" ".join(text.split()))] if end > first else [], np.uint64))
-        return sets
-
     def _sketch(self, texts: Sequence[bytes]) -> dict:
-        sets = self.shingle_sets(texts)
+        sets = shingle_sets(texts, self.shingle_words)
         tokens = iter(minwise_tokens([shingles for shingles in sets if len(shingles)]))
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "fingerprint": [xxh3_128_hexdigest(shingles) for shingles in sets],
             "tokens": [next(tokens).tobytes() if len(shingles) else None for shingles in sets],
         }
-
-    @property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
-
-    def _similar(self, sizes, differing):
-        """Exact, in integers, for two sets with ``sizes`` shingles between them of which ``differing`` are in one."""
-        part, whole = self._ratio
-        return (sizes - differing) * whole >= (sizes + differing) * part
-
-    def compared_with_pivots(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each member's ``difference`` from its pivot. Large groups are cut into parts that each get the pivot."""
-        pivots = groups.groupBy("group").agg(
-            F.min_by("doc_id", F.struct(-F.col("votes"), "doc_id")).alias("pivot"),
-            F.ceil(F.count("*") / self.leaf_size).alias("parts"),
-        )
-        is_pivot = F.col("doc_id") == F.col("pivot")
-        parts = F.when(is_pivot, _all_of("parts")).otherwise(_one_of("parts"))
-        members = materialize(salted_join(groups, pivots, "group"))
-        rows = texts.join(broadcast_if_small(members), "doc_id").withColumn("part", F.explode(parts))
-        return map_groups(rows, ["group", "part"], [~is_pivot, "doc_id", "text"], self._compare_part, _COMPARED)
-
-    def _compare_part(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        pivot = None
-        for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
-            sets = self.shingle_sets(as_bytes(rows["text"]))
-            if pivot is None:
-                pivot, rows = sets.pop(0), rows[1:]
-            differences = [np.setxor1d(shingles, pivot, assume_unique=True) for shingles in sets]
-            sizes, differing = (np.array([len(items) for items in each], np.int64) for each in (sets, differences))
-            yield {name: rows[name] for name in ("group", "pivot", "doc_id")} | {
-                "size": sizes,
-                "pivot_size": np.full(len(sets), len(pivot)),
-                "is_stray": ~self._similar(sizes + len(pivot), differing),
-                "difference": [difference.view(np.int64) for difference in differences],
-            }
-
-    def tiles(self, compared: DataFrame) -> DataFrame:
-        """A group's strays are dealt into the rows of a grid, and the members that they ask into its columns."""
-        seats = materialize(
-            stack(
-                rows.withColumn("asks", F.lit(asks)).drop("pivot", "pivot_size")
-                for asks, rows in ((True, compared.where("is_stray")), (False, self._possible_partners(compared)))
-            )
-        )
-        asks = F.col("asks")
-        room = F.greatest(F.size("difference") / SHINGLES_PER_SEAT, F.lit(1)) / self.tile_documents
-        grids = seats.groupBy("group").agg(
-            F.ceil(F.sum(F.when(asks, room))).alias("height"), F.ceil(F.sum(F.when(~asks, room))).alias("width")
-        )
-        return (
-            salted_join(seats, grids.dropna(), "group")
-            .withColumn("row", F.explode(F.when(asks, _one_of("height")).otherwise(_all_of("height"))))
-            .withColumn("column", F.explode(F.when(asks, _all_of("width")).otherwise(_one_of("width"))))
-            .drop("height", "width")
-        )
-
-    def _possible_partners(self, compared: DataFrame) -> DataFrame:
-        """The members that share enough of their difference with others to be nearer to a stray than the pivot is.
-
-        At threshold t, a member that lacks m of the pivot's shingles and adds x must share over (m + tx) / (1 + t).
-        """
-        members = compared.withColumn("member", F.xxhash64("doc_id", "difference"))
-        holders = members.withColumn("shingle", F.explode("difference")).groupBy("group", "shingle")
-        unshared = holders.agg(F.count("*").alias("holders"), F.min("member").alias("member")).where("holders = 1")
-        own = unshared.groupBy("group", "member").agg(F.count("*").alias("own"))
-        differing, (part, whole) = F.size("difference"), self._ratio
-        added = (differing + F.col("size") - F.col("pivot_size")) / 2
-        shares_enough = (differing - F.zeroifnull("own")) * (whole + part) > (differing - added) * whole + added * part
-        return members.join(own, ["group", "member"], "left").where(shares_enough).drop("member", "own")
-
-    def _compare_tile(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """Counts each stray's overlaps with all members at once, from an inverted list of their differences."""
-        tile = pa.concat_batches(list(batches))
-        doc_ids, sizes = tile["doc_id"].to_numpy(), tile["size"].to_numpy()
-        shingles, offsets = tile["difference"].flatten().to_numpy(), offsets_of(tile["difference"].value_lengths())
-        differences, members = np.split(shingles, offsets[1:-1]), tile["asks"].false_count
-        lengths, order = np.diff(offsets)[:members], np.argsort(shingles[: offsets[members]])
-        shingles, holders = shingles[order], owners(offsets)[order]
-
-        labels, links = np.arange(len(tile)), []
-        join_labels(labels, np.flatnonzero(~tile["is_stray"].to_numpy(zero_copy_only=False)))
-        for stray in range(members, len(tile)):
-            first, end = (np.searchsorted(shingles, differences[stray], side) for side in ("left", "right"))
-            shared = np.bincount(holders[ranges(first, end - first)], minlength=members)
-            differing = lengths + len(differences[stray]) - 2 * shared
-            partners = np.flatnonzero(self._similar(sizes[:members] + sizes[stray], differing))
-            partners = partners[np.unique(labels[partners], return_index=True)[1]]
-            links += [(stray, partner) for partner in partners]
-            join_labels(labels, partners)
-        ends = doc_ids[np.array(links, np.int64).reshape(-1, 2)]
-        yield dict(zip(_LINKS.names, ends[ends[:, 0] != ends[:, 1]].T, strict=True))
-
-
-def _all_of(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
-
-
-def _one_of(parts: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("doc_id"), parts))

@@ -6,6 +6,7 @@ Throughout the package a word is a run of anything but space and the control cha
 import string
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column
@@ -83,6 +84,20 @@ class Words:
         return np.flatnonzero(self.text_of[: len(last)] == last)
 
 
+def shingle_sets(texts: Sequence[bytes], n: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct ``n``-grams, with A to Z lower-cased. Fewer words count as one."""
+    texts = [text.lower() for text in texts]
+    words, sets = Words(texts), []
+    grams = words.grams(n)
+    for text, (first, end) in zip(texts, pairwise(words.offsets.tolist()), strict=True):
+        if end - first >= n:
+            shingles = np.sort(grams[first : end - n + 1])
+            sets.append(shingles[run_starts(shingles)])
+        else:
+            sets.append(np.array([xxh3_64_intdigest(b" ".join(text.split()))] if end > first else [], np.uint64))
+    return sets
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

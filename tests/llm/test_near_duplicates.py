@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from clickledger.llm.chosen_paths import ChosenPaths, minwise_tokens
+from clickledger.llm.exact_links import ExactLinks
 from clickledger.llm.near_duplicates import NearDuplicates
 from clickledger.llm.queries import near_duplicate_groups
-from clickledger.session import materialize
+from tests.brute_force import components
 from tests.llm.brute_force import near_duplicate_components
 from tests.llm.corpus import ODD_TEXTS, edited, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -17,6 +18,10 @@ from tests.support import assert_same_rows, rows_of
 STRICT = Fraction(85, 100)
 
 
+def one_group(texts):
+    return texts.selectExpr("0L AS group", "doc_id", "1L AS votes")
+
+
 def test_the_sample(spark, sample):
     expected = near_duplicate_components(sample_rows("documents", "doc_id", "text"), STRICT)
     assert_same_rows(near_duplicate_groups(spark, sample).collect(), expected)
@@ -45,11 +50,24 @@ def test_independently_edited_copies_are_never_compared_with_each_other(document
     copies = [[f"own{n}" if rng.random() < 0.03 else word for word in original] for n in range(2000)]
     derived = [*max(copies, key=lambda words: " ".join(words).count("own")), "end"]
     texts = documents(list(enumerate(map(" ".join, [original, *copies, derived]))))
-    group = texts.selectExpr("0L AS group", "doc_id", "if(doc_id = 0, 2, 1) AS votes")
-    finder = NearDuplicates(STRICT, tile_documents=50)
-    compared = materialize(finder.compared_with_pivots(group, texts))
-    assert compared.where("is_stray").count() > 1000
-    assert finder.tiles(compared).where("NOT asks").select("doc_id").distinct().count() == 2
+    exact = ExactLinks(STRICT, shingle_words=5, tile_documents=50)
+    members = exact.appraised(one_group(texts), texts.union(texts))
+    assert members.where("is_stray").count() > 1000
+    assert exact.tiles(members).where("NOT asks").select("doc_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), STRICT])
+def test_links_within_a_group_that_lacks_its_original(documents, threshold):
+    rng = random.Random(5)
+    original = prose(rng, 100)
+    edits = (1, 3) if threshold == STRICT else (4, 9)
+    rows = list(enumerate([edited(rng, original, rng.randint(*edits)) for _ in range(200)] + ["", prose(rng, 9)]))
+    texts = documents(rows)
+    links = ExactLinks(threshold, shingle_words=5, tile_documents=60).within(one_group(texts), texts)
+    roots = components(links.collect())
+    expected = [component for _, _, component, _ in near_duplicate_components(rows, threshold)]
+    assert [roots.get(doc_id, doc_id) for doc_id, _ in rows] == expected
+    assert 10 < len(set(expected)) < 190
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
