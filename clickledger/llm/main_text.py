@@ -215,7 +215,8 @@ def _settings(page: Page) -> dict[Element, _Setting]:
         outer, tag, names = settings[element.parent], element.tag, element.names
         heads_content = outer.article or outer.main or not names.isdisjoint(CONTENT_NAMES)
         is_page_header = (tag == "header" or "header" in names) and not heads_content
-        seems_furniture = tag == "form" or is_page_header or not names.isdisjoint(FURNITURE_NAMES)
+        is_reply = tag == "article" and outer.article
+        seems_furniture = tag == "form" or is_page_header or is_reply or not names.isdisjoint(FURNITURE_NAMES)
         is_code = element.box is not None and element.box.tag == "pre"
         settings[element] = _Setting(
             outer.link or tag == "a",
