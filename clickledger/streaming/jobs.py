@@ -60,9 +60,6 @@ class ClickCounts(LiveTable):
         click_dt=DATE, program_id=INT, click_all=LONG, rejected_rows=LONG, no_id_rows=LONG, unattributed=LONG
     )
 
-    def part(self) -> Column:
-        return month_number("click_dt")
-
     def plan(self, clicks: DataFrame) -> DataFrame:
         valid = is_valid_click(self.rules)
         return (
