@@ -136,6 +136,8 @@ def test_the_report_lists_leaders_the_rest_and_their_total(warehouse, output):
         seller_segments=[grade()],
     )
     pack = ReportPack(tables, output, Rules(top_n=3, weekly_markets=("ES",), corrected=True))
+    # Only the legacy ranking lists publisher 7 twice, which the report has to show as one line.
+    pack.ranking = RankingRefresh(tables, output)
     as_of = date(2025, 5, 12)
     pack.weekly.run(as_of)
     pack.ranking.run(as_of)

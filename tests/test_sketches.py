@@ -52,9 +52,10 @@ def test_active_publishers(spark, data_dir):
 
 def test_summaries_of_late_clicks_merge_with_earlier_ones(spark, warehouse, output):
     active = ActivePublishers(spark, output)
-    for publishers in ((1, 2), (2, 3)):
-        tables = warehouse(affiliate_clicks=[click(program_id=4, publisher_id=number) for number in publishers])
-        active.add(tables.clicks)
+    for loaded, publishers in {date(2025, 5, 11): (1, 2), date(2025, 6, 1): (2, 3)}.items():
+        clicks = [click(program_id=4, publisher_id=number, load_dt=loaded) for number in publishers]
+        tables = warehouse(affiliate_clicks=clicks)
+        active.add_new_loads(tables.clicks)
     assert rows_of(active.per_period(tables.calendar, tables.markets)) == [
         ("UK", "quarter", date(2025, 4, 1), 4, 3),
         ("UK", "week", date(2025, 5, 4), 4, 3),
