@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import count_per_list, covered, mix, offsets_of, ranges, run_offsets, run_starts
 from clickledger.llm.fm_index import FMIndex
-from clickledger.llm.tasks import as_bytes, map_groups, map_tables, ship_library
+from clickledger.llm.tasks import as_bytes, map_groups, map_tables, prepare_workers
 from clickledger.llm.words import Words
 
 BLOCKS_PER_BUCKET = 3
@@ -65,7 +65,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
     count = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)

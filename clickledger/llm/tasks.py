@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 import clickledger
 from clickledger.llm.arrays import offsets_of, run_offsets, run_starts
 from clickledger.operators.joins import estimated_bytes
-from clickledger.session import new_workspace
+from clickledger.session import apply_defaults, new_workspace
 from clickledger.sources.folders import Folder
 
 # So much text is worked on at a time, which keeps the arrays made from it small. A longer text goes alone.
@@ -31,8 +31,14 @@ _BATCH_OVERHEAD_BYTES = 1024
 _shipped_to = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came as an archive that they have too."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small, unless the session says otherwise, and make this library importable."""
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES)})
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Once per application, and not at all if the library came as an archive, which the executors have too."""
     context, package = spark.sparkContext, Path(clickledger.__file__).parent
     if context in _shipped_to or not package.is_dir():
         return
@@ -65,7 +71,7 @@ def with_computed(
     ``compute`` gets a portion of the texts as bytes, then the same rows of the ``others`` as Arrow arrays. All
     further columns stay in the JVM.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(columns))
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,7 +89,7 @@ def with_computed(
 
 def map_batches(rows: DataFrame, work: BatchWork, columns: pa.Schema) -> DataFrame:
     """The rows that ``work`` yields, as values by column name, from the batches of each partition."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
