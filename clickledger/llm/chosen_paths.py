@@ -84,16 +84,18 @@ class ChosenPaths:
     def candidate_groups(self, sketches: DataFrame) -> DataFrame:
         """Overlapping groups of the ``doc_id`` and ``tokens`` rows, such that similar sets share a group.
 
-        Returns ``group``, ``doc_id`` and ``votes``, which is highest for a group's most typical members. Leaves
-        are merged when their smallest ids are equal, so that what many trees find is checked only once.
+        Returns ``group`` and ``doc_id``. A leaf goes by its smallest id, and then moves to the smallest group which
+        that document is in. So what many trees find is checked only once, and yet merging cannot run along chains.
         """
         leaves = self._leaves(sketches).withColumnRenamed("smallest", "group")
         is_small = F.col("size") <= self.leaf_size
         small = leaves.where(is_small).select("group", "doc_id").distinct().join(sketches, "doc_id")
         columns = pa.schema({"group": pa.int64(), "doc_id": pa.int64()})
         alike = map_groups(small, ["group"], ["doc_id"], self._compare_all, columns)
-        members = stack([alike, leaves.where(~is_small).select("group", "doc_id")])
-        return members.groupBy("group", "doc_id").agg(F.count("*").alias("votes"))
+        members = materialize(stack([alike, leaves.where(~is_small).select("group", "doc_id")]).distinct())
+        homes = members.groupBy("doc_id").agg(F.min("group").alias("home")).withColumnRenamed("doc_id", "group")
+        moved = salted_join(members, homes, "group").select(F.col("home").alias("group"), "doc_id")
+        return materialize(moved.distinct())
 
     def _leaves(self, sketches: DataFrame) -> DataFrame:
         """The members of the nodes that are small, or so uniform that they kept over half of their parent's sets."""

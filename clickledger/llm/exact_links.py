@@ -1,6 +1,6 @@
 """Confirms groups of candidate near duplicates on their full shingle sets, without listing their pairs.
 
-A few typical members vote on each group's *consensus* set, and every member is reduced to its *difference* from it.
+A few random members vote on each group's *consensus* set, and every member is reduced to its *difference* from it.
 At threshold t, a member that lacks m of the consensus' n shingles and adds x has the *cost* m + tx. Two members whose
 differences have o shingles in common are linked exactly if
 
@@ -9,8 +9,8 @@ differences have o shingles in common are linked exactly if
 1. The cheapest member is the *pivot*. All for whom the allowance (1 - t) n alone suffices are linked to it, which
    settles a group of close copies in linear time, whatever its size.
 2. The others, the *strays*, need a partner whose *gain* makes up for their excess: (1 + t) times the part of its
-   difference that any other member shares, less its cost. An independently edited copy gains nothing, so such copies
-   drop out, again in linear time.
+   difference that any other member shares, less its cost. An independently edited copy gains next to nothing, so
+   most strays and partners drop out, again in linear time.
 3. The strays are compared with the partners that are left, in tiles of bounded size. Only the differences travel.
 
 No step loses a connection, and a task reports only the links that connect something new. All amounts are
@@ -33,8 +33,10 @@ from clickledger.llm.words import shingle_sets
 from clickledger.operators.joins import broadcast_if_small, salted_join, stack
 from clickledger.session import materialize
 
-VOTERS = 5
-MEMBERS_PER_PART = 64
+VOTERS = 15
+MEMBERS_PER_PART = 128
+# The bounds between the levels of gain, in common shingles.
+GAIN_LEVELS = 0, 1, 4, 16
 # In a tile, a difference of more shingles than this takes the room of several documents.
 SHINGLES_PER_SEAT = 128
 
@@ -76,20 +78,13 @@ class ExactLinks:
     def tiles(self, members: DataFrame) -> DataFrame:
         """Strays are dealt into the rows of a grid, and the partners that they ask into its columns.
 
-        Partners with a gain meet all strays. The others can only help a stray that is close to the consensus itself,
-        and there is none if some member equals the consensus.
+        Each level of gain has its own grid, which a stray enters only if such a gain can make up for its excess.
         """
-        is_stray, gain, asks = F.col("is_stray"), F.col("gain"), F.col("asks")
-        sides = {
-            (0, True): is_stray,
-            (0, False): gain > 0,
-            (1, True): is_stray & (F.col("cost") <= F.col("allowance")),
-            (1, False): (gain <= 0) & (gain + F.col("pivot.cost") > 0),
-        }
-        seats = stack(
-            members.where(chosen).withColumns({"grid": F.lit(grid), "asks": F.lit(side)}).drop("pivot", "gain")
-            for (grid, side), chosen in sides.items()
-        )
+        gain, excess, asks = F.col("gain"), F.col("cost") - F.col("allowance"), F.col("asks")
+        partners = members.where(gain + F.col("pivot.cost") > 0).withColumn("grid", self._level(gain))
+        levels = F.sequence(self._level(excess), F.lit(len(GAIN_LEVELS)))
+        strays = members.where("is_stray").withColumn("grid", F.explode(levels))
+        seats = stack([partners.withColumn("asks", F.lit(False)), strays.withColumn("asks", F.lit(True))])
         room = F.greatest(F.size("difference") / SHINGLES_PER_SEAT, F.lit(1)) / self.tile_documents
         grids = seats.groupBy("group", F.col("grid").alias("measured")).agg(
             F.ceil(F.sum(F.when(asks, room))).alias("height"), F.ceil(F.sum(F.when(~asks, room))).alias("width")
@@ -98,17 +93,20 @@ class ExactLinks:
             salted_join(seats, grids.dropna(), "group", on=F.col("grid") == F.col("measured"))
             .withColumn("row", F.explode(F.when(asks, _one_of("height")).otherwise(_all_of("height"))))
             .withColumn("column", F.explode(F.when(asks, _all_of("width")).otherwise(_one_of("width"))))
-            .drop("measured", "height", "width")
+            .drop("pivot", "gain", "measured", "height", "width")
         )
 
     @property
     def _per_common_shingle(self) -> int:
         return self.threshold.denominator + self.threshold.numerator
 
+    def _level(self, amount: Column) -> Column:
+        return sum((amount > bound * self._per_common_shingle).cast("int") for bound in GAIN_LEVELS)
+
     def _differences(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Large groups are cut into parts, each of which also gets the voters' texts and finds the same consensus."""
-        ballot, most_typical = F.pmod(F.hash("doc_id"), F.lit(VOTERS)), F.struct(-F.col("votes"), "doc_id")
-        voters = F.array(*[F.min_by("doc_id", F.when(ballot == number, most_typical)) for number in range(VOTERS)])
+        ballot, lot = F.pmod(F.hash("doc_id"), F.lit(VOTERS)), F.xxhash64("doc_id")
+        voters = F.array(*[F.min_by("doc_id", F.when(ballot == number, lot)) for number in range(VOTERS)])
         plans = groups.groupBy("group").agg(voters.alias("voters"), F.ceil(F.count("*") / MEMBERS_PER_PART).alias("n"))
         is_voter = F.array_contains("voters", F.col("doc_id")).eqNullSafe(True).alias("is_voter")
         members = materialize(salted_join(groups, plans, "group").select("group", "doc_id", "n", is_voter))

@@ -60,7 +60,7 @@ class NearDuplicates:
         search = ChosenPaths(float(self.threshold), self.recall, self.leaf_size, self.seed)
         groups = search.candidate_groups(sets.select(F.col("partner").alias("doc_id"), "tokens"))
         exact = ExactLinks(Fraction(self.threshold).limit_denominator(), self.shingle_words, self.tile_documents)
-        links = stack([copies.select("doc_id", "partner"), exact.within(materialize(groups), texts)])
+        links = stack([copies.select("doc_id", "partner"), exact.within(groups, texts)])
 
         labels = connected_components(links, "doc_id", "partner").withColumnRenamed("node", "doc_id")
         return sketches.join(labels, "doc_id", "left").select(

@@ -19,7 +19,7 @@ STRICT = Fraction(85, 100)
 
 
 def one_group(texts):
-    return texts.selectExpr("0L AS group", "doc_id", "1L AS votes")
+    return texts.selectExpr("0L AS group", "doc_id")
 
 
 def test_the_sample(spark, sample):
