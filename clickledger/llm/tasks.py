@@ -22,7 +22,7 @@ from clickledger.operators.joins import estimated_bytes
 from clickledger.session import apply_defaults, new_workspace
 from clickledger.sources.folders import Folder
 
-# So much text is worked on at a time, which keeps the arrays made from it small. A longer text goes alone.
+# So much text is worked on at a time, which keeps the arrays made from it small. A longer text is never cut.
 PORTION_BYTES = 512 * 1024
 
 BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]]

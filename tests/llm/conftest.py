@@ -5,6 +5,12 @@ from tests.llm.corpus import TABLES
 from tests.support import sample_dir
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(settings):
+    """These operators run many small stages, in which every further task is only overhead."""
+    settings({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture
 def documents(spark):
     """Builds a frame from ``(doc_id, text)`` pairs. Named extra columns all hold the text 'mine'."""
