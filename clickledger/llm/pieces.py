@@ -1,12 +1,10 @@
 """SentencePiece encoding that projects every piece to its byte span in the original text, and decoding.
 
-The text is normalised here, with an alignment to its source. The sentencepiece library, with its own normaliser
-switched off, only divides the normalised text into pieces. Their widths then lead through the alignment to the
-original bytes, so annotations on a text can be carried over to its tokens and back.
+The text is normalised with an alignment to its source, and then divided into pieces. Their widths lead through the
+alignment to the original bytes, so annotations on a text can be carried over to its tokens and back.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from pathlib import Path
@@ -17,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from clickledger.llm.arrays import offsets_of
-from clickledger.llm.normalizer import SPACE_MARK, Normalizer
+from clickledger.llm.normalizer import Normalizer
+from clickledger.llm.segmenter import Segmenter
 from clickledger.llm.tasks import with_computed
 
-_UP_TO_A_WORD_END = re.compile(rb".{200}.*?[^ ](?= )|.+", re.DOTALL)
-
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -60,7 +57,7 @@ class PieceModel:
 
     def _encode(self, begin: bool, end: bool, round_trip: bool, texts: Sequence[bytes]) -> dict:
         codec = _codec(self.serialized)
-        ids, offsets = zip(*[codec.encode(text, begin, end) for text in texts], strict=True)
+        ids, offsets = zip(*codec.encode_all(texts, begin, end), strict=True)
         decoded = {"decoded": [codec.decode(own) for own in ids]} if round_trip else {}
         return {"ids": _as_lists(ids), "offsets": _as_lists(offsets)} | decoded
 
@@ -70,46 +67,29 @@ class PieceModel:
 
 
 class Codec:
-    """What a task needs of a model, for one text at a time."""
+    """What a task needs of a model."""
 
     def __init__(self, serialized: bytes):
         model = ModelProto.FromString(serialized)
-        self._decoder = SentencePieceProcessor(model_proto=serialized)
-        self._normalizer = Normalizer(model)
-        escapes = model.normalizer_spec.escape_whitespaces
-        self._space = SPACE_MARK if escapes else b" "
-        spellings = [b"?" if entry.type == entry.BYTE else self._spelling(entry.piece) for entry in model.pieces]
-        self._widths = np.array([len(spelling) for spelling in spellings], np.int32)
-        # If no merge reaches from a word into the next space, short stretches give the same pieces in less memory.
-        stays_in_words = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
-        self._is_divisible = stays_in_words and b" " in spellings and model.trainer_spec.model_type == TrainerSpec.BPE
-
-        inert = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=escapes)
-        pieces_only = ModelProto(pieces=model.pieces, trainer_spec=model.trainer_spec, normalizer_spec=inert)
-        self._segmenter = SentencePieceProcessor(model_proto=pieces_only.SerializeToString())
+        self._normalizer, self._segmenter = Normalizer(model), Segmenter(model)
+        self._decoder, self._size = SentencePieceProcessor(model_proto=serialized), len(model.pieces)
 
     def encode(self, text: bytes, begin: bool = False, end: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        normal, origins = self._normalizer.normalize(text)
-        stretches = _UP_TO_A_WORD_END.findall(normal) if self._is_divisible and normal else [normal]
-        ids = np.concatenate([self._segmenter.encode_as_numpy(stretch) for stretch in stretches])
-        widths = self._widths[ids]
-        if self._segmenter.unk_id() in ids:
-            pieces = [piece for stretch in stretches for piece in self._segmenter.encode_as_pieces(stretch)]
-            widths = [len(self._spelling(piece)) for piece in pieces]
-        offsets = origins[offsets_of(widths)]
-        if begin:
-            ids, offsets = np.append(self._decoder.bos_id(), ids), np.append(offsets[0], offsets)
-        if end:
-            ids, offsets = np.append(ids, self._decoder.eos_id()), np.append(offsets, offsets[-1])
-        return ids.astype(np.int32), offsets
+        return next(self.encode_all([text], begin, end))
+
+    def encode_all(self, texts: Sequence[bytes], begin: bool, end: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text, and the offsets between their spans."""
+        opening = np.array([self._decoder.bos_id()] * begin, np.int32)
+        closing = np.array([self._decoder.eos_id()] * end, np.int32)
+        normals, alignments = zip(*map(self._normalizer.normalize, texts), strict=True)
+        for (ids, widths), origins in zip(self._segmenter.segment(normals), alignments, strict=True):
+            widths = np.concatenate([opening * 0, widths, closing * 0])
+            yield np.concatenate([opening, ids, closing]), origins[offsets_of(widths)]
 
     def decode(self, ids: np.ndarray) -> str:
-        is_known = (ids >= 0) & (ids < len(self._widths))
+        is_known = (ids >= 0) & (ids < self._size)
         return self._decoder.decode(np.where(is_known, ids, self._decoder.unk_id()).astype(np.int32))
 
-    def _spelling(self, piece: str) -> bytes:
-        return piece.encode().replace(self._space, b" ")
-
 
 _codec = lru_cache(maxsize=2)(Codec)
 

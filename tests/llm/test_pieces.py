@@ -54,6 +54,25 @@ def test_ids_and_spans_are_the_librarys(name, text):
     assert codec.decode(ids) == library.decode(ids.tolist())
 
 
+@pytest.mark.parametrize("name", VARIANTS)
+@settings(deadline=None, max_examples=100)
+@given(texts=st.lists(st.lists(st.sampled_from([*TRICKY, "th", "e", ".", "1"]), max_size=6).map("".join), min_size=1))
+@example(texts=["th", "", "e", "the" * 40, "", "the the", "🦠", "🦠🦠"])
+def test_texts_encoded_together_do_not_affect_each_other(name, texts):
+    codec, library = variant(name)
+    encoded = codec.encode_all([text.encode() for text in texts], begin=False, end=False)
+    for text, (ids, offsets) in zip(texts, encoded, strict=True):
+        expected = [(piece.id, (piece.begin, piece.end)) for piece in library.encode_as_proto(text).pieces]
+        assert list(zip(ids.tolist(), pairwise(offsets.tolist()), strict=True)) == expected
+
+
+def test_forgetting_stretches_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("clickledger.llm.segmenter.MEMORY_BYTES", 5000)
+    (codec, library), rng = variant("as stored"), random.Random(2)
+    for text in (prose(rng, 30) for _ in range(20)):
+        assert codec.encode(text.encode())[0].tolist() == library.encode(text)
+
+
 def test_the_sample(spark, sample):
     library, expected = variant("as stored")[1], []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
