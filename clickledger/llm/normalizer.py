@@ -10,6 +10,7 @@ from clickledger.llm.arrays import ranges
 SPACE_MARK = "▁".encode()
 
 _SPACE = ord(" ")
+_REPLACEMENT_CHARACTER = "\ufffd".encode()
 
 # For each start of a stretch of text, its end and what replaces it.
 Rewrites = dict[int, tuple[int, bytes]]
@@ -83,7 +84,7 @@ class Normalizer:
 
     def _rewrites(self, text: bytes) -> Rewrites:
         """From left to right, the longest rule at each place applies, unless a user-defined symbol starts there."""
-        matches = self._rules.longest_matches(np.frombuffer(text, np.uint8))
+        matches = _stray_bytes(text) | self._rules.longest_matches(np.frombuffer(text, np.uint8))
         if self._protected:
             matches |= {symbol.start(): (symbol.end(1), symbol[1]) for symbol in self._protected.finditer(text)}
         applied, done = {}, 0
@@ -93,6 +94,17 @@ class Normalizer:
         return applied
 
 
+def _stray_bytes(text: bytes) -> Rewrites:
+    """Each byte that belongs to no UTF-8 character becomes the replacement character."""
+    try:
+        text.decode()
+    except UnicodeDecodeError:
+        marked = text.decode(errors="surrogateescape").encode(errors="replace")
+        places = np.flatnonzero(np.frombuffer(marked, np.uint8) != np.frombuffer(text, np.uint8))
+        return {place: (place + 1, _REPLACEMENT_CHARACTER) for place in places.tolist()}
+    return {}
+
+
 def _after_leading_spaces(text: bytes, rewrites: Rewrites) -> int:
     place = 0
     while True:
@@ -116,7 +128,7 @@ def _rewritten(text: bytes, rewrites: Rewrites) -> tuple[np.ndarray, np.ndarray]
     for start, (end, replacement) in rewrites.items():
         parts += [text[done:start], replacement]
         starts += [done, start]
-        done = end
+        origins[start], done = start, end
     parts.append(text[done:])
     starts, lengths = np.array([*starts, done]), np.array([len(part) for part in parts])
     is_replacement = np.repeat(np.arange(len(parts)) % 2 == 1, lengths)

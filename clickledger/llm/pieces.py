@@ -43,8 +43,8 @@ class PieceModel:
         """Adds ``ids`` and ``offsets``: piece ``i`` stands for the UTF-8 bytes from offset ``i`` up to ``i + 1``.
 
         ``begin`` and ``end`` add those ids, with empty spans. Of the byte pieces that spell one character, the last
-        has its span. A null text counts as empty, and texts of any length are encoded whole. ``round_trip`` also
-        adds ``decoded``, what the ids decode to, in the same pass.
+        has its span. A null text counts as empty, a byte that belongs to no character as U+FFFD, and texts of any
+        length are encoded whole. ``round_trip`` also adds ``decoded``, what the ids decode to, in the same pass.
         """
         columns = dict.fromkeys(["ids", "offsets"], pa.list_(pa.int32()))
         if round_trip:

@@ -1,7 +1,10 @@
+import random
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import TABLES
+from tests.llm.corpus import MALFORMED_TEXTS, TABLES, prose
 from tests.support import sample_dir
 
 
@@ -33,3 +36,23 @@ def empty_corpus(tmp_path_factory):
     for name in (f"{table}.parquet" for table in TABLES):
         pq.write_table(pq.read_schema(f"{sample_dir('sf0.001')}/{name}").empty_table(), folder / name)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def malformed_corpus(tmp_path_factory):
+    """Twelve made-up documents and pages, in threes of copies, whose strings are not valid UTF-8."""
+    folder, rng = tmp_path_factory.mktemp("malformed-corpus"), random.Random(1)
+    texts = [b"%b %b %b" % (fault, prose(rng, 30).encode(), fault) for fault in MALFORMED_TEXTS] * 3
+
+    def strings(template):
+        return pa.array([template % text for text in texts]).view(pa.string())
+
+    ids = list(range(len(texts)))
+    tables = {
+        "documents": {"doc_id": ids, "text": strings(b"%b"), "source": ["web"] * len(ids)},
+        "labels": {"doc_id": [0], "quality": [1], "toxic": [0]},
+        "pages": {"page_id": ids, "url": strings(b"http://example.net/en/%b"), "html": strings(b"<article><p>%b")},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)

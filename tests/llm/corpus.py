@@ -18,6 +18,8 @@ ODD_TEXTS = [
     "x" * 70_000,
     "again " * 3000,
 ]
+# Deliberately corrupted UTF-8: stray, cut-off, overlong and surrogate sequences.
+MALFORMED_TEXTS = [b"\x80", b"a\xffb \xc3\xa9\x80\x80 c", b"cut \xe2\x82", b"\xc0\xaf \xed\xa0\x80 \xf4\x90\x80\x80"]
 
 
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:

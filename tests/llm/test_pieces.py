@@ -13,7 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
 from clickledger.llm.pieces import Codec, PieceModel
 from clickledger.llm.queries import piece_model_path, piece_round_trip
 from tests.llm.brute_force import digest
-from tests.llm.corpus import ODD_TEXTS, prose, sample_rows
+from tests.llm.corpus import MALFORMED_TEXTS, ODD_TEXTS, prose, sample_rows
 from tests.support import assert_same_rows
 
 # Characters that rules join, split, drop or turn into spaces, and some that have no piece.
@@ -66,6 +66,15 @@ def test_texts_encoded_together_do_not_affect_each_other(name, texts):
         assert list(zip(ids.tolist(), pairwise(offsets.tolist()), strict=True)) == expected
 
 
+@pytest.mark.parametrize("name", VARIANTS)
+def test_malformed_bytes_get_the_librarys_ids_and_spans_of_their_own(name):
+    codec, library = variant(name)
+    for text in MALFORMED_TEXTS:
+        ids, offsets = codec.encode(text)
+        assert ids.tolist() == library.encode(text)
+        assert b"".join(text[start:end] for start, end in pairwise(offsets)) == text
+
+
 def test_forgetting_stretches_changes_no_ids(monkeypatch):
     monkeypatch.setattr("clickledger.llm.segmenter.MEMORY_BYTES", 5000)
     (codec, library), rng = variant("as stored"), random.Random(2)

@@ -20,3 +20,9 @@ def test_the_written_result_is_what_the_sql_states(spark, output, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_empty_results(spark, empty_corpus, name):
     assert QUERIES[name](spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"nearest_neighbours"}))
+def test_malformed_utf8_stops_no_query_and_loses_no_row(spark, malformed_corpus, output, name):
+    QUERIES[name](spark, malformed_corpus).write.parquet(output)
+    assert spark.read.parquet(output).count() == 12
