@@ -42,9 +42,14 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``names`` are the words in its class, id, role and item property; ``box`` is the block element around it."""
+    """``names`` are the words in its class, id, role and item property; ``box`` is the block element around it.
+
+    Its ``role`` is its tag, unless it is a 'link' or declares itself the 'main' part or an 'article'.
+    """
 
     tag: str
+    role: str = ""
+    classes: str = ""
     names: frozenset[str] = frozenset()
     parent: Self | None = None
     box: Self | None = None
@@ -92,9 +97,9 @@ class Page:
             self._end(tag)
         if tag in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        names, is_hidden = _read_attributes(attributes)
+        role, classes, names, is_hidden = _read_attributes(tag, attributes)
         is_hidden = is_hidden and tag not in ("html", "body") or tag in UNREAD_TAGS or self._current.is_hidden
-        self._current = Element(tag, names, self._current, self._box, self._box.depth + 1, is_hidden)
+        self._current = Element(tag, role, classes, names, self._current, self._box, self._box.depth + 1, is_hidden)
         if tag in BLOCK_TAGS:
             self._box = self._current
         self.elements.append(self._current)
@@ -134,9 +139,15 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
 
 
 @lru_cache(maxsize=64)
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, str, frozenset[str], bool]:
+    """Role, classes, names, and whether the element is hidden. A heading's id only repeats its text and is no name."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    role = values["role"] if values.get("role") in ("main", "article") else tag
+    if tag == "a" and "href" in values:
+        role = "link"
+    if tag in HEADINGS:
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden = is_hidden or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset(part.lower() for part in _NAME_PART.findall(names)), bool(is_hidden)
+    return role, values.get("class", ""), frozenset(map(str.lower, _NAME_PART.findall(names))), bool(is_hidden)

@@ -21,20 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.html_blocks import HEADINGS, Block, Element, Page, tree_distance
+from clickledger.llm.html_blocks import HEADINGS, Block, Page, tree_distance
 from clickledger.llm.min_cut import source_side
+from clickledger.llm.outline import Outline
 from clickledger.llm.sampling import sample_by_id
 from clickledger.llm.tasks import as_bytes, map_batches, with_computed
 
-# Tags, and words in classes, ids and roles, that mark what surrounds an article or the article itself.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+# The tags that hold running text, and the signs that end a sentence.
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
@@ -48,8 +41,8 @@ _CAPACITY_UNITS = 100
 class Features(NamedTuple):
     """What the classifier sees of a block, or its weights.
 
-    A block is *loose* if its page has paragraphs but it stands in a bare container. The last five features are
-    shares of the block's characters.
+    A block is *loose* if the article has paragraphs but it stands in a bare container. The outline's *core* stands
+    in for the article on pages that mark none. The last five features are shares of the block's characters.
     """
 
     bias: float
@@ -57,6 +50,8 @@ class Features(NamedTuple):
     ends_sentence: float
     is_heading: float
     is_loose: float
+    in_core: float
+    beside_core: float
     in_link: float
     in_furniture: float
     in_named_content: float
@@ -71,6 +66,8 @@ PRIOR_WEIGHTS = Features(
     ends_sentence=1.0,
     is_heading=1.0,
     is_loose=0.0,
+    in_core=2.5,
+    beside_core=-2.5,
     in_link=-7.0,
     in_furniture=-20.0,
     in_named_content=2.0,
@@ -80,16 +77,6 @@ PRIOR_WEIGHTS = Features(
 _EXAMPLES = pa.schema(dict.fromkeys([*Features._fields, "is_content"], pa.float64()))
 
 
-class _Setting(NamedTuple):
-    """What an element or any of its ancestors is."""
-
-    link: bool = False
-    furniture: bool = False
-    named_content: bool = False
-    article: bool = False
-    main: bool = False
-
-
 @dataclass(frozen=True)
 class MainText:
     """``adjacency`` and ``kinship`` weigh the two kinds of edges, in the classifier's log-odds."""
@@ -159,11 +146,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """
     for page in (_parsed(html) for batch in batches for html in as_bytes(batch["html"])):
         rows = []
-        for block in block_features(page):
+        for block, unmarked in zip(block_features(page), block_features(page, heed_marks=False), strict=True):
             is_content = block.in_article > 0.5 > block.in_furniture
             if block.in_article + block.beside_article and not (is_content and block.in_link > 0.5):
-                unmarked = block._replace(in_furniture=0, in_article=0, beside_article=0)
-                rows += [(*block, is_content), (*unmarked, is_content)]
+                rows += [(*block, is_content), (*unmarked._replace(in_furniture=0), is_content)]
         rounded = np.round(np.reshape(rows, (-1, len(_EXAMPLES))) * 4) / 4
         yield dict(zip(_EXAMPLES.names, rounded.T, strict=True))
 
@@ -181,67 +167,34 @@ def _most_probable_weights(features: np.ndarray, labels: np.ndarray, counts: np.
     return weights
 
 
-def block_features(page: Page) -> list[Features]:
-    """The page's article is its <article> elements if they hold a good part of its text, else its <main>, if any."""
-    settings = _settings(page)
-    prose = Counter()
-    for element, size in (run for block in page.blocks for run in block.sizes):
-        if not ((setting := settings[element]).furniture or setting.link):
-            prose[setting.article, setting.main] += size
+def block_features(page: Page, heed_marks: bool = True) -> list[Features]:
+    """The page's article is its <article> elements if they hold a good part of its text, else its <main>, if any.
+
+    An article without a title takes the <h1> of <main>, and its title counts as prose even if it is a link.
+    """
+    outline, prose = Outline(page), Counter()
+    for setting, size in (run for block in page.blocks for run in outline.prose(block)):
+        prose[setting.article, setting.main] += size
     in_articles = prose[True, False] + prose[True, True]
     has_articles = in_articles > 0 and in_articles * 4 >= prose[False, True]
-    is_marked = has_articles or prose[False, True] > 0
-    has_paragraphs = any(block.box.tag == "p" and not settings[block.box].furniture for block in page.blocks)
+    is_marked = heed_marks and (has_articles or prose[False, True] > 0)
+    settings, core = outline.settings, set() if is_marked else outline.core
+    lacks_title = not any(settings[title].article for title in outline.titles)
+    paragraphs = (block.box for block in page.blocks if block.box.tag == "p" and not settings[block.box].furniture)
+    has_paragraphs = any(box in core or not core for box in paragraphs)
 
     features = []
     for block in page.blocks:
-        total, link, furniture, named, article = sum([size for _, size in block.sizes]), 0, 0, 0, 0
+        box, total, link, furniture, named, article = block.box, sum([size for _, size in block.sizes]), 0, 0, 0, 0
+        main_suffices = not has_articles or lacks_title and box.tag == "h1"
         for element, size in block.sizes:
             setting, share = settings[element], size / total
-            link += share * setting.link
+            is_inside = is_marked and (has_articles and setting.article or main_suffices and setting.main)
+            link += share * (setting.link and not (is_inside and box in outline.titles))
             furniture += share * setting.furniture
             named += share * (setting.named_content and not is_marked)
-            article += share * (setting.article if has_articles else setting.main)
-        log_length = min(math.log2(1 + len(block.text) / 6), 6)
-        is_loose = has_paragraphs and block.box.tag not in PROSE_TAGS
-        shape = 1, log_length, block.text.endswith(SENTENCE_ENDS), block.box.tag in HEADINGS, is_loose
-        features.append(Features(*shape, link, furniture, named, article, is_marked * (1 - article)))
+            article += share * is_inside
+        shape = min(math.log2(1 + len(block.text) / 6), 6), block.text.endswith(SENTENCE_ENDS), box.tag in HEADINGS
+        place = has_paragraphs and box.tag not in PROSE_TAGS, box in core, bool(core) and box not in core
+        features.append(Features(1, *shape, *place, link, furniture, named, article, is_marked * (1 - article)))
     return features
-
-
-def _settings(page: Page) -> dict[Element, _Setting]:
-    wrappers, settings = _wrappers(page), {None: _Setting()}
-    for element in page.elements:
-        outer, tag, names = settings[element.parent], element.tag, element.names
-        heads_content = outer.article or outer.main or not names.isdisjoint(CONTENT_NAMES)
-        is_page_header = (tag == "header" or "header" in names) and not heads_content
-        is_reply = tag == "article" and outer.article
-        seems_furniture = tag == "form" or is_page_header or is_reply or not names.isdisjoint(FURNITURE_NAMES)
-        is_code = element.box is not None and element.box.tag == "pre"
-        settings[element] = _Setting(
-            outer.link or tag == "a",
-            outer.furniture or tag in FURNITURE_TAGS or seems_furniture and element not in wrappers and not is_code,
-            outer.named_content or not names.isdisjoint(CONTENT_NAMES),
-            outer.article or tag == "article",
-            outer.main or tag == "main",
-        )
-    return settings
-
-
-def _wrappers(page: Page) -> set[Element]:
-    """Elements that enclose the content, so that a name such as 'has-sidebar' or a <form> tag says nothing of them.
-
-    They hold <main> or a top heading within <article>, or else a top heading and half of the page's characters.
-    """
-    characters, holds_heading, holds_main = Counter(), set(), set()
-    for element, size in (run for block in page.blocks for run in block.sizes):
-        characters[element] += size
-    for element in reversed(page.elements):
-        characters[element.parent] += characters[element]
-        if element.tag == "h1" or element in holds_heading:
-            holds_heading.add(element.parent)
-        is_main = element.tag in ("html", "body", "main") or element.tag == "article" and element in holds_heading
-        if is_main or element in holds_main:
-            holds_main.update((element, element.parent))
-    large = {element for element in holds_heading - {None} if characters[element] * 2 >= characters[None]}
-    return holds_main | {element for element in large if element.tag != "header"}
