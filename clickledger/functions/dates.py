@@ -1,6 +1,6 @@
 """Date predicates and conversions. Predicates compare with literals, so that they reach the file scan."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -53,3 +53,10 @@ def to_iso(column: str | Column) -> Column:
 def from_iso(column: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd``; null for other text and for days that do not exist."""
     return F.when(column.rlike(r"^\d{4}-\d{2}-\d{2}\z"), column.try_cast("date"))
+
+
+def on_dates(column: str, dates: Collection[date | None]) -> Column:
+    """Whether the date is listed; ``None`` stands for no date. Never null, so its negation picks all other rows."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates if day)
+    dated = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return F.col(column).isNull() | dated if None in dates else F.col(column).isNotNull() & dated

@@ -9,24 +9,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.dates import on_dates
 from clickledger.operators.joins import stack
-from clickledger.plans.daily import publisher_history
+from clickledger.plans.daily import control_totals, publisher_history, source_totals
 from clickledger.rules import LEGACY, Rules
-from clickledger.session import materialize
 from clickledger.sources.tables import DatedTable
 from clickledger.sources.warehouse import Warehouse
 
 
 def repair_publisher_daily(warehouse: Warehouse, table: DatedTable, rules: Rules = LEGACY) -> list[date | None]:
-    """Make the table equal a full load by replacing just its wrong dates, in one step. Returns those dates."""
-    true_rows = materialize(publisher_history(warehouse.sales, warehouse.earnings, warehouse.clicks, rules))
-    if dates := differing_dates(table.read(), true_rows):
+    """Make the table equal a full load by replacing just its wrong dates, in one step. Returns those dates.
+
+    A date whose control totals are off is certainly wrong, and finding that out shuffles only sums. Equal totals
+    prove nothing, so all the other dates are compared row by row, in all columns.
+    """
+    facts = warehouse.sales, warehouse.earnings, warehouse.clicks
+    stored, true_rows = table.read(), publisher_history(*facts, rules)
+    dates = differing_dates(stored.groupBy("trans_dt").agg(*control_totals()), source_totals(*facts, rules))
+    undecided = ~on_dates("trans_dt", dates)
+    dates += differing_dates(stored.where(undecided), true_rows.where(undecided))
+    if dates:
         table.replace_dates(true_rows, dates)
-    return dates
+    return sorted(dates, key=str)
 
 
 def differing_dates(one: DataFrame, other: DataFrame) -> list[date | None]:
     """The dates on which some row, in all its columns, is not equally often in both frames."""
     signed = stack([one.withColumn("balance", F.lit(1)), other.withColumn("balance", F.lit(-1))])
-    unmatched = signed.groupBy(one.columns).agg(F.sum("balance").alias("balance")).where("balance <> 0")
-    return sorted((row.trans_dt for row in unmatched.select("trans_dt").distinct().collect()), key=str)
+    # One struct is grouped by its bytes, whereas separate decimal keys are decoded again at every step.
+    balances = signed.groupBy(F.struct(*one.columns).alias("row")).agg(F.sum("balance").alias("balance"))
+    unmatched = balances.where("balance <> 0").select("row.trans_dt")
+    return sorted((row.trans_dt for row in unmatched.distinct().collect()), key=str)

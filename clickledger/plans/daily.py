@@ -3,11 +3,14 @@
 The functions cover whatever dates their inputs hold; ``restated`` narrows an input to those of a weekly run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from clickledger.functions.codes import has_sale_id, is_accepted_click, is_affiliate_sale, on_device
 from clickledger.functions.dates import during_any
@@ -122,20 +125,50 @@ def control_totals() -> list[Column]:
     return [figure.alias(name) for name, figure in totals.items()]
 
 
+def source_totals(sales: DataFrame, earnings: DataFrame, clicks: DataFrame, rules: Rules = LEGACY) -> DataFrame:
+    """The ``control_totals`` of each date of ``publisher_history``, summed straight from the facts."""
+    accepted = clicks.where(is_accepted_click(rules)).withColumnRenamed("click_dt", "trans_dt")
+    sources = [
+        sales.where(is_affiliate_sale(rules)).groupBy("trans_dt").agg(F.sum("igmb").alias("igmb")),
+        earnings.groupBy("trans_dt").agg(F.sum("earning_usd").alias("spend")),
+        accepted.groupBy("trans_dt").agg(F.count("click_id").alias("click_all")),
+    ]
+    amounts = [total(name, GRAND_TOTAL).alias(name) for name in ("igmb", "spend")]
+    dated = stack(sources).where(F.col("trans_dt").isNotNull())
+    return dated.groupBy("trans_dt").agg(*amounts, tally("click_all").alias("click_all"))
+
+
 def daily_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per date, the control totals of two states of the daily publisher table, and how many keys differ in them."""
-    figures = {"igmb": GRAND_TOTAL, "spend": GRAND_TOTAL, "clicks": LONG}
+    """Per date, the control totals of two states of the daily publisher table, and how many keys differ in them.
+
+    Wide decimals cost far more to sum than counts, so the amounts are compared apart, on the rows that have any.
+    """
+    amounts, counts = {"igmb": GRAND_TOTAL, "spend": GRAND_TOTAL}, {"clicks": LONG}
+    figures = {"igmb": F.col("igmb_desktop") + F.col("igmb_mobile"), "clicks": F.col("click_all")}
+    old, new = old.withColumns(figures), new.withColumns(figures)
+    has_amount = (F.col("igmb_desktop") != 0) | (F.col("igmb_mobile") != 0) | (F.col("spend") != 0)
+    changes = [_changed_keys(old.where(has_amount), new.where(has_amount), amounts), _changed_keys(old, new, counts)]
+    wrong_keys = F.count_distinct("changed_key").alias("wrong_keys")
+    return stack(changes).groupBy("trans_dt").agg(wrong_keys, *_old_and_new_totals(amounts | counts))
+
+
+def _changed_keys(old: DataFrame, new: DataFrame, figures: Mapping[str, DataType]) -> DataFrame:
+    """Both totals of each key that differs in ``figures``. A date's other keys share one row with a null key."""
     sides = [
-        rows.select(*GRAIN, F.col("igmb_desktop") + F.col("igmb_mobile"), "spend", "click_all").toDF(
-            *GRAIN, *[f"{state}_{figure}" for figure in figures]
-        )
+        rows.select(*GRAIN, *[F.col(figure).alias(f"{state}_{figure}") for figure in figures])
         for state, rows in (("old", old), ("new", new))
     ]
+    sums = _old_and_new_totals(figures)
+    differs = reduce(or_, (F.col(f"old_{figure}") != F.col(f"new_{figure}") for figure in figures))
+    changed_key = F.when(differs, F.struct("program_id", "publisher_id")).alias("changed_key")
+    # A side has about one row per key, so summing before the shuffle would cost time and save nothing.
+    per_key = stack(sides).repartition(*GRAIN).groupBy(GRAIN).agg(*sums)
+    return per_key.groupBy("trans_dt", changed_key).agg(*sums)
+
+
+def _old_and_new_totals(figures: Mapping[str, DataType]) -> list[Column]:
     kinds = {f"{state}_{figure}": kind for figure, kind in figures.items() for state in ("old", "new")}
-    sums = [total(name, kind).alias(name) for name, kind in kinds.items()]
-    differs = F.greatest(*[F.col(f"old_{figure}") != F.col(f"new_{figure}") for figure in figures])
-    per_key = stack(sides).groupBy(GRAIN).agg(*sums)
-    return per_key.groupBy("trans_dt").agg(F.count_if(differs).alias("wrong_keys"), *sums)
+    return [total(name, kind).alias(name) for name, kind in kinds.items()]
 
 
 def legacy_revenue() -> dict[str, Column]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.dates import on_dates
 from clickledger.operators.joins import broadcast_if_small, estimated_bytes, scatter
 from clickledger.schemas import LONG, conform, schema
 from clickledger.session import materialize, shuffle_partitions
@@ -205,10 +206,7 @@ class DatedTable(StoredTable):
 
     def prepare_dates(self, rows: DataFrame, dates: Collection[date | None], progress: str | None = None) -> Commit:
         """Write the files for ``replace_dates``. The table changes only when the returned function is called."""
-        listed = ", ".join(f"DATE '{day}'" for day in dates if day) or "NULL"
-        wanted = F.expr(f"{self.partition_by} IN ({listed})")
-        if None in dates:
-            wanted |= F.col(self.partition_by).isNull()
+        wanted = on_dates(self.partition_by, dates)
         base = self.version()
         return partial(self._publish, base, self._split(base, dates)[1] + self._write(rows.where(wanted)), progress)
 

@@ -5,14 +5,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger import CORRECTED, Warehouse
+from clickledger import CORRECTED, LEGACY, Warehouse
 from clickledger.jobs.quarterly import REPORTS, QuarterReports
 from clickledger.jobs.ranking import RankingRefresh, RankingStatus, store_sales_feed
-from clickledger.jobs.repair import repair_publisher_daily
+from clickledger.jobs.repair import differing_dates, repair_publisher_daily
 from clickledger.jobs.steps import Stopped
 from clickledger.jobs.weekly import WeeklyRefresh
-from clickledger.plans.daily import publisher_history
+from clickledger.plans.daily import daily_changes, publisher_history
 from clickledger.queries import ranking, runs
+from clickledger.session import shared_folder
 from tests.support import DAY, click, earning, feed_row, files_under, label, rows_of, sale, sample_dir
 
 QUARTER_END, MONDAY = date(2025, 3, 31), date(2025, 5, 12)
@@ -85,6 +86,54 @@ def test_a_repair_rebuilds_just_the_wrong_dates(warehouse, output):
     assert repair_publisher_daily(tables, table) == [] and files_under(output) == files
 
 
+def test_a_repair_compares_rows_only_where_totals_agree_and_keeps_no_copy(spark, warehouse, output, monkeypatch):
+    short, misbooked = DAY - timedelta(50), DAY - timedelta(150)
+    busy_day = [earning(trans_dt=short, publisher_id=number) for number in range(100, 200)]
+    tables = warehouse(earnings=[earning(), earning(trans_dt=misbooked), *busy_day])
+    true_rows = publisher_history(tables.sales, tables.earnings, tables.clicks)
+    booked_to = F.when(F.col("trans_dt") == misbooked, 8).otherwise(F.col("publisher_id"))
+    table = WeeklyRefresh(tables, output).publisher_daily
+    table.replace(true_rows.where("publisher_id <> 100").withColumn("publisher_id", booked_to))
+    compared, scratch = [], files_under(shared_folder(spark))
+
+    def watched(one, other):
+        if one.columns == true_rows.columns:
+            compared.extend(rows_of(one.union(other), "trans_dt"))
+        return differing_dates(one, other)
+
+    monkeypatch.setattr("clickledger.jobs.repair.differing_dates", watched)
+    assert repair_publisher_daily(tables, table) == [misbooked, short]
+    assert rows_of(table.read()) == rows_of(true_rows)
+    assert sorted(compared) == [(misbooked,)] * 2 + [(DAY,)] * 2
+    assert files_under(shared_folder(spark)).keys() <= scratch.keys()
+
+
+@pytest.mark.parametrize("rules", [LEGACY, CORRECTED])
+def test_a_repair_drops_undated_rows_and_finds_no_fault_in_a_full_load(spark, awkward_dir, output, rules):
+    tables = Warehouse(spark, awkward_dir)
+    true_rows = publisher_history(tables.sales, tables.earnings, tables.clicks, rules)
+    table = WeeklyRefresh(tables, output, rules).publisher_daily
+    table.replace(true_rows)
+    loaded = table.folders()
+    table.append(true_rows.limit(1).withColumn("trans_dt", F.lit(None)))
+    assert repair_publisher_daily(tables, table, rules) == [None]
+    assert table.folders() == loaded
+
+
+def test_a_key_counts_as_changed_once_whichever_of_its_figures_differ(warehouse):
+    quiet = DAY - timedelta(1)
+    old = warehouse(
+        earnings=[earning(), earning(publisher_id=9)], affiliate_clicks=[click(publisher_id=9), click(click_dt=quiet)]
+    )
+    new = warehouse(
+        sale_transactions=[sale(publisher_id=10)],
+        earnings=[earning(publisher_id=8), earning(publisher_id=9)],
+        affiliate_clicks=[click(), click(publisher_id=9), click(program_id=None, publisher_id=None)],
+    )
+    states = [publisher_history(tables.sales, tables.earnings, tables.clicks) for tables in (old, new)]
+    assert sorted(rows_of(daily_changes(*states))) == [(quiet, 1, 0, 0, 0, 0, 1, 0), (DAY, 4, 0, 10, 2, 2, 1, 3)]
+
+
 def test_quarter_reports_follow_their_run_date_and_leave_others_alone(warehouse, output):
     first_saturday, first_monday = date(2025, 4, 12), date(2025, 4, 14)
     tables = warehouse(
