@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.dates import on_dates
 from clickledger.operators.joins import stack
-from clickledger.plans.daily import control_totals, publisher_history, source_totals
+from clickledger.plans.daily import control_totals, daily_sources, publisher_history, source_totals
 from clickledger.rules import LEGACY, Rules
+from clickledger.session import persisted
 from clickledger.sources.tables import DatedTable
 from clickledger.sources.warehouse import Warehouse
 
@@ -24,12 +25,15 @@ def repair_publisher_daily(warehouse: Warehouse, table: DatedTable, rules: Rules
     prove nothing, so all the other dates are compared row by row, in all columns.
     """
     facts = warehouse.sales, warehouse.earnings, warehouse.clicks
-    stored, true_rows = table.read(), publisher_history(*facts, rules)
-    dates = differing_dates(stored.groupBy("trans_dt").agg(*control_totals()), source_totals(*facts, rules))
-    undecided = ~on_dates("trans_dt", dates)
-    dates += differing_dates(stored.where(undecided), true_rows.where(undecided))
-    if dates:
-        table.replace_dates(true_rows, dates)
+    sources = daily_sources(*facts, rules)
+    # The true rows are merged from these same sources, so both audits and the rebuild share one scan of the facts.
+    with persisted(*sources):
+        stored, true_rows = table.read(), publisher_history(*facts, rules)
+        dates = differing_dates(stored.groupBy("trans_dt").agg(*control_totals()), source_totals(*sources))
+        undecided = ~on_dates("trans_dt", dates)
+        dates += differing_dates(stored.where(undecided), true_rows.where(undecided))
+        if dates:
+            table.replace_dates(true_rows, dates)
     return sorted(dates, key=str)
 
 

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -90,3 +91,18 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_workspace(df.sparkSession, "intermediate")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def persisted(*frames: DataFrame) -> Iterator[None]:
+    """Within the block each frame is computed once, for all the plans that contain it.
+
+    The rows lie on the executors' disks, so they need not fit in memory, and are released when the block ends.
+    """
+    try:
+        for frame in frames:
+            frame.persist(StorageLevel.DISK_ONLY)
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()

@@ -1,9 +1,11 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger import Warehouse
 from clickledger.jobs.steps import Stopped
+from clickledger.schemas import INPUTS
 from clickledger.session import build_session
 from clickledger.sources.folders import Folder
 from tests.awkward import awkward_tables
@@ -84,6 +86,30 @@ def crash_at_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Starts counting the rows that are read from the input tables; what it returns tells the counts so far."""
+    scan = Warehouse._scan
+
+    def start():
+        counters = {name: spark.sparkContext.accumulator(0) for name in INPUTS}
+
+        def counting(tables, name):
+            rows, counter = scan(tables, name), counters[name]
+
+            @F.udf("boolean")
+            def counted(_):
+                counter.add(1)
+                return True
+
+            return rows.where(counted(rows[0]))
+
+        monkeypatch.setattr(Warehouse, "_scan", counting)
+        return lambda: {name: counter.value for name, counter in counters.items() if counter.value}
+
+    return start
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -120,6 +120,37 @@ def test_a_repair_drops_undated_rows_and_finds_no_fault_in_a_full_load(spark, aw
     assert table.folders() == loaded
 
 
+@pytest.mark.parametrize("rules", [LEGACY, CORRECTED])
+def test_a_repair_reads_each_fact_once_whatever_is_null_or_repeated(warehouse, output, rows_read, rules):
+    missing, misbooked = DAY - timedelta(50), DAY - timedelta(150)
+    facts = {
+        "sale_transactions": [sale(), sale(), sale(publisher_id=None, igmb=None), sale(trans_dt=missing, item_id=None)],
+        "earnings": [earning(trans_dt=misbooked), earning(program_id=None, earning_usd=None)],
+        "affiliate_clicks": [click(), click(), click(publisher_id=None, click_id=None)],
+    }
+    tables = warehouse(**facts)
+    true_rows = publisher_history(tables.sales, tables.earnings, tables.clicks, rules)
+    booked_to = F.when(F.col("trans_dt") == misbooked, 8).otherwise(F.col("publisher_id"))
+    table = WeeklyRefresh(tables, output, rules).publisher_daily
+    table.replace(true_rows.where(F.col("trans_dt") != missing).withColumn("publisher_id", booked_to))
+
+    counts = rows_read()
+    assert repair_publisher_daily(tables, table, rules) == [misbooked, missing]
+    assert rows_of(table.read()) == rows_of(true_rows)
+    assert counts() == {name: len(rows) for name, rows in facts.items()}
+
+
+def test_a_repair_leaves_nothing_cached_even_if_it_is_stopped(spark, warehouse, output, crash_at_commit):
+    tables = warehouse(earnings=[earning()])
+    table = WeeklyRefresh(tables, output).publisher_daily
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    crash_at_commit("/publisher_daily/")
+    with pytest.raises(Stopped):
+        repair_publisher_daily(tables, table)
+    assert repair_publisher_daily(warehouse(), table) == []
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_key_counts_as_changed_once_whichever_of_its_figures_differ(warehouse):
     quiet = DAY - timedelta(1)
     old = warehouse(
