Share one shuffle between daily totals and window in click_spikes

Symptom: click_spikes shuffled 124 MB for 0.05 GB of clicks.
Evidence: Three exchanges of about 3 million rows each moved the counts by reason (33 MB), by day (43 MB) and by publisher (48 MB), with three sorts.
Fix: The counts per day and reason go straight to their publisher's task, where one sort serves the daily totals and the 28-day window; a hot publisher brings only one row per day and reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 346 s, shuffle 1.34 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 1426 -> 1191 s, shuffle 8.35 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 327 -> 304 s, shuffle 1.16 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -1,7 +1,7 @@
 """Publishers over time.
 
 Every window here runs over rows that are already totalled per day or month, so even the largest publisher brings
-no more rows to its task than the calendar has days.
+no more rows to its window than the calendar has days.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -60,7 +60,10 @@ def spend_without_sales(
 def click_spikes(
     clicks: DataFrame, min_rows: int = 20, factor: int = 5, prior_days: int = 28, rules: Rules = LEGACY
 ) -> DataFrame:
-    """Days with at least ``min_rows`` clicks and over ``factor`` times the publisher's recent daily mean."""
+    """Days with at least ``min_rows`` clicks and over ``factor`` times the publisher's recent daily mean.
+
+    Clicks are counted before they are gathered by publisher, so even the largest brings one row per day and reason.
+    """
     day = ["publisher_id", "click_dt"]
     rows, reason = F.col("count"), F.col("reason_cd")
     commonest_first = F.when(reason != rules.valid_reason, F.struct(-rows, reason))
@@ -69,13 +72,15 @@ def click_spikes(
         clicks.where(is_attributed(rules) & F.col("click_dt").isNotNull())
         .groupBy(*day, reason)
         .count()
-        .groupBy(day)
+        # Partitioned and keyed like the window, so that one shuffle and one sort serve both it and the daily totals.
+        .repartition("publisher_id")
+        .groupBy("publisher_id", F.unix_date("click_dt"), "click_dt")
         .agg(
             tally(rows).alias("click_rows"),
+            F.zeroifnull(F.sum(tally(rows)).over(before)).alias("prior_rows"),
             tally(F.when(is_rejected_click(rules), rows)).alias("rejected_rows"),
             F.min_by(reason, commonest_first).alias("top_reason_cd"),
         )
-        .withColumn("prior_rows", F.zeroifnull(F.sum("click_rows").over(before)))
         .where((F.col("click_rows") >= min_rows) & (F.col("click_rows") * prior_days > F.col("prior_rows") * factor))
         .select(*day, "click_rows", "prior_rows", "rejected_rows", "top_reason_cd")
     )

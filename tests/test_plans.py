@@ -64,6 +64,12 @@ def test_one_scan_is_totalled_before_its_shuffle_and_joined_with_nothing(spark,
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+def test_click_counts_are_moved_and_sorted_once_for_both_their_days_and_their_window(spark, awkward_dir):
+    plan = final_plan(audits.click_spikes(spark, awkward_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 1
+
+
 def test_sales_are_totalled_before_they_meet_their_sellers(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sellers, "materialize", lambda rows: rows)
     plan = final_plan(reports.b2c_share(spark, awkward_dir))

@@ -22,6 +22,14 @@ def test_a_spike_must_exceed_the_multiple_of_its_own_recent_days(warehouse):
     assert rows_of(spikes) == [(2, DAY, 7, 2, 4, 5)]
 
 
+def test_spikes_count_repeats_and_null_reasons_but_no_undated_or_unattributed_clicks(warehouse):
+    earlier = [click(click_dt=ago(age), reason_cd=reason) for age in (28, 29) for reason in (0, 3, None)]
+    bursts = [click(click_id=None, reason_cd=None), click(publisher_id=8), click(publisher_id=8, reason_cd=-1)]
+    ignored = [click(click_dt=None), click(publisher_id=None), click(publisher_id=-999)]
+    spikes = trends.click_spikes(warehouse(affiliate_clicks=earlier + (bursts + ignored) * 20).clicks)
+    assert rows_of(spikes) == [(7, DAY, 20, 3, 20, None), (8, DAY, 40, 0, 20, -1)]
+
+
 def test_spend_is_idle_from_the_given_number_of_days_on(warehouse):
     tables = warehouse(
         sale_transactions=[sale(trans_dt=ago(5), igmb=None), sale(program_id=2)],
